@@ -97,6 +97,34 @@ def top_k(df: DataFrame, order: Sequence[tuple[str, str]], k: int, rank_col: str
     return top.withColumn(rank_col, F.row_number().over(w))
 
 
+def number_rows(df: DataFrame, order: Sequence[tuple[str, str]], pos_col: str = "pos") -> DataFrame:
+    """Every row with its 1-based position in a total order.
+
+    A window without a partition would pull all rows into one task.  Instead
+    the rows are range-partitioned and sorted as a global sort does, each row
+    learns its place inside its sorted partition, and a prefix sum over the
+    per-partition counts (one row per partition, so its size is bounded by
+    the partition count) gives each partition's offset.  The order must be
+    total (end it with a unique key) so that positions are deterministic.
+    """
+    sorted_rows = df.orderBy(*ordering(order)).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # monotonically_increasing_id keeps the row's index within its partition
+    # in the lower 33 bits.
+    within = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    return (
+        sorted_rows.join(F.broadcast(offsets), "_part")
+        .withColumn(pos_col, F.col("_offset") + within + F.lit(1))
+        .drop("_part", "_mid", "_offset")
+    )
+
+
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """``LIMIT n`` with no order: any n rows."""
     return df.limit(n)
