@@ -189,7 +189,7 @@ def gold_volume_reconciliation(summary: DataFrame, performance: DataFrame) -> Da
 def duplicate_report_deliveries(raw: DataFrame) -> DataFrame:
     """Report dates whose rows came in two or more landed files."""
     per_day = raw.groupBy("report_date").agg(
-        F.array_sort(F.collect_set("source_file")).alias("files"),
+        F.sort_array(F.collect_set("source_file")).alias("files"),
         F.count(F.lit(1)).alias("row_count"),
     )
     return per_day.select(
@@ -200,7 +200,7 @@ def duplicate_report_deliveries(raw: DataFrame) -> DataFrame:
 def renamed_products(products: DataFrame) -> DataFrame:
     """Product codes seen under more than one product name."""
     names = products.filter(F.col("product_name").isNotNull()).groupBy("product_code").agg(
-        F.array_sort(F.collect_set("product_name")).alias("names")
+        F.sort_array(F.collect_set("product_name")).alias("names")
     )
     return names.select(
         "product_code", F.size("names").cast("bigint").alias("name_count"), "names"

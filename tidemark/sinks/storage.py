@@ -7,8 +7,10 @@ take the newest version that carries the marker.  A refresh that fails part
 way leaves a version without the marker, which readers never see: the last
 good result stays readable, and publishing needs no rename.
 
-Table properties (comment, change capture switch, ...) are kept as a small
-JSON document per table, next to the versions.
+Append tables, written by streaming file sinks, live in one folder whose
+``_spark_metadata`` log lists the committed files.  Their schema, comment
+and properties (such as the change capture switch) are kept as a small JSON
+document in the folder.
 """
 
 from __future__ import annotations
@@ -108,35 +110,70 @@ def materialize(df: DataFrame, root: str, name: str, prefix: str = "") -> DataFr
     return read_table(spark, root, full_name)
 
 
+def ddl_columns(schema: StructType) -> str:
+    """Column list of a flat schema in Spark SQL DDL."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def create_table(
     spark: SparkSession,
-    root: str,
-    name: str,
+    location: str,
     schema: StructType,
     comment: str | None = None,
     properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Create an empty typed dataset if it does not exist yet.
-
-    An existing dataset is left as it is, apart from merging in the given
-    properties, so the call is safe to repeat at the start of every run.
+    catalog_name: str | None = None,
+) -> str:
+    """Create an empty typed append table at ``location`` if it is missing.
+
+    Append tables are written by streaming file sinks, which commit each
+    micro-batch exactly once.  The schema, comment and properties are kept
+    in a small JSON document in the folder, so they survive the session.
+    With ``catalog_name`` (``namespace.table``) the namespace and table are
+    also declared in the session catalog.  Safe to repeat on every run.
     """
-    if published_version(spark, root, name) is None:
-        materialize(spark.createDataFrame([], schema), root, name)
-    props = dict(properties or {})
+    props = table_properties(spark, location)
+    if "schema" not in props:
+        fs, jpath = _hadoop_path(spark, location)
+        fs.mkdirs(jpath)
+        props["schema"] = schema.json()
     if comment is not None:
         props["comment"] = comment
-    if props:
-        set_table_properties(spark, root, name, props)
-    return read_table(spark, root, name)
+    props.update({k: str(v) for k, v in (properties or {}).items()})
+    write_text_file(spark, f"{location}/{PROPERTIES_FILE}", json.dumps(props, sort_keys=True))
+    if catalog_name:
+        namespace = catalog_name.rsplit(".", 1)[0]
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        clause = f" COMMENT '{comment}'" if comment else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {catalog_name} ({ddl_columns(schema)}) USING parquet "
+            f"LOCATION '{location}'{clause}"
+        )
+    return location
+
+
+def table_schema(spark: SparkSession, location: str) -> StructType:
+    props = table_properties(spark, location)
+    if "schema" not in props:
+        raise TableNotFoundError(f"no table at {location}")
+    return StructType.fromJson(json.loads(props["schema"]))
+
+
+def read_append_table(spark: SparkSession, location: str) -> DataFrame:
+    """The committed rows of an append table (uncommitted files are skipped)."""
+    return spark.read.schema(table_schema(spark, location)).parquet(location)
 
 
-def table_properties(spark: SparkSession, root: str, name: str) -> dict[str, str]:
-    text = read_text_file(spark, f"{root}/{name}/{PROPERTIES_FILE}")
+def table_properties(spark: SparkSession, location: str) -> dict[str, str]:
+    text = read_text_file(spark, f"{location}/{PROPERTIES_FILE}")
     return json.loads(text) if text else {}
 
 
-def set_table_properties(spark: SparkSession, root: str, name: str, props: dict[str, str]) -> None:
-    """Merge ``props`` into the dataset's stored properties."""
-    merged = {**table_properties(spark, root, name), **{k: str(v) for k, v in props.items()}}
-    write_text_file(spark, f"{root}/{name}/{PROPERTIES_FILE}", json.dumps(merged, sort_keys=True))
+def set_table_properties(
+    spark: SparkSession, location: str, props: dict[str, str], catalog_name: str | None = None
+) -> None:
+    """Merge ``props`` into the table's stored properties (and the catalog's)."""
+    merged = {**table_properties(spark, location), **{k: str(v) for k, v in props.items()}}
+    write_text_file(spark, f"{location}/{PROPERTIES_FILE}", json.dumps(merged, sort_keys=True))
+    if catalog_name:
+        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
+        spark.sql(f"ALTER TABLE {catalog_name} SET TBLPROPERTIES ({pairs})")
