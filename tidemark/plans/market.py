@@ -23,12 +23,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.functions.casts import parse_date_text, parse_double_text
 
 from tidemark.operators.cleaning import drop_summary_rows, exclude_values, filter_any_not_nan
-from tidemark.operators.quality import Rule, apply_rules, expectation_metrics, not_null_test
+from tidemark.operators.quality import METRICS_SCHEMA, Rule, apply_rules, expectation_metrics, not_null_test
 from tidemark.operators.relational import distinct_rows, top_n_per_group
 from tidemark.session import new_work_dir
-from tidemark.sinks.storage import materialize
+from tidemark.sinks.storage import materialize, table_name
+from tidemark.streaming.ingest import csv_stream_ingest
 from tidemark.sources.tables import table_scan
 
 DESCRIPTIVE = ["report_date", "product_code", "product_name", "category", "sub_category", "product_group"]
@@ -64,6 +68,14 @@ ACTIVITY_MEASURES = [
 ]
 
 SILVER_COLUMNS = DESCRIPTIVE + MEASURES
+TEXT_COLUMNS = DESCRIPTIVE[1:]
+
+# The 20 report columns of a landed statistics file, as declared for bronze.
+BRONZE_SCHEMA = T.StructType(
+    [T.StructField("report_date", T.DateType())]
+    + [T.StructField(c, T.StringType()) for c in TEXT_COLUMNS]
+    + [T.StructField(m, T.DoubleType()) for m in MEASURES]
+)
 
 # Product codes that are not products: report footers and separators.
 EXCLUDED_CODES = ("Product Settle Type", "--")
@@ -114,6 +126,26 @@ def silver_daily_trading(bronze: DataFrame) -> DataFrame:
     )
 
 
+def cast_report_text(text_bronze: DataFrame) -> DataFrame:
+    """Type a bronze table kept as text, before any silver rule sees it.
+
+    report_date parses from YYYY-MM-DD; each measure is trimmed, ``NaN`` in
+    any letter case becomes NaN, a decimal number becomes that double and
+    anything else (empty, NULL, words) becomes NULL.  Text columns stay
+    text, with empty fields NULL.
+    """
+    return text_bronze.select(
+        parse_date_text("report_date").alias("report_date"),
+        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in TEXT_COLUMNS],
+        *[parse_double_text(m).alias(m) for m in MEASURES],
+    )
+
+
+def silver_daily_trading_from_text(text_bronze: DataFrame) -> DataFrame:
+    """The silver trading rows of a text bronze table, rules applied."""
+    return apply_rules(silver_daily_trading(cast_report_text(text_bronze)), TRADING_RULES, "silver_daily_trading").df
+
+
 def silver_products(bronze: DataFrame) -> DataFrame:
     """Distinct product descriptions of real product rows (rules not applied).
 
@@ -243,6 +275,50 @@ def refresh_silver_products(bronze: DataFrame, store: str, prefix: str = ""):
     return stored, checked
 
 
+def medallion_refresh(
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    state: str,
+    prefix: str = "",
+    glob: str = "*.csv",
+) -> DataFrame:
+    """The whole daily-statistics job, in a fixed order:
+
+    1. append the rows of newly landed report files to bronze (checkpointed
+       file stream with the declared schema; each file once across runs),
+    2. rebuild and store silver_daily_trading (warn and fail rules) and
+       silver_products (drop rule) over all of bronze,
+    3. rebuild and store the three gold datasets from the stored silver,
+    4. store the rule counts as ``quality_metrics``.
+
+    Each dataset is published only after its write commits.  When the fail
+    rule fires, the exception stops the run before anything after bronze
+    is published, so the previous silver and gold versions stay readable.
+    Returns one row per stored dataset with its row count.
+    """
+    bronze_path = f"{store}/{table_name('bronze', prefix)}"
+    csv_stream_ingest(spark, landing, BRONZE_SCHEMA, bronze_path, f"{state}/bronze_checkpoint", glob)
+    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+    silver, trading_checks = refresh_silver_daily_trading(bronze, store, prefix)
+    products, product_checks = refresh_silver_products(bronze, store, prefix)
+    summary = materialize(gold_category_summary(silver), store, "gold_category_summary", prefix)
+    performance = materialize(gold_product_performance(silver), store, "gold_product_performance", prefix)
+    top = materialize(gold_top_movers(performance), store, "gold_top_movers", prefix)
+    metrics = spark.createDataFrame(trading_checks.metrics() + product_checks.metrics(), METRICS_SCHEMA)
+    materialize(metrics, store, "quality_metrics", prefix)
+    stored = [
+        ("bronze", bronze),
+        ("silver_daily_trading", silver),
+        ("silver_products", products),
+        ("gold_category_summary", summary),
+        ("gold_product_performance", performance),
+        ("gold_top_movers", top),
+    ]
+    counts = [(table_name(name, prefix), df.count()) for name, df in stored]
+    return spark.createDataFrame(counts, "dataset string, row_count bigint")
+
+
 # --------------------------------------------------------------------------
 # Runners over a folder of tables
 # --------------------------------------------------------------------------
