@@ -31,7 +31,7 @@ from tidemark.operators.cleaning import drop_summary_rows, exclude_values, filte
 from tidemark.operators.quality import METRICS_SCHEMA, Rule, apply_rules, expectation_metrics, not_null_test
 from tidemark.operators.relational import distinct_rows, top_n_per_group
 from tidemark.session import new_work_dir
-from tidemark.sinks.storage import materialize, table_name
+from tidemark.sinks.storage import materialize, materialize_counted, table_name
 from tidemark.streaming.ingest import csv_stream_ingest
 from tidemark.sources.tables import table_scan
 
@@ -261,7 +261,8 @@ def refresh_silver_daily_trading(bronze: DataFrame, store: str, prefix: str = ""
 
     Warn rules are counted during the write; the fail rule aborts the write
     job, so the previously stored version stays the published one.  Returns
-    the stored rows and the checked frame holding the rule counts.
+    the stored rows and the checked frame holding the rule counts (whose
+    total is the stored row count).
     """
     checked = apply_rules(silver_daily_trading(bronze), TRADING_RULES, "silver_daily_trading")
     stored = materialize(checked.df, store, "silver_daily_trading", prefix)
@@ -275,6 +276,13 @@ def refresh_silver_products(bronze: DataFrame, store: str, prefix: str = ""):
     return stored, checked
 
 
+def _kept_rows(checked) -> int:
+    """Rows a checked frame kept: its input less the rows drop rules removed."""
+    values = checked.observation.get
+    dropped = sum(int(values[f"{r.name}__failed"]) for r in checked.rules if r.action == "drop")
+    return int(values["__rows"]) - dropped
+
+
 def medallion_refresh(
     spark: SparkSession,
     landing: str,
@@ -302,20 +310,22 @@ def medallion_refresh(
     bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
     silver, trading_checks = refresh_silver_daily_trading(bronze, store, prefix)
     products, product_checks = refresh_silver_products(bronze, store, prefix)
-    summary = materialize(gold_category_summary(silver), store, "gold_category_summary", prefix)
-    performance = materialize(gold_product_performance(silver), store, "gold_product_performance", prefix)
-    top = materialize(gold_top_movers(performance), store, "gold_top_movers", prefix)
+    summary, summary_rows = materialize_counted(gold_category_summary(silver), store, "gold_category_summary", prefix)
+    performance, performance_rows = materialize_counted(
+        gold_product_performance(silver), store, "gold_product_performance", prefix
+    )
+    _, top_rows = materialize_counted(gold_top_movers(performance), store, "gold_top_movers", prefix)
     metrics = spark.createDataFrame(trading_checks.metrics() + product_checks.metrics(), METRICS_SCHEMA)
     materialize(metrics, store, "quality_metrics", prefix)
-    stored = [
-        ("bronze", bronze),
-        ("silver_daily_trading", silver),
-        ("silver_products", products),
-        ("gold_category_summary", summary),
-        ("gold_product_performance", performance),
-        ("gold_top_movers", top),
+    counts = [
+        ("bronze", bronze.count()),
+        ("silver_daily_trading", _kept_rows(trading_checks)),
+        ("silver_products", _kept_rows(product_checks)),
+        ("gold_category_summary", summary_rows),
+        ("gold_product_performance", performance_rows),
+        ("gold_top_movers", top_rows),
     ]
-    counts = [(table_name(name, prefix), df.count()) for name, df in stored]
+    counts = [(table_name(name, prefix), n) for name, n in counts]
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
 
 

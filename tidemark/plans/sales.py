@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.relational import preview, range_filter, top_k
 from tidemark.session import new_work_dir
-from tidemark.sinks.storage import materialize
+from tidemark.sinks.storage import materialize, materialize_counted
 from tidemark.sources.tables import table_scan
 
 GEO_PRODUCT_KEYS = ["dateTime", "city", "state", "country", "product", "paymentMethod"]
@@ -139,13 +139,13 @@ def sales_dashboard_refresh(tx: DataFrame, customers: DataFrame, store: str, pre
     row per stored dataset with its row count.
     """
     spark = tx.sparkSession
-    summary = materialize(daily_sales_summary(tx), store, "daily_sales_summary", prefix)
-    aggregate = materialize(sales_by_geo_product(tx, customers), store, "sales_by_geo_product", prefix)
-    by_product = materialize(revenue_by_product(aggregate), store, "revenue_by_product", prefix)
+    _, summary_rows = materialize_counted(daily_sales_summary(tx), store, "daily_sales_summary", prefix)
+    aggregate, aggregate_rows = materialize_counted(sales_by_geo_product(tx, customers), store, "sales_by_geo_product", prefix)
+    _, product_rows = materialize_counted(revenue_by_product(aggregate), store, "revenue_by_product", prefix)
     counts = [
-        ("daily_sales_summary", summary.count()),
-        ("sales_by_geo_product", aggregate.count()),
-        ("revenue_by_product", by_product.count()),
+        ("daily_sales_summary", summary_rows),
+        ("sales_by_geo_product", aggregate_rows),
+        ("revenue_by_product", product_rows),
     ]
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
 

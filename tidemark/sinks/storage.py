@@ -19,7 +19,8 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -95,6 +96,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize_counted(df: DataFrame, root: str, name: str, prefix: str = "") -> tuple[DataFrame, int]:
+    """:func:`materialize`, also returning the number of rows written.
+
+    The count is observed during the write itself, so it costs no extra job.
+    """
+    observation = Observation(f"rows_{name}")
+    stored = materialize(df.observe(observation, F.count(F.lit(1)).alias("rows")), root, name, prefix)
+    return stored, int(observation.get["rows"])
+
+
 def materialize(df: DataFrame, root: str, name: str, prefix: str = "") -> DataFrame:
     """Store ``df`` as a new version of ``<prefix>_<name>`` and publish it.
 
