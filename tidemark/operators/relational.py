@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_root
+
 
 def left_join(facts: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Left outer equi-join: unmatched facts keep NULL dimension columns."""
@@ -101,25 +103,31 @@ def number_rows(df: DataFrame, order: Sequence[tuple[str, str]], pos_col: str =
     """Every row with its 1-based position in a total order.
 
     A window without a partition would pull all rows into one task.  Instead
-    the rows are range-partitioned and sorted as a global sort does, each row
-    learns its place inside its sorted partition, and a prefix sum over the
-    per-partition counts (one row per partition, so its size is bounded by
-    the partition count) gives each partition's offset.  The order must be
-    total (end it with a unique key) so that positions are deterministic.
+    the rows are range-partitioned and sorted as a global sort does, and each
+    row is tagged with its partition and its index inside that partition.
+    The tagged rows are checkpointed (written once to the shared checkpoint
+    folder), so the per-partition counts and the rows they number come from
+    the same materialised partitions, whatever adaptive execution decided.
+    A prefix sum over the counts (one row per partition, so bounded by the
+    partition count) gives each partition's offset.  The order must be total
+    (end it with a unique key) for the positions to be deterministic.
     """
-    sorted_rows = df.orderBy(*ordering(order)).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/tidemark/rdd-checkpoints")
+    tagged = (
+        df.orderBy(*ordering(order))
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+        .checkpoint(eager=True)
     )
-    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # monotonically_increasing_id keeps the row's index within its partition
     # in the lower 33 bits.
     within = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return (
-        sorted_rows.join(F.broadcast(offsets), "_part")
+        tagged.join(F.broadcast(offsets), "_part")
         .withColumn(pos_col, F.col("_offset") + within + F.lit(1))
         .drop("_part", "_mid", "_offset")
     )
