@@ -31,6 +31,12 @@ SQL_CASES = [
     ("silver_expectation_metrics", market.silver_expectation_metrics, market.SILVER_EXPECTATION_METRICS_SQL),
     ("duplicate_report_deliveries", market.duplicate_report_deliveries, market.DUPLICATE_REPORT_DELIVERIES_SQL),
     ("renamed_products", lambda b: market.renamed_products(market.silver_products(b)), market.RENAMED_PRODUCTS_SQL),
+    ("late_report_deliveries", market.late_report_deliveries, market.LATE_REPORT_DELIVERIES_SQL),
+    (
+        "product_volume_change",
+        lambda b: market.product_volume_change(market.gold_product_performance(market.silver_daily_trading(b))),
+        market.PRODUCT_VOLUME_CHANGE_SQL,
+    ),
 ]
 
 

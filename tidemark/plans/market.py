@@ -21,7 +21,7 @@ limit that bounds what each map task ships for a crowded day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -239,6 +239,35 @@ def renamed_products(products: DataFrame) -> DataFrame:
     ).filter(F.col("name_count") >= 2)
 
 
+def late_report_deliveries(raw: DataFrame, min_delay_days: int = 7) -> DataFrame:
+    """Report files that landed at least ``min_delay_days`` calendar days
+    after their report date: one row per (report_date, source_file)."""
+    files = raw.groupBy("report_date", "source_file").agg(F.min("landed_at").alias("landed_at"))
+    delay = F.datediff(F.to_date("landed_at"), F.col("report_date"))
+    return files.select("report_date", "source_file", "landed_at", delay.cast("int").alias("delay_days")).filter(
+        F.col("delay_days") >= min_delay_days
+    )
+
+
+def product_volume_change(performance: DataFrame) -> DataFrame:
+    """Per product and report date, the daily EUR volume against the same
+    product's previous report date.
+
+    The window is partitioned by product, whose rows number at most one per
+    report date after the daily aggregation.
+    """
+    product = PERFORMANCE_KEYS[1:]
+    by_date = Window.partitionBy(*product).orderBy("report_date")
+    previous = F.lag("daily_volume_eur").over(by_date)
+    return performance.select(
+        "report_date",
+        *product,
+        "daily_volume_eur",
+        previous.alias("previous_volume_eur"),
+        (F.col("daily_volume_eur") - previous).alias("volume_change"),
+    )
+
+
 def silver_expectation_metrics(bronze: DataFrame) -> DataFrame:
     """Passed and failed counts for every rule of both silver datasets."""
     trading = expectation_metrics(silver_daily_trading(bronze), TRADING_RULES, "silver_daily_trading")
@@ -402,6 +431,14 @@ def run_renamed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return renamed_products(silver_products(_raw(spark, tables_dir)))
 
 
+def run_late_report_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_report_deliveries(_raw(spark, tables_dir))
+
+
+def run_product_volume_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_volume_change(gold_product_performance(silver_daily_trading(_raw(spark, tables_dir))))
+
+
 # --------------------------------------------------------------------------
 # Equivalent SQL (DuckDB dialect), used by the tests as an independent check
 # --------------------------------------------------------------------------
@@ -525,3 +562,18 @@ FROM ({SILVER_PRODUCTS_SQL}) p
 GROUP BY product_code
 HAVING count(DISTINCT product_name) >= 2
 """
+
+LATE_REPORT_DELIVERIES_SQL = """
+SELECT report_date, source_file, min(landed_at) AS landed_at,
+  CAST(date_diff('day', report_date, CAST(min(landed_at) AS DATE)) AS INTEGER) AS delay_days
+FROM daily_stats_raw GROUP BY report_date, source_file
+HAVING date_diff('day', report_date, CAST(min(landed_at) AS DATE)) >= 7
+"""
+
+PRODUCT_VOLUME_CHANGE_SQL = f"""
+SELECT report_date, product_code, product_name, category, sub_category, product_group, daily_volume_eur,
+  lag(daily_volume_eur) OVER w AS previous_volume_eur,
+  daily_volume_eur - lag(daily_volume_eur) OVER w AS volume_change
+FROM ({GOLD_PRODUCT_PERFORMANCE_SQL}) p
+WINDOW w AS (PARTITION BY product_code, product_name, category, sub_category, product_group ORDER BY report_date)
+"""
