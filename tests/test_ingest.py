@@ -10,6 +10,7 @@ import pytest
 
 from tidemark.plans import market, trades
 from tidemark.session import new_work_dir
+from tidemark.sinks.storage import read_table
 from tidemark.sources.files import csv_load, file_manifest
 from tidemark.streaming.ingest import (
     DriftIngest,
@@ -155,3 +156,15 @@ def test_medallion_refresh_rerun_changes_nothing(spark, workdir):
     first = dict(market.medallion_refresh(spark, landing, store, state).collect())
     again = dict(market.medallion_refresh(spark, landing, store, state).collect())
     assert first == again and first["bronze"] == 2 and first["gold_top_movers"] == 2
+
+
+def test_failed_refresh_keeps_old_datasets_and_fails_again(spark, workdir):
+    landing, store, state = f"{workdir}/landing", f"{workdir}/store", f"{workdir}/state"
+    _write(landing, "s1.csv", _report_lines([("2025-01-02", "A")]), 1_700_000_000)
+    market.medallion_refresh(spark, landing, store, state)
+    _write(landing, "s2.csv", _report_lines([("", "B")]), 1_700_100_000)
+    for _ in range(2):
+        with pytest.raises(Exception, match="valid_report_date"):
+            market.medallion_refresh(spark, landing, store, state)
+    assert [r.product_code for r in read_table(spark, store, "gold_top_movers").collect()] == ["A"]
+    assert read_table(spark, store, "silver_daily_trading").count() == 1

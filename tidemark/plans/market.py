@@ -31,7 +31,7 @@ from tidemark.operators.cleaning import drop_summary_rows, exclude_values, filte
 from tidemark.operators.quality import METRICS_SCHEMA, Rule, apply_rules, expectation_metrics, not_null_test
 from tidemark.operators.relational import distinct_rows, top_n_per_group
 from tidemark.session import new_work_dir
-from tidemark.sinks.storage import materialize, materialize_counted, table_name
+from tidemark.sinks.storage import materialize, materialize_counted, published_version, read_table, table_name
 from tidemark.streaming.ingest import csv_stream_ingest
 from tidemark.sources.tables import table_scan
 
@@ -332,11 +332,19 @@ def medallion_refresh(
     Each dataset is published only after its write commits.  When the fail
     rule fires, the exception stops the run before anything after bronze
     is published, so the previous silver and gold versions stay readable.
-    Returns one row per stored dataset with its row count.
+    The row counts of a completed refresh are stored last; a run that finds
+    no new files and bronze exactly as the last completed refresh saw it
+    returns those counts without rebuilding identical datasets.  Returns one
+    row per stored dataset with its row count.
     """
     bronze_path = f"{store}/{table_name('bronze', prefix)}"
     csv_stream_ingest(spark, landing, BRONZE_SCHEMA, bronze_path, f"{state}/bronze_checkpoint", glob)
     bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+    bronze_rows = bronze.count()
+    if published_version(spark, store, table_name("refresh_counts", prefix)) is not None:
+        last = read_table(spark, store, table_name("refresh_counts", prefix))
+        if dict(last.collect()).get(table_name("bronze", prefix)) == bronze_rows:
+            return last
     silver, trading_checks = refresh_silver_daily_trading(bronze, store, prefix)
     products, product_checks = refresh_silver_products(bronze, store, prefix)
     summary, summary_rows = materialize_counted(gold_category_summary(silver), store, "gold_category_summary", prefix)
@@ -347,7 +355,7 @@ def medallion_refresh(
     metrics = spark.createDataFrame(trading_checks.metrics() + product_checks.metrics(), METRICS_SCHEMA)
     materialize(metrics, store, "quality_metrics", prefix)
     counts = [
-        ("bronze", bronze.count()),
+        ("bronze", bronze_rows),
         ("silver_daily_trading", _kept_rows(trading_checks)),
         ("silver_products", _kept_rows(product_checks)),
         ("gold_category_summary", summary_rows),
@@ -355,7 +363,7 @@ def medallion_refresh(
         ("gold_top_movers", top_rows),
     ]
     counts = [(table_name(name, prefix), n) for name, n in counts]
-    return spark.createDataFrame(counts, "dataset string, row_count bigint")
+    return materialize(spark.createDataFrame(counts, "dataset string, row_count bigint"), store, "refresh_counts", prefix)
 
 
 # --------------------------------------------------------------------------
