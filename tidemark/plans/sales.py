@@ -289,3 +289,9 @@ FROM sales_transactions GROUP BY paymentMethod
 """
 
 CUSTOMER_COUNT_SQL = "SELECT CAST(count(DISTINCT customerID) AS BIGINT) AS customers FROM sales_customers"
+
+SALES_DASHBOARD_REFRESH_SQL = f"""
+SELECT 'daily_sales_summary' AS dataset, CAST(count(*) AS BIGINT) AS row_count FROM ({DAILY_SALES_SUMMARY_SQL})
+UNION ALL SELECT 'sales_by_geo_product', count(*) FROM ({SALES_BY_GEO_PRODUCT_SQL})
+UNION ALL SELECT 'revenue_by_product', count(DISTINCT product) FROM ({SALES_BY_GEO_PRODUCT_SQL})
+"""
