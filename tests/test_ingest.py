@@ -71,6 +71,18 @@ def test_csv_load_binds_by_header_name(spark, workdir):
     assert len(rows) == 10
 
 
+def test_csv_load_with_declared_schema(spark, workdir):
+    from pyspark.sql import types as T
+
+    _write(workdir, "day2.csv", DAY2, 1_700_000_000)
+    _write(workdir, "day3.csv", DAY3, 1_700_200_000)
+    schema = T.StructType([T.StructField("product_id", T.StringType()), T.StructField("volume_eur", T.LongType())])
+    df = csv_load(spark, workdir, schema=schema)
+    assert df.columns == ["product_id", "volume_eur", "source_file"]
+    rows = {r.product_id: r.volume_eur for r in df.collect()}
+    assert rows["P7"] == 21_700_000_000 and rows["P9"] == 1 and rows[None] is None
+
+
 def _drift_run(spark, workdir, mode):
     landing, target, state = f"{workdir}/landing", f"{workdir}/target", f"{workdir}/state"
     columns = None if mode == "add_columns" else trades.TRADE_COLUMNS

@@ -187,17 +187,32 @@ def header_columns_in_order(headers: DataFrame) -> DataFrame:
     )
 
 
-def csv_load(spark: SparkSession, root: str, glob: str = "*.csv", source_column: str = "source_file") -> DataFrame:
+def csv_load(
+    spark: SparkSession,
+    root: str,
+    glob: str = "*.csv",
+    source_column: str = "source_file",
+    schema: T.StructType | None = None,
+) -> DataFrame:
     """One-shot load of every CSV file under ``root`` into one table.
 
-    Values are bound to columns by header name; the columns are the union of
-    all header names in first-seen order, all strings, NULL where a file
-    lacks a column, plus the file each row came from (relative to ``root``).
+    Values are bound to columns by header name.  Without ``schema`` the
+    columns are the union of all header names in first-seen order, all
+    strings; with it, the schema's columns in its order and types (text that
+    does not parse becomes NULL).  A file lacking a column gives NULL there.
+    The file each row came from (relative to ``root``) is added.
     """
     root_uri = qualified(spark, root)
     headers = file_headers(spark, root, glob)
-    columns = [r.column_name for r in header_columns_in_order(headers).orderBy("position").collect()]
+    if schema is None:
+        columns = [r.column_name for r in header_columns_in_order(headers).orderBy("position").collect()]
+    else:
+        columns = schema.fieldNames()
     groups = {
         r.header: list(r.files) for r in headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
     }
-    return read_csv_by_header(spark, groups, columns, root_uri, source_column).drop("_extras")
+    rows = read_csv_by_header(spark, groups, columns, root_uri, source_column).drop("_extras")
+    if schema is None:
+        return rows
+    typed = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    return rows.select(*typed, *([source_column] if source_column else []))
