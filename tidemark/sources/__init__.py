@@ -1,0 +1 @@
+"""Inputs: named Parquet tables, landed files and headers, JSON records."""
