@@ -101,7 +101,7 @@ def materialize_counted(df: DataFrame, root: str, name: str, prefix: str = "") -
 
     The count is observed during the write itself, so it costs no extra job.
     """
-    observation = Observation(f"rows_{name}")
+    observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
     stored = materialize(df.observe(observation, F.count(F.lit(1)).alias("rows")), root, name, prefix)
     return stored, int(observation.get["rows"])
 
