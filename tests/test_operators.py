@@ -6,9 +6,11 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from conftest import tables_dir
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.__main__ import main
 from tidemark.functions.columns import epoch_micros_to_timestamp, truncate_time
 from tidemark.operators.partitioning import ensure_parallelism, evaluate_once
 from tidemark.operators.profiling import column_examples, value_dictionary
@@ -107,3 +109,8 @@ def test_time_helpers(spark):
         truncate_time("t", "month").alias("month"), epoch_micros_to_timestamp("m").alias("ts")
     ).first()
     assert row.month == dt.datetime(2026, 3, 1) and row.ts == dt.datetime(1970, 1, 1, 0, 0, 1)
+
+
+def test_command_line_show(spark, capsys):
+    main(["show", "top_category", tables_dir(), "--rows", "5"])
+    assert "total_contracts" in capsys.readouterr().out
