@@ -34,12 +34,6 @@ def round_money(col: str | Column) -> Column:
     return F.round(_col(col), 2)
 
 
-def exact_mean(amount: str | Column) -> Column:
-    """The mean of a decimal column as a decimal: exact sum over count."""
-    c = _col(amount)
-    return F.sum(c) / F.count(c)
-
-
 def epoch_micros_to_timestamp(col: str | Column) -> Column:
     """Microseconds since 1970-01-01 UTC to a timestamp."""
     return F.timestamp_micros(_col(col))
