@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -138,3 +139,11 @@ def test_dashboard_refresh_stores_datasets(spark):
     assert counts["daily_sales_summary"] == min(100, tx.selectExpr("to_date(dateTime)").distinct().count())
     again = dict(sales.sales_dashboard_refresh(tx, customers, store).collect())
     assert again == counts
+
+
+def test_preview_is_a_sub_multiset(spark):
+    tx = spark.read.parquet(f"{tables_dir('odd')}/sales_transactions.parquet")
+    preview = Counter(tuple(r) for r in sales.transactions_preview(tx).collect())
+    table = Counter(tuple(r) for r in tx.collect())
+    assert sum(preview.values()) == min(10, sum(table.values()))
+    assert all(table[row] >= n for row, n in preview.items())
