@@ -40,19 +40,24 @@ def five_measures() -> list[Column]:
     ]
 
 
+# Partitions over which lines without a customer id are spread in the join.
+NULL_KEY_SPREAD = 1024
+
+
 def with_customer_geography(tx: DataFrame, customers: DataFrame) -> DataFrame:
     """Left join of every transaction line to its customer's geography.
 
-    Lines without a customer id cannot match, so they skip the join and get
-    NULL geography directly.  That keeps a large NULL-key group out of a
-    single join partition.
+    Lines without a customer id never match, but hashed on a NULL key they
+    would all meet in one join partition.  A second join key spreads them
+    (a hash of the line, for NULL ids only) while keyed lines and customers
+    carry 0, so the join stays one scan of the facts and matches exactly as
+    a plain left join on the customer id.
     """
-    geo = customers.select("customerID", *GEOGRAPHY)
-    keyed = tx.filter(F.col("customerID").isNotNull()).join(geo, "customerID", "left")
-    unkeyed = tx.filter(F.col("customerID").isNull()).select(
-        "*", *[F.lit(None).cast("string").alias(c) for c in GEOGRAPHY]
-    )
-    return keyed.unionByName(unkeyed)
+    spread = F.when(
+        F.col("customerID").isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in tx.columns]), F.lit(NULL_KEY_SPREAD))
+    ).otherwise(F.lit(0).cast("bigint"))
+    geo = customers.select("customerID", *GEOGRAPHY).withColumn("_spread", F.lit(0).cast("bigint"))
+    return tx.withColumn("_spread", spread).join(geo, ["customerID", "_spread"], "left").drop("_spread")
 
 
 def daily_sales_summary(tx: DataFrame, days: int = 100) -> DataFrame:
