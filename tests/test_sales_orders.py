@@ -147,3 +147,18 @@ def test_preview_is_a_sub_multiset(spark):
     table = Counter(tuple(r) for r in tx.collect())
     assert sum(preview.values()) == min(10, sum(table.values()))
     assert all(table[row] >= n for row, n in preview.items())
+
+
+def test_null_customer_ids_are_spread_in_the_join(spark):
+    folder = tables_dir()
+    tx = spark.read.parquet(f"{folder}/sales_transactions.parquet")
+    customers = spark.read.parquet(f"{folder}/sales_customers.parquet")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sales.with_customer_geography(tx, customers)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    shuffles = [line for line in plan.split("\n") if "hashpartitioning" in line]
+    assert len(shuffles) == 2 and all("_spread" in line for line in shuffles)
+    assert plan.count("sales_transactions.parquet") == 1

@@ -56,7 +56,9 @@ def with_customer_geography(tx: DataFrame, customers: DataFrame) -> DataFrame:
     spread = F.when(
         F.col("customerID").isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in tx.columns]), F.lit(NULL_KEY_SPREAD))
     ).otherwise(F.lit(0).cast("bigint"))
-    geo = customers.select("customerID", *GEOGRAPHY).withColumn("_spread", F.lit(0).cast("bigint"))
+    # Derived from the data rather than a literal, so the optimizer keeps it as
+    # a join key (a constant would be turned into a filter after the join).
+    geo = customers.select("customerID", *GEOGRAPHY).withColumn("_spread", (F.col("customerID") * 0).cast("bigint"))
     return tx.withColumn("_spread", spread).join(geo, ["customerID", "_spread"], "left").drop("_spread")
 
 
