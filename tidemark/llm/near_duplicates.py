@@ -89,7 +89,7 @@ def shingle_levels(documents: DataFrame) -> np.ndarray:
     schema = "part int, counts binary"
     counted = documents.select("text").mapInArrow(_count_slots, schema).repartition(SLOT_PARTS, "part").mapInArrow(_add_parts, schema)
     total = np.zeros((SLOT_PARTS, SLOTS // SLOT_PARTS))
-    for part, counts in counted.toLocalIterator():
+    for part, counts in counted.collect():
         total[part] = np.frombuffer(counts, np.uint32)
     return np.minimum(255, np.round(6 * np.log2(np.maximum(total.ravel(), 1)))).astype(np.uint8)
 
@@ -282,7 +282,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     shared = entries.groupBy("key").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low != high").select("key")
     lists = staged(entries.join(shared, "key").distinct(), "near-duplicates")
     groups, links = members.select("member", F.col("member").alias("component")), None
-    for every in (False, False, True):
+    for every in (False, True):
         marked = lists.join(members.select("member", "bitmap"), "member").join(groups, "member")
         mixed = marked.repartition("key").sortWithinPartitions("key", "n_shingles", "member")
         pairs = mixed.select("key", "n_shingles", "member", "component", "bitmap").mapInArrow(lambda b, e=every: _closest(b, e), "a long, b long, differ long")
