@@ -31,6 +31,8 @@ SIMILAR_PERCENT = 80
 # Slots of the frequency sketch that orders the shingles; the order affects speed only.
 SLOTS = 1 << 21
 SLOT_PARTS = 64
+# Slots of the bit table of shared keys; it affects the amount shuffled only.
+KEY_SLOTS = 1 << 25
 # Parity bits of a set's bitmap.
 BITMAP_WORDS = 16
 # Largest set size that the boundary between light and heavy sets can take.
@@ -167,6 +169,51 @@ def _entries(batches: Iterator[pa.RecordBatch], boundary: int) -> Iterator[pa.Re
         )
 
 
+def _mark_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slots that occur among the keys, as parts of one bit table."""
+    marks = np.zeros(KEY_SLOTS, dtype=bool)
+    for batch in batches:
+        marks[(batch.column(0).to_numpy().view(np.uint64) % np.uint64(KEY_SLOTS)).astype(np.int64)] = True
+    for part, bits in enumerate(np.packbits(marks).reshape(SLOT_PARTS, -1)):
+        if bits.any():
+            yield pa.record_batch({"part": pa.array([part], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary())})
+
+
+def _any_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, bits in zip(batch.column(0).to_pylist(), batch.column(1)):
+            parts[part] = parts.get(part, np.uint8(0)) | np.frombuffer(bits.as_buffer(), np.uint8)
+    for part, bits in parts.items():
+        yield pa.record_batch({"part": pa.array([part], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary())})
+
+
+def _possible_entries(batches: Iterator[pa.RecordBatch], boundary: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The entries whose key may be among the marked ones."""
+    for batch in _entries(batches, boundary):
+        slot = (batch.column("key").to_numpy().view(np.uint64) % np.uint64(KEY_SLOTS)).astype(np.int64)
+        yield batch.filter(pa.array((marks[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1))
+
+
+def shared_lists(signatures: DataFrame, boundary: int) -> DataFrame:
+    """Inverted lists that hold at least two different sets.
+
+    Most lists hold one set.  They are found by a pre-aggregated pass over all
+    keys; a bit table of fixed size then keeps nearly all of their entries out of
+    the shuffle that brings the other lists together.
+    """
+    signed = signatures.where("length(prefix) > 0").select("n_shingles", "member", "prefix")
+    schema = "key long, member long, n_shingles long"
+    keys = signed.mapInArrow(lambda batches: _entries(batches, boundary), schema).groupBy("key")
+    shared = staged(keys.agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low != high").select("key"), "near-duplicates")
+    marked = shared.mapInArrow(_mark_keys, "part int, bits binary").repartition(SLOT_PARTS, "part").mapInArrow(_any_part, "part int, bits binary")
+    marks = np.zeros((SLOT_PARTS, KEY_SLOTS // 8 // SLOT_PARTS), dtype=np.uint8)
+    for part, bits in marked.collect():
+        marks[part] = np.frombuffer(bits, np.uint8)
+    entries = signed.mapInArrow(lambda batches: _possible_entries(batches, boundary, marks.ravel()), schema)
+    return entries.join(shared, "key").distinct()
+
+
 def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup sorted rows so that no list is divided between two batches."""
     held: list[pa.RecordBatch] = []
@@ -277,12 +324,9 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         "near-duplicates",
     )
     boundary = light_boundary(signed)
-    entries = signed.where("length(prefix) > 0").select("n_shingles", "member", "prefix")
-    entries = entries.mapInArrow(lambda batches: _entries(batches, boundary), "key long, member long, n_shingles long")
-    shared = entries.groupBy("key").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low != high").select("key")
-    lists = staged(entries.join(shared, "key").distinct(), "near-duplicates")
+    lists = staged(shared_lists(signed, boundary), "near-duplicates")
     groups, links = members.select("member", F.col("member").alias("component")), None
-    for every in (False, True):
+    for every in (False, False, True):
         marked = lists.join(members.select("member", "bitmap"), "member").join(groups, "member")
         mixed = marked.repartition("key").sortWithinPartitions("key", "n_shingles", "member")
         pairs = mixed.select("key", "n_shingles", "member", "component", "bitmap").mapInArrow(lambda b, e=every: _closest(b, e), "a long, b long, differ long")
