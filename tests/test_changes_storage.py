@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, tables_dir
+from table_rows import assert_same_rows, tables_dir
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import change_feed, merge_changes

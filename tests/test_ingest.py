@@ -150,32 +150,62 @@ def _report_lines(rows):
 def test_bronze_stream_is_exactly_once_across_runs_and_restarts(spark, workdir):
     landing, target, checkpoint = f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/checkpoint"
     _write(landing, "s1.csv", _report_lines([("2025-01-02", "A"), ("2025-01-02", "A")]), 1_700_000_000)
-    assert csv_stream_ingest(spark, landing, market.BRONZE_SCHEMA, target, checkpoint) == 2
+    csv_stream_ingest(spark, landing, market.BRONZE_SCHEMA, target, checkpoint)
     for i in range(5):
         _write(landing, f"s2_{i}.csv", _report_lines([("2025-01-03", f"B{i}")]), 1_700_100_000 + i)
     csv_stream_ingest(spark, landing, market.BRONZE_SCHEMA, target, checkpoint, max_files_per_trigger=2, stop_after_batches=1)
     csv_stream_ingest(spark, landing, market.BRONZE_SCHEMA, target, checkpoint)
-    assert csv_stream_ingest(spark, landing, market.BRONZE_SCHEMA, target, checkpoint) == 0
+    csv_stream_ingest(spark, landing, market.BRONZE_SCHEMA, target, checkpoint)
     rows = spark.read.schema(market.BRONZE_SCHEMA).parquet(target).collect()
     assert sorted(r.product_code for r in rows) == ["A", "A", "B0", "B1", "B2", "B3", "B4"]
     assert math.isnan(rows[0].traded_contracts) and rows[0].traded_contracts_flexible is None
 
 
 def test_medallion_refresh_rerun_changes_nothing(spark, workdir):
-    landing, store, state = f"{workdir}/landing", f"{workdir}/store", f"{workdir}/state"
+    landing, store = f"{workdir}/landing", f"{workdir}/store"
     _write(landing, "s1.csv", _report_lines([("2025-01-02", "A"), ("2025-01-02", "B")]), 1_700_000_000)
-    first = dict(market.medallion_refresh(spark, landing, store, state).collect())
-    again = dict(market.medallion_refresh(spark, landing, store, state).collect())
+    first = dict(market.medallion_refresh(spark, landing, store).collect())
+    again = dict(market.medallion_refresh(spark, landing, store).collect())
     assert first == again and first["bronze"] == 2 and first["gold_top_movers"] == 2
 
 
 def test_failed_refresh_keeps_old_datasets_and_fails_again(spark, workdir):
-    landing, store, state = f"{workdir}/landing", f"{workdir}/store", f"{workdir}/state"
+    landing, store = f"{workdir}/landing", f"{workdir}/store"
     _write(landing, "s1.csv", _report_lines([("2025-01-02", "A")]), 1_700_000_000)
-    market.medallion_refresh(spark, landing, store, state)
+    market.medallion_refresh(spark, landing, store)
     _write(landing, "s2.csv", _report_lines([("", "B")]), 1_700_100_000)
     for _ in range(2):
         with pytest.raises(Exception, match="valid_report_date"):
-            market.medallion_refresh(spark, landing, store, state)
+            market.medallion_refresh(spark, landing, store)
     assert [r.product_code for r in read_table(spark, store, "gold_top_movers").collect()] == ["A"]
     assert read_table(spark, store, "silver_daily_trading").count() == 1
+    _write(landing, "s2.csv", _report_lines([("2025-01-03", "B")]), 1_700_200_000)
+    assert dict(market.medallion_refresh(spark, landing, store).collect())["bronze"] == 2
+
+
+def test_refresh_follows_changed_settings(spark, workdir):
+    landing, store = f"{workdir}/landing", f"{workdir}/store"
+    _write(landing, "s 1+%.csv", _report_lines([("2025-01-02", "A"), ("2025-01-02", "B")]), 1_700_000_000)
+    market.medallion_refresh(spark, landing, store)
+    counts = dict(market.medallion_refresh(spark, landing, store, excluded=("A",)).collect())
+    assert (counts["bronze"], counts["silver_daily_trading"]) == (2, 1)
+    assert {r.rule: r.passed_rows for r in read_table(spark, store, "quality_metrics").collect()}["valid_report_date"] == 1
+
+
+@pytest.mark.parametrize("mode", ["add_columns", "rescue", "none"])
+def test_file_names_with_special_characters(spark, workdir, mode):
+    landing = f"{workdir}/landing"
+    _write(landing, "day 1+50%.csv", DAY1, 1_700_000_000)
+    assert {r.source_file for r in csv_load(spark, landing).collect()} == {"/day 1+50%.csv"}
+    job = DriftIngest(spark, landing, f"{workdir}/out", f"{workdir}/state", mode=mode, columns=trades.TRADE_COLUMNS)
+    job.run()
+    assert job.read().count() == 8
+
+
+def test_stored_schema_only_grows(spark, workdir):
+    landing, state = f"{workdir}/landing", f"{workdir}/state"
+    _write(landing, "b.csv", ["a,b", "1,2"], 1_700_000_000)
+    infer_header_schema(spark, landing, state)
+    _write(landing, "a.csv", ["z,b,a", "1,2,3"], 1_600_000_000)
+    rows = infer_header_schema(spark, landing, state).orderBy("position").collect()
+    assert [r.column_name for r in rows] == stored_columns(spark, state) == ["a", "b", "z"]

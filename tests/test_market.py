@@ -6,7 +6,7 @@ import datetime as dt
 import math
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows, tables_dir
+from table_rows import assert_same_rows, duckdb_rows, tables_dir
 from pyspark.sql import functions as F
 
 from tidemark.operators.cleaning import exclude_values
@@ -128,7 +128,7 @@ def test_expectation_metrics_passed_plus_failed_is_input(spark):
 def test_fail_rule_aborts_and_keeps_previous_table(spark):
     store = new_work_dir(spark, "test-fail")
     good = _bronze(spark, [_row("A"), _row("B", day=None, sub="Sum")])
-    stored, _ = market.refresh_silver_daily_trading(good, store)
+    stored = market.refresh_silver_daily_trading(good, store)
     # A NULL date on a filtered-out row does not count.
     assert stored.count() == 1
     bad = _bronze(spark, [_row("A"), _row("C", day=None)])

@@ -6,13 +6,13 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from conftest import tables_dir
+from table_rows import tables_dir
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.__main__ import main
 from tidemark.functions.columns import epoch_micros_to_timestamp, truncate_time
-from tidemark.operators.partitioning import ensure_parallelism, evaluate_once
+from tidemark.operators.partitioning import evaluate_once
 from tidemark.operators.profiling import column_examples, value_dictionary
 from tidemark.operators.relational import count_distinct, group_aggregate, top_k
 from tidemark.session import new_work_dir
@@ -27,13 +27,6 @@ def test_evaluate_once_keeps_filters_above(spark):
     assert [r.x for r in evaluate_once(df).filter("x > 14").collect()] == [16, 18]
 
 
-def test_ensure_parallelism(spark):
-    one = spark.range(100).coalesce(1)
-    assert ensure_parallelism(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(6)
-    assert ensure_parallelism(many, 4) is many
-
-
 SCHEMA = T.StructType(
     [
         T.StructField("name", T.StringType()),

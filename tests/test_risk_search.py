@@ -7,7 +7,7 @@ import math
 import statistics
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows, tables_dir
+from table_rows import assert_same_rows, duckdb_rows, tables_dir
 
 from tidemark.plans import risk, search
 

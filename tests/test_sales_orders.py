@@ -7,7 +7,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows, tables_dir
+from table_rows import assert_same_rows, duckdb_rows, tables_dir
 
 from tidemark.operators.relational import number_rows
 from tidemark.plans import orders, sales

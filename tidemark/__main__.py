@@ -35,7 +35,6 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("medallion-refresh")
     p.add_argument("landing")
     p.add_argument("store")
-    p.add_argument("state")
     p.add_argument("--prefix", default="")
     p = sub.add_parser("sales-dashboard-refresh")
     p.add_argument("tables_dir")
@@ -53,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(f"tidemark {args.command}")
     if args.command == "medallion-refresh":
-        result = market.medallion_refresh(spark, args.landing, args.store, args.state, args.prefix)
+        result = market.medallion_refresh(spark, args.landing, args.store, args.prefix)
     elif args.command == "sales-dashboard-refresh":
         tx = table_scan(spark, args.tables_dir, "sales_transactions")
         customers = table_scan(spark, args.tables_dir, "sales_customers")

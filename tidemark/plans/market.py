@@ -21,6 +21,9 @@ limit that bounds what each map task ships for a crowded day.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +34,16 @@ from tidemark.operators.cleaning import drop_summary_rows, exclude_values, filte
 from tidemark.operators.quality import METRICS_SCHEMA, Rule, apply_rules, expectation_metrics, not_null_test
 from tidemark.operators.relational import distinct_rows, top_n_per_group
 from tidemark.session import new_work_dir
-from tidemark.sinks.storage import materialize, materialize_counted, published_version, read_table, table_name
-from tidemark.streaming.ingest import csv_stream_ingest
+from tidemark.sinks.storage import (
+    materialize,
+    publish,
+    published_versions,
+    read_text_file,
+    table_name,
+    write_text_file,
+    write_version,
+)
+from tidemark.sources.files import CSV_OPTIONS, file_manifest
 from tidemark.sources.tables import table_scan
 
 DESCRIPTIVE = ["report_date", "product_code", "product_name", "category", "sub_category", "product_group"]
@@ -108,18 +119,18 @@ TOP_MOVERS_COLUMNS = [
 # --------------------------------------------------------------------------
 
 
-def real_product_rows(bronze: DataFrame) -> DataFrame:
+def real_product_rows(bronze: DataFrame, excluded: Sequence[str] = EXCLUDED_CODES) -> DataFrame:
     """Rows naming a real product: no footer codes, no subtotals, no NULLs."""
-    return drop_summary_rows(exclude_values(bronze, "product_code", EXCLUDED_CODES), "sub_category", SUMMARY_LABELS)
+    return drop_summary_rows(exclude_values(bronze, "product_code", excluded), "sub_category", SUMMARY_LABELS)
 
 
-def silver_daily_trading(bronze: DataFrame) -> DataFrame:
+def silver_daily_trading(bronze: DataFrame, excluded: Sequence[str] = EXCLUDED_CODES) -> DataFrame:
     """Cleaned daily trading facts (rules not yet applied).
 
     The activity filter sees the raw NaNs; cleaning comes after it, otherwise
     the filter would keep everything.  Nothing is deduplicated.
     """
-    active = real_product_rows(filter_any_not_nan(bronze, ACTIVITY_MEASURES))
+    active = real_product_rows(filter_any_not_nan(bronze, ACTIVITY_MEASURES), excluded)
     return active.select(
         *DESCRIPTIVE,
         *[F.nanvl(F.col(m), F.lit(None).cast("double")).alias(m) for m in MEASURES],
@@ -146,12 +157,12 @@ def silver_daily_trading_from_text(text_bronze: DataFrame) -> DataFrame:
     return apply_rules(silver_daily_trading(cast_report_text(text_bronze)), TRADING_RULES, "silver_daily_trading").df
 
 
-def silver_products(bronze: DataFrame) -> DataFrame:
+def silver_products(bronze: DataFrame, excluded: Sequence[str] = EXCLUDED_CODES) -> DataFrame:
     """Distinct product descriptions of real product rows (rules not applied).
 
     ``product_code`` is not a key: a renamed product gives two rows.
     """
-    return distinct_rows(real_product_rows(bronze), PRODUCT_COLUMNS)
+    return distinct_rows(real_product_rows(bronze, excluded), PRODUCT_COLUMNS)
 
 
 def gold_category_summary(silver: DataFrame) -> DataFrame:
@@ -285,85 +296,91 @@ def top_movers_not_null_test(top_movers: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def refresh_silver_daily_trading(bronze: DataFrame, store: str, prefix: str = ""):
-    """Build, check and store the silver trading table.
+def store_checked(df: DataFrame, rules: Sequence[Rule], store: str, name: str, prefix: str = "") -> DataFrame:
+    """Apply the rules and store the rows, and the rule counts as ``<name>_quality``.
 
-    Warn rules are counted during the write; the fail rule aborts the write
-    job, so the previously stored version stays the published one.  Returns
-    the stored rows and the checked frame holding the rule counts (whose
-    total is the stored row count).
+    The rules are counted during the write.  A fail rule aborts it, so the
+    previously stored version stays the published one.
     """
-    checked = apply_rules(silver_daily_trading(bronze), TRADING_RULES, "silver_daily_trading")
-    stored = materialize(checked.df, store, "silver_daily_trading", prefix)
-    return stored, checked
+    checked = apply_rules(df, rules, name)
+    rows = write_version(checked.df, store, table_name(name, prefix))
+    counts = write_version(checked.metrics_frame(df.sparkSession), store, table_name(f"{name}_quality", prefix))
+    publish(df.sparkSession, [rows, counts])
+    return df.sparkSession.read.parquet(rows)
 
 
-def refresh_silver_products(bronze: DataFrame, store: str, prefix: str = ""):
-    """Build, check (drop rule) and store the product dimension."""
-    checked = apply_rules(silver_products(bronze), PRODUCT_RULES, "silver_products")
-    stored = materialize(checked.df, store, "silver_products", prefix)
-    return stored, checked
+def refresh_silver_daily_trading(
+    bronze: DataFrame, store: str, prefix: str = "", excluded: Sequence[str] = EXCLUDED_CODES, rules: Sequence[Rule] = TRADING_RULES
+) -> DataFrame:
+    """Build, check and store the silver trading table; its stored rows."""
+    return store_checked(silver_daily_trading(bronze, excluded), rules, store, "silver_daily_trading", prefix)
 
 
-def _kept_rows(checked) -> int:
-    """Rows a checked frame kept: its input less the rows drop rules removed."""
-    values = checked.observation.get
-    dropped = sum(int(values[f"{r.name}__failed"]) for r in checked.rules if r.action == "drop")
-    return int(values["__rows"]) - dropped
+def refresh_silver_products(
+    bronze: DataFrame, store: str, prefix: str = "", excluded: Sequence[str] = EXCLUDED_CODES, rules: Sequence[Rule] = PRODUCT_RULES
+) -> DataFrame:
+    """Build, check and store the product dimension; its stored rows."""
+    return store_checked(silver_products(bronze, excluded), rules, store, "silver_products", prefix)
+
+
+# The report files that a stored part of bronze was read from.
+PART_FILES = "_report_files.json"
 
 
 def medallion_refresh(
     spark: SparkSession,
     landing: str,
     store: str,
-    state: str,
     prefix: str = "",
     glob: str = "*.csv",
+    excluded: Sequence[str] = EXCLUDED_CODES,
+    trading_rules: Sequence[Rule] = TRADING_RULES,
+    product_rules: Sequence[Rule] = PRODUCT_RULES,
 ) -> DataFrame:
     """The whole daily-statistics job, in a fixed order:
 
-    1. append the rows of newly landed report files to bronze (checkpointed
-       file stream with the declared schema; each file once across runs),
-    2. rebuild and store silver_daily_trading (warn and fail rules) and
-       silver_products (drop rule) over all of bronze,
-    3. rebuild and store the three gold datasets from the stored silver,
+    1. read the report files that no stored part of bronze holds, with the
+       declared schema, as a new part,
+    2. rebuild silver_daily_trading and silver_products over all of bronze,
+    3. rebuild the three gold datasets from silver,
     4. store the rule counts as ``quality_metrics``.
 
-    Each dataset is published only after its write commits.  When the fail
-    rule fires, the exception stops the run before anything after bronze
-    is published, so the previous silver and gold versions stay readable.
-    The row counts of a completed refresh are stored last; a run that finds
-    no new files and bronze exactly as the last completed refresh saw it
-    returns those counts without rebuilding identical datasets.  Returns one
-    row per stored dataset with its row count.
+    Nothing is published before everything is written.  When a fail rule fires
+    or the run stops, all stored datasets stay as they were, and the next run
+    reads the same files again, or what has replaced them.  Returns one row per
+    stored dataset with its row count.
     """
-    bronze_path = f"{store}/{table_name('bronze', prefix)}"
-    csv_stream_ingest(spark, landing, BRONZE_SCHEMA, bronze_path, f"{state}/bronze_checkpoint", glob)
-    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
-    bronze_rows = bronze.count()
-    if published_version(spark, store, table_name("refresh_counts", prefix)) is not None:
-        last = read_table(spark, store, table_name("refresh_counts", prefix))
-        if dict(last.collect()).get(table_name("bronze", prefix)) == bronze_rows:
-            return last
-    silver, trading_checks = refresh_silver_daily_trading(bronze, store, prefix)
-    products, product_checks = refresh_silver_products(bronze, store, prefix)
-    summary, summary_rows = materialize_counted(gold_category_summary(silver), store, "gold_category_summary", prefix)
-    performance, performance_rows = materialize_counted(
-        gold_product_performance(silver), store, "gold_product_performance", prefix
-    )
-    _, top_rows = materialize_counted(gold_top_movers(performance), store, "gold_top_movers", prefix)
-    metrics = spark.createDataFrame(trading_checks.metrics() + product_checks.metrics(), METRICS_SCHEMA)
-    materialize(metrics, store, "quality_metrics", prefix)
-    counts = [
-        ("bronze", bronze_rows),
-        ("silver_daily_trading", _kept_rows(trading_checks)),
-        ("silver_products", _kept_rows(product_checks)),
-        ("gold_category_summary", summary_rows),
-        ("gold_product_performance", performance_rows),
-        ("gold_top_movers", top_rows),
-    ]
-    counts = [(table_name(name, prefix), n) for name, n in counts]
-    return materialize(spark.createDataFrame(counts, "dataset string, row_count bigint"), store, "refresh_counts", prefix)
+    bronze_name = table_name("bronze", prefix)
+    parts = published_versions(spark, store, bronze_name)
+    known = {f for part in parts for f in json.loads(read_text_file(spark, f"{part}/{PART_FILES}") or "[]")}
+    # Spark's own file listing holds as many names on the driver.
+    files = sorted(r.path for r in file_manifest(spark, landing, glob).select("path").collect() if r.path not in known)
+    written = []
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        written.append(write_version(df, store, table_name(name, prefix)))
+        return spark.read.schema(df.schema).parquet(written[-1])
+
+    if files:
+        reader = spark.read.schema(BRONZE_SCHEMA).options(**CSV_OPTIONS).option("enforceSchema", "false")
+        write(reader.csv([landing.rstrip("/") + f for f in files]), "bronze")
+        write_text_file(spark, f"{written[-1]}/{PART_FILES}", json.dumps(files))
+        parts = [*parts, written[-1]]
+    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], BRONZE_SCHEMA)
+    trading = apply_rules(silver_daily_trading(bronze, excluded), trading_rules, "silver_daily_trading")
+    products = apply_rules(silver_products(bronze, excluded), product_rules, "silver_products")
+    stored = {"bronze": bronze, "silver_daily_trading": write(trading.df, "silver_daily_trading")}
+    stored["silver_products"] = write(products.df, "silver_products")
+    stored["gold_category_summary"] = write(gold_category_summary(stored["silver_daily_trading"]), "gold_category_summary")
+    performance = write(gold_product_performance(stored["silver_daily_trading"]), "gold_product_performance")
+    stored["gold_product_performance"] = performance
+    stored["gold_top_movers"] = write(gold_top_movers(performance), "gold_top_movers")
+    write(spark.createDataFrame(trading.metrics() + products.metrics(), METRICS_SCHEMA), "quality_metrics")
+    # Counts come from the Parquet footers.
+    counts = [(table_name(name, prefix), df.count()) for name, df in stored.items()]
+    answer = write(spark.createDataFrame(counts, "dataset string, row_count bigint"), "refresh_counts")
+    publish(spark, written)
+    return answer
 
 
 # --------------------------------------------------------------------------
@@ -377,8 +394,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_silver_daily_trading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh and store the silver trading table; returns the stored rows."""
-    stored, _ = refresh_silver_daily_trading(_raw(spark, tables_dir), new_work_dir(spark, "market"))
-    return stored
+    return refresh_silver_daily_trading(_raw(spark, tables_dir), new_work_dir(spark, "market"))
 
 
 def run_report_date_expect_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -387,13 +403,12 @@ def run_report_date_expect_fail(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored, _ = refresh_silver_products(_raw(spark, tables_dir), new_work_dir(spark, "market"))
-    return stored
+    return refresh_silver_products(_raw(spark, tables_dir), new_work_dir(spark, "market"))
 
 
 def run_stats_code_expect_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw report rows without a product code removed by a drop rule."""
-    return apply_rules(_raw(spark, tables_dir), PRODUCT_RULES, "daily_stats_raw").df
+    """Raw report rows without a product code removed by a drop rule; rows and rule counts are stored."""
+    return store_checked(_raw(spark, tables_dir), PRODUCT_RULES, new_work_dir(spark, "market"), "daily_stats")
 
 
 def run_gold_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def window_closes(prices: DataFrame, period_days: int, ticker: str | None = None
         "ticker",
         "day",
         "close",
-        (F.col("close") / F.lag("close").over(by_day) - 1).alias("r"),
+        (F.try_divide(F.col("close"), F.lag("close").over(by_day)) - 1).alias("r"),
         F.max("close").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("peak"),
     )
 
@@ -92,7 +92,7 @@ def risk_metrics(
 ) -> DataFrame:
     """Per ticker: value at risk, Sharpe ratio, maximum drawdown, volatility."""
     rows = window_closes(prices, period_days, ticker)
-    drawdown = 1 - F.col("close") / F.col("peak")
+    drawdown = 1 - F.try_divide(F.col("close"), F.col("peak"))
     return rows.groupBy("ticker").agg(*_metrics("r", drawdown, confidence_level)).withColumn(
         "methodology", F.lit(methodology(period_days, confidence_level))
     )

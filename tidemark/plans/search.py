@@ -17,11 +17,6 @@ bounded top-k, never a full sort.
 
 from __future__ import annotations
 
-try:
-    import regex as _re
-except ImportError:
-    import re as _re
-
 from functools import reduce
 from operator import add, or_
 
@@ -44,7 +39,7 @@ K = 10
 def query_terms(query: str) -> list[str]:
     """Distinct tokens of the query, in first-seen order."""
     terms: list[str] = []
-    for t in _re.split(TOKEN_SEPARATOR, query.lower()):
+    for t in "".join(c if c.isalpha() or c.isdecimal() else " " for c in query.lower()).split(" "):
         if t and t not in terms:
             terms.append(t)
     return terms

@@ -52,13 +52,21 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text document (schemas, properties) through Hadoop FS."""
+    """Write a small text document (schemas, properties) through Hadoop FS.
+
+    The text goes to a new file first, so that a crash never leaves half of it.
+    """
     fs, jpath = _hadoop_path(spark, path)
-    out = fs.create(jpath, True)
+    _, fresh = _hadoop_path(spark, f"{path}.{uuid.uuid4().hex[:8]}.tmp")
+    out = fs.create(fresh, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(jpath):
+        fs.delete(jpath, False)
+    if not fs.rename(fresh, jpath):
+        raise OSError(f"could not write {path}")
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
@@ -79,13 +87,16 @@ def table_name(name: str, prefix: str = "") -> str:
     return f"{prefix}_{name}" if prefix else name
 
 
+def published_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Paths of all committed versions of a dataset, oldest first."""
+    location = f"{root}/{name}"
+    versions = [f"{location}/{v}" for v in list_dir(spark, location) if v.startswith("v")]
+    return [v for v in versions if path_exists(spark, f"{v}/{SUCCESS_MARKER}")]
+
+
 def published_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest committed version of a dataset, or None."""
-    location = f"{root}/{name}"
-    for version in reversed(list_dir(spark, location)):
-        if version.startswith("v") and path_exists(spark, f"{location}/{version}/{SUCCESS_MARKER}"):
-            return f"{location}/{version}"
-    return None
+    return next(reversed(published_versions(spark, root, name)), None)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -116,11 +127,23 @@ def materialize(df: DataFrame, root: str, name: str, prefix: str = "") -> DataFr
     """
     spark = df.sparkSession
     full_name = table_name(name, prefix)
-    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(f"{root}/{full_name}/{version}")
+    publish(spark, [write_version(df, root, full_name)])
     return read_table(spark, root, full_name)
 
 
+def write_version(df: DataFrame, root: str, name: str) -> str:
+    """Write a version that no reader sees before :func:`publish`; its path."""
+    path = f"{root}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return path
+
+
+def publish(spark: SparkSession, versions: list[str]) -> None:
+    """Make completely written versions visible, one right after another."""
+    for path in versions:
+        write_text_file(spark, f"{path}/{SUCCESS_MARKER}", "")
+
+
 def ddl_columns(schema: StructType) -> str:
     """Column list of a flat schema in Spark SQL DDL."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -154,7 +177,8 @@ def create_table(
     if catalog_name:
         namespace = catalog_name.rsplit(".", 1)[0]
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        clause = f" COMMENT '{comment}'" if comment else ""
+        escaped = (comment or "").replace("\\", "\\\\").replace("'", "\\'")
+        clause = f" COMMENT '{escaped}'" if comment else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {catalog_name} ({ddl_columns(schema)}) USING parquet "
             f"LOCATION '{location}'{clause}"

@@ -55,6 +55,14 @@ def relative_path(col: Column, root_uri: str) -> Column:
     return F.when(col.startswith(root_uri + "/"), F.substring(col, len(root_uri) + 1, 1 << 30)).otherwise(col)
 
 
+def source_path() -> Column:
+    """The file each row comes from, under its plain name.
+
+    Spark reports it as a URI, with blanks and other characters encoded.
+    """
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def file_manifest(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """One row per file under ``root`` (recursively) whose name matches ``glob``:
     path relative to the root, size in bytes and modification time.
@@ -92,7 +100,7 @@ def file_headers(spark: SparkSession, files: Sequence[str] | str, glob: str = "*
     else:
         lines = reader.text(list(files))
     first_split = lines.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        source_path().alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.regexp_replace("value", "\r$", "").alias("value"),
@@ -126,7 +134,7 @@ def read_csv_by_header(
         df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
         cols = [(F.col(f"`{c}`") if c in names else F.lit(None).cast("string")).alias(c) for c in columns]
         if source_column:
-            path = F.col("_metadata.file_path")
+            path = source_path()
             cols.append((relative_path(path, root_uri) if root_uri else path).alias(source_column))
         parts.append(df.select(*cols, *_extras_map(names, columns)))
     if not parts:
@@ -153,6 +161,17 @@ def group_by_header(rows: Iterable) -> dict[str, list[str]]:
     return groups
 
 
+def first_seen_columns(headers: Iterable) -> list[str]:
+    """Header columns in first-seen order over files sorted by modification
+    time, ties by path."""
+    seen: list[str] = []
+    for row in sorted(headers, key=lambda r: (r["modified_at"], r["file_path"])):
+        for name in parse_header(row["header"]):
+            if name not in seen:
+                seen.append(name)
+    return seen
+
+
 # Commas outside double quotes separate header fields.
 _FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -203,14 +222,10 @@ def csv_load(
     The file each row came from (relative to ``root``) is added.
     """
     root_uri = qualified(spark, root)
-    headers = file_headers(spark, root, glob)
-    if schema is None:
-        columns = [r.column_name for r in header_columns_in_order(headers).orderBy("position").collect()]
-    else:
-        columns = schema.fieldNames()
-    groups = {
-        r.header: list(r.files) for r in headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()
-    }
+    # One row per file; Spark's own file listing holds as much on the driver.
+    headers = file_headers(spark, root, glob).collect()
+    columns = first_seen_columns(headers) if schema is None else schema.fieldNames()
+    groups = group_by_header(headers)
     rows = read_csv_by_header(spark, groups, columns, root_uri, source_column).drop("_extras")
     if schema is None:
         return rows

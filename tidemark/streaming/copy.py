@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+# Late deliveries carry old file times; a stream must not skip files for their age.
+MAX_FILE_AGE = "36500d"
+
 
 def stream_copy(
     spark: SparkSession,
@@ -13,16 +16,15 @@ def stream_copy(
     target: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-) -> int:
+) -> None:
     """Append every source row not yet copied to ``target``, then stop.
 
     The source is read as a file stream; the checkpoint remembers which of
     its files were copied, and the Parquet file sink commits each batch once.
     A run with no new source files adds nothing.  The call returns only when
     the copy has finished, so table properties may be changed afterwards.
-    Returns the number of rows copied by this run.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
@@ -33,4 +35,3 @@ def stream_copy(
         .start(target)
     )
     query.awaitTermination()
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
