@@ -91,7 +91,7 @@ def _retrieve(codes: np.ndarray, templates: list[_Template]) -> dict[int, np.nda
             starts = np.arange(0, len(codes), stride)
             steps = np.minimum.reduceat(values, starts)
             windows = steps.copy()
-            for ahead in range(1, -(-length // stride)):
+            for ahead in range(1, min(-(-length // stride), len(steps))):
                 windows[: len(steps) - ahead] = np.minimum(windows[: len(steps) - ahead], steps[ahead:])
             for number, template in enumerate(templates):
                 if len(template.codes) == length:
