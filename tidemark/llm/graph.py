@@ -29,6 +29,12 @@ def _with_lowest(edges: DataFrame, node: str, other: str) -> DataFrame:
     return edges.join(lowest, node)
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether each node has one lower partner at most, which has none itself."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("lower"), F.lit(0).alias("higher")).union(links.select("v", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("lower").alias("lower"), F.max("higher").alias("higher")).where("lower > 1 or lower + higher > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """The component of every node of an undirected graph, as ``node, component``.
 
@@ -39,14 +45,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     links = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
     links = staged(links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))).distinct(), "components")
-    seen = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen or state[0] == 0:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())
-        seen = state
+    while not _only_stars(links):
         both = links.union(links.select("v", "u"))
         large = _with_lowest(both, "u", "v").where("v > u").select(F.col("v").alias("u"), F.col("lowest").alias("v")).distinct()
         small = _with_lowest(large, "u", "v")
         moved = small.where("v != lowest").select("v", "lowest").union(small.select("u", "lowest"))
         links = staged(moved.toDF("u", "v").where("u != v").distinct(), "components")
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())

@@ -41,6 +41,8 @@ LARGEST_LIGHT = 256
 COMPARISON_COST = 0.05
 # Members of a list that a set is compared with while groups are merged.
 NEIGHBOURS = 128
+# Candidate pairs that a task holds before it passes them on.
+PAIRS_AT_ONCE = 1 << 20
 # Buckets of text keys by which the texts to confirm are picked from the table.
 TEXT_BUCKETS = 1 << 20
 
@@ -231,6 +233,14 @@ def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.Table.from_batches(held).combine_chunks().to_batches(max_chunksize=None)[0]
 
 
+def _partners(rows: pa.RecordBatch, one: np.ndarray, two: np.ndarray, differ: np.ndarray) -> pa.RecordBatch:
+    """Candidate pairs by row number: both sets, their texts' keys and the groups they are in."""
+    columns = {"differ": differ}
+    for end, at in (("a", one), ("b", two)):
+        columns |= {f"{name}_{end}": rows.column(name).to_numpy()[at] for name in ("member", "text_key", "component")}
+    return pa.record_batch(columns)
+
+
 def _closest(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
     """Partners in other groups that a bitmap does not rule out: the closest of each set, or every one.
 
@@ -244,7 +254,7 @@ def _closest(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.Reco
         stop = np.searchsorted(key, key, side="right")
         at, step = np.arange(len(key)), 1
         best, partner = np.full(len(key), 1 << 40), np.zeros(len(key), dtype=np.int64)
-        pairs = []
+        pairs, waiting = [], 0
         while every or step <= NEIGHBOURS:
             # Rows of a list ascend by size: beyond the first partner that is too large, all are.
             at = at[at + step < stop[at]]
@@ -256,24 +266,39 @@ def _closest(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.Reco
             possible = differ * (100 + SIMILAR_PERCENT) <= (size[one] + size[one + step]) * (100 - SIMILAR_PERCENT)
             one, differ = one[possible], differ[possible]
             if every:
-                pairs.append((member[one], member[one + step], differ))
+                swap = member[one] > member[one + step]
+                pairs.append((np.where(swap, one + step, one), np.where(swap, one, one + step), differ))
+                waiting += len(one)
+                if waiting > PAIRS_AT_ONCE:
+                    yield _distinct_partners(batch, pairs)
+                    pairs, waiting = [], 0
             else:
                 for x, y in ((one, one + step), (one + step, one)):
                     closer = differ < best[x]
-                    best[x[closer]], partner[x[closer]] = differ[closer], member[y[closer]]
+                    best[x[closer]], partner[x[closer]] = differ[closer], y[closer]
             step += 1
+        if waiting:
+            yield _distinct_partners(batch, pairs)
         if not every:
             found = np.flatnonzero(best < 1 << 40)
             order = found[np.lexsort((best[found], member[found]))]
             order = order[np.concatenate(([True], member[order][1:] != member[order][:-1]))] if len(order) else order
-            pairs = [(member[order], partner[order], best[order])]
-        if pairs:
-            a, b, differ = (np.concatenate(x) for x in zip(*pairs))
-            yield pa.record_batch({"a": a, "b": b, "differ": differ})
+            yield _partners(batch, order, partner[order], best[order])
+
+
+def _distinct_partners(rows: pa.RecordBatch, pairs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Pairs that several lists of a batch hold, once."""
+    one, two, differ = (np.concatenate(x) for x in zip(*pairs))
+    member = rows.column("member").to_numpy()
+    order = np.lexsort((member[two], member[one]))
+    one, two, differ = one[order], two[order], differ[order]
+    fresh = np.ones(len(one), dtype=bool)
+    fresh[1:] = (member[one][1:] != member[one][:-1]) | (member[two][1:] != member[two][:-1])
+    return _partners(rows, one[fresh], two[fresh], differ[fresh])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts whose shingle sets reach the threshold."""
+    """The groups of pairs of texts whose shingle sets reach the threshold."""
     for whole in batches:
         for batch in tx.slices(whole, "text_a"):
             one, two = (tx.shingles(tx.words(batch.column(c), tx.SPACED), batch.num_rows, SHINGLE_WORDS) for c in ("text_a", "text_b"))
@@ -284,23 +309,19 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row, codes = row[order], codes[order]
             both = np.bincount(row[1:][(codes[1:] == codes[:-1]) & (row[1:] == row[:-1])], minlength=batch.num_rows)
             linked = 100 * both >= SIMILAR_PERCENT * (size_one + size_two - both)
-            yield batch.select(["a", "b"]).filter(pa.array(linked))
+            yield batch.select(["component_a", "component_b"]).filter(pa.array(linked))
 
 
-def _confirm(pairs: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare the texts of candidate pairs; only texts that occur in a pair are shuffled."""
-    keys = members.select("member", "text_key")
-    keyed = staged(
-        pairs.join(keys.toDF("a", "key_a"), "a").join(keys.toDF("b", "key_b"), "b").select("a", "b", "key_a", "key_b"),
-        "near-duplicates",
-    )
+    keyed = staged(pairs, "near-duplicates")
     bucket = lambda c: F.pmod(F.col(c), F.lit(TEXT_BUCKETS)).alias("bucket")
-    buckets = keyed.select(F.explode(F.array("key_a", "key_b")).alias("k")).select(bucket("k")).distinct()
+    buckets = keyed.select(F.explode(F.array("text_key_a", "text_key_b")).alias("k")).select(bucket("k")).distinct()
     # At most TEXT_BUCKETS numbers are broadcast.
     picked = texts.withColumn("bucket", bucket("text_key")).join(F.broadcast(buckets), "bucket", "left_semi")
     picked = picked.groupBy("text_key").agg(F.first("text").alias("text"))
-    with_texts = keyed.join(picked.toDF("key_a", "text_a"), "key_a").join(picked.toDF("key_b", "text_b"), "key_b")
-    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a long, b long")
+    with_texts = keyed.join(picked.toDF("text_key_a", "text_a"), "text_key_a").join(picked.toDF("text_key_b", "text_b"), "text_key_b")
+    return with_texts.select("component_a", "component_b", "text_a", "text_b").mapInArrow(_confirmed, "component_a long, component_b long")
 
 
 def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -325,19 +346,21 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     )
     boundary = light_boundary(signed)
     lists = staged(shared_lists(signed, boundary), "near-duplicates")
-    groups, links = members.select("member", F.col("member").alias("component")), None
+    groups = members.select("member", F.col("member").alias("component"))
+    ends = ["text_key_a", "component_a", "member_b", "text_key_b", "component_b"]
+    schema = "differ long, member_a long, text_key_a long, component_a long, member_b long, text_key_b long, component_b long"
     for every in (False, False, True):
-        marked = lists.join(members.select("member", "bitmap"), "member").join(groups, "member")
+        marked = lists.join(members.select("member", "text_key", "bitmap").join(groups, "member"), "member")
         mixed = marked.repartition("key").sortWithinPartitions("key", "n_shingles", "member")
-        pairs = mixed.select("key", "n_shingles", "member", "component", "bitmap").mapInArrow(lambda b, e=every: _closest(b, e), "a long, b long, differ long")
+        pairs = mixed.select("key", "n_shingles", "member", "text_key", "component", "bitmap").mapInArrow(lambda b, e=every: _closest(b, e), schema)
         if every:
-            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            pairs = pairs.drop("differ").distinct()
         else:
-            pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("differ", "b")).alias("b"))
-        found = staged(_confirm(pairs, members, texts), "near-duplicates")
-        links = found if links is None else links.union(found)
-        linked = connected_components(links).toDF("member", "linked")
-        groups = staged(members.select("member").join(linked, "member", "left").select("member", F.coalesce("linked", "member").alias("component")), "near-duplicates")
+            pairs = pairs.groupBy("member_a").agg(F.min_by(F.struct(*ends), F.struct("differ", "member_b")).alias("closest")).select("member_a", "closest.*")
+        # Links join whole groups, so each search adds to a graph of the groups that are left.
+        linked = connected_components(_confirm(pairs, texts), "component_a", "component_b").toDF("component", "linked")
+        groups = groups.join(linked, "component", "left").select("member", F.coalesce("linked", "component").alias("component"))
+        groups = staged(groups, "near-duplicates")
     named = members.join(groups, "member")
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(lowest, "component").select("member", "n_shingles", "component_id")
