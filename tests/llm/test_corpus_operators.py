@@ -12,6 +12,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -63,6 +64,16 @@ def test_near_duplicates_match_pairwise_comparison(spark):
     assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found) == expected
 
 
+def test_the_last_inverted_list_of_a_batch_uses_its_own_bitmaps():
+    other, same = (np.random.default_rng(i).integers(0, 1 << 62, near_duplicates.BITMAP_WORDS).tobytes() for i in (1, 2))
+    ids = [1, 2, 3, 4]
+    rows = {"key": [1, 1, 2, 2], "n_shingles": [50] * 4, "member": ids, "text_key": ids, "component": ids}
+    batch = pa.record_batch(rows | {"bitmap": pa.array([other, same, same, same], pa.binary())})
+    for every in (False, True):
+        found = [row for part in near_duplicates._closest(iter([batch]), every) for row in part.to_pylist()]
+        assert {(min(r["member_a"], r["member_b"]), max(r["member_a"], r["member_b"])) for r in found} == {(3, 4)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(50, 51), (51, 50), (60, 60), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())

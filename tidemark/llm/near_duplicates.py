@@ -250,7 +250,7 @@ def _closest(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.Reco
     for batch in _whole_lists(batches):
         key, size = batch.column("key").to_numpy(), batch.column("n_shingles").to_numpy()
         member, group = batch.column("member").to_numpy(), batch.column("component").to_numpy()
-        bitmap = np.frombuffer(batch.column("bitmap").buffers()[2], np.uint64).reshape(-1, BITMAP_WORDS)
+        bitmap = np.frombuffer(tx.string_bytes(batch.column("bitmap"))[1], np.uint64).reshape(-1, BITMAP_WORDS)
         stop = np.searchsorted(key, key, side="right")
         at, step = np.arange(len(key)), 1
         best, partner = np.full(len(key), 1 << 40), np.zeros(len(key), dtype=np.int64)
