@@ -13,21 +13,33 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHANGE_TYPES = ("insert", "delete", "update_before", "update_after")
 
 
-def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str], tolerance: float = 0.0) -> DataFrame:
     """Changes that turn ``before`` into ``after``: key columns, then
-    ``change_type``, then the row image's other columns."""
+    ``change_type``, then the row image's other columns.
+
+    Doubles are equal when they differ by at most the share ``tolerance`` of
+    the larger absolute value."""
     keys = list(keys)
     rest = [c for c in after.columns if c not in keys]
     b = before.select(*keys, F.struct(*rest).alias("_before"))
     a = after.select(*keys, F.struct(*rest).alias("_after"))
     joined = b.join(a, keys, "full_outer")
-    same = reduce(and_, [F.col(f"_before.`{c}`").eqNullSafe(F.col(f"_after.`{c}`")) for c in rest])
+    doubles = {c for c, kind in after.dtypes if kind == "double"} if tolerance else set()
+
+    def equal(c: str) -> Column:
+        old, new = F.col(f"_before.`{c}`"), F.col(f"_after.`{c}`")
+        exact = old.eqNullSafe(new)
+        if c not in doubles:
+            return exact
+        return exact | F.coalesce(F.abs(old - new) <= F.greatest(F.abs(old), F.abs(new)) * tolerance, F.lit(False))
+
+    same = reduce(and_, [equal(c) for c in rest])
 
     def image(kind: str, side: str):
         return F.struct(F.lit(kind).alias("change_type"), F.col(side).alias("image"))

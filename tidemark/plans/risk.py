@@ -23,6 +23,7 @@ by ``period_days``.
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -134,6 +135,35 @@ def portfolio_risk_metrics(
     )
 
 
+def value_at_risk_backtest(prices: DataFrame, period_days: int = PERIOD_DAYS, confidence_level: float = CONFIDENCE_LEVEL) -> DataFrame:
+    """Each day's return against the value at risk known from the days before.
+
+    A day is tested when the ticker has a return on it, returns in the
+    ``period_days`` days before it, and a price that long ago or longer.  Days
+    whose close is not a finite positive number are left out from the start.
+    A window holds one row per day of a ticker.
+    """
+    # NaN and infinity are larger than any finite number.
+    closes = resolved_closes(prices).filter((F.col("close") > 0) & (F.col("close") <= sys.float_info.max))
+    by_day = Window.partitionBy("ticker").orderBy("day")
+    returns = closes.select(
+        "ticker",
+        "day",
+        F.unix_date("day").cast("bigint").alias("_number"),
+        (F.col("close") / F.lag("close").over(by_day) - 1).alias("daily_return"),
+        F.min("day").over(by_day).alias("_first"),
+    )
+    before = Window.partitionBy("ticker").orderBy("_number").rangeBetween(-period_days, -1)
+    known = returns.withColumn("value_at_risk", -F.percentile("daily_return", 1 - confidence_level).over(before))
+    tested = known.filter((F.col("_first") <= F.date_sub("day", period_days)) & F.col("daily_return").isNotNull() & F.col("value_at_risk").isNotNull())
+    breach = F.col("daily_return") < -F.col("value_at_risk") - 1e-9
+    return tested.select("ticker", "day", "daily_return", "value_at_risk", breach.alias("breach"))
+
+
+def run_value_at_risk_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return value_at_risk_backtest(table_scan(spark, tables_dir, "daily_prices"))
+
+
 def run_risk_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk_metrics(table_scan(spark, tables_dir, "daily_prices"))
 
@@ -184,3 +214,18 @@ SELECT 'PORTFOLIO' AS ticker,
   '{methodology(PERIOD_DAYS, CONFIDENCE_LEVEL)}' AS methodology
 FROM peaked
 """
+
+VALUE_AT_RISK_BACKTEST_SQL = """
+WITH closes AS (
+  SELECT ticker, day, close FROM daily_prices
+  QUALIFY row_number() OVER (PARTITION BY ticker, day ORDER BY published_at DESC, close DESC NULLS LAST) = 1
+), returns AS (
+  SELECT ticker, day, close / lag(close) OVER w - 1 AS r, min(day) OVER w AS first_day
+  FROM closes WHERE isfinite(close) AND close > 0 WINDOW w AS (PARTITION BY ticker ORDER BY day)
+), known AS (
+  SELECT a.ticker, a.day, a.r, -quantile_cont(b.r, 0.05) AS value_at_risk
+  FROM returns a JOIN returns b ON a.ticker = b.ticker AND b.day BETWEEN a.day - 90 AND a.day - 1
+  WHERE a.r IS NOT NULL AND b.r IS NOT NULL AND a.first_day <= a.day - 90 GROUP BY ALL
+)
+SELECT ticker, day, r AS daily_return, value_at_risk, r < -value_at_risk - 1e-9 AS breach FROM known
+"""

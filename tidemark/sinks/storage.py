@@ -212,3 +212,19 @@ def set_table_properties(
     if catalog_name:
         pairs = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
         spark.sql(f"ALTER TABLE {catalog_name} SET TBLPROPERTIES ({pairs})")
+
+
+def switch_on_capture(spark: SparkSession, root: str, name: str) -> None:
+    """Make the changes of a stored dataset readable from its present version on."""
+    since = published_version(spark, root, name)
+    if since is None:
+        raise TableNotFoundError(f"no published version of {name!r} under {root}")
+    set_table_properties(spark, f"{root}/{name}", {"change_capture.enabled": "true", "change_capture.since": since.rsplit("/", 1)[1]})
+
+
+def captured_states(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a dataset when capture was switched on, and its present ones."""
+    since = table_properties(spark, f"{root}/{name}").get("change_capture.since")
+    if since is None:
+        raise TableNotFoundError(f"change capture is off for {name!r} under {root}")
+    return spark.read.parquet(f"{root}/{name}/{since}"), read_table(spark, root, name)
