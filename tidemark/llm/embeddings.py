@@ -1,16 +1,17 @@
-"""Near-duplicate embeddings by NN-descent.
-
-Within a label, each vector keeps a list of its nearest neighbours found so far.
-The lists start from vectors with similar random projections.  In each round the
-neighbours of a vector, and those that list it, are compared with one another,
-since neighbours of a neighbour are often neighbours.  Links at the threshold or
-above join vectors into groups.  A list that holds nothing but links is
-saturated: there the list is enlarged to the whole group, whose members are
-compared in blocks, so that every link within a group is counted.
+"""Near-duplicate embeddings by random cells.
+
+Exact copies count as one vector with a weight.  Random hyperplanes divide the
+vectors of a label into cells, anew for each of ``PROJECTIONS`` projections, and
+all vectors of a cell are compared with one another.  Two vectors at the threshold
+share the cell of one projection with probability 0.45, and closer ones more
+often, so a link is missed by all projections with a probability below 10^-6,
+whatever the data.  The links found join vectors into groups, and the members of a
+group are compared in blocks, so that every link within a group is counted.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +23,13 @@ from tidemark.llm.graph import connected_components, staged
 from tidemark.sources.tables import table_scan
 
 SIMILAR = 0.98
-NEIGHBOURS = 8
-ROUNDS = 2
-PROJECTIONS = 8
-# Vectors that are compared with one another at once.
+PROJECTIONS = 24
+# Hyperplanes of a projection.
+PLANES = 12
+# Vectors whose cosines with others are held at once; a block has four times as many.
 BLOCK = 512
 SEED = 20
+UNITS = "vec_id long, label string, size int, unit binary, copy binary, cells array<long>"
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -37,7 +39,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Usable vectors at length 1, with a position along each random projection."""
+    """Usable vectors at length 1, with a digest that exact copies share and the cell of each projection."""
     directions: dict[int, np.ndarray] = {}
     for batch in batches:
         for size in sorted({len(v) for v in batch.column("embedding") if v.is_valid} - {0}):
@@ -49,13 +51,13 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 scaled = whole / largest
                 units = scaled / np.sqrt((scaled**2).sum(axis=1, keepdims=True))
             good = np.isfinite(units).all(axis=1)
-            units, rows = np.ascontiguousarray(units[good]), np.array(rows)[good]
+            units, rows = np.ascontiguousarray(units[good]) + 0.0, np.array(rows)[good]
             if not len(rows):
                 continue
             if size not in directions:
-                directions[size] = np.random.default_rng(SEED).normal(size=(size, PROJECTIONS * 12))
-            signs = (units @ directions[size] > 0).reshape(len(units), PROJECTIONS, 12)
-            cells = (signs * (1 << np.arange(12))).sum(axis=2)
+                directions[size] = np.random.default_rng(SEED).normal(size=(size, PROJECTIONS * PLANES))
+            signs = (units @ directions[size] > 0).reshape(len(units), PROJECTIONS, PLANES)
+            cells = (signs * (1 << np.arange(PLANES))).sum(axis=2)
             taken = batch.take(pa.array(rows))
             yield pa.record_batch(
                 {
@@ -63,79 +65,83 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "label": taken.column("label"),
                     "size": pa.array(np.full(len(rows), size), pa.int32()),
                     "unit": pa.array([u.tobytes() for u in units], pa.binary()),
+                    "copy": pa.array([hashlib.blake2b(u.tobytes(), digest_size=16).digest() for u in units], pa.binary()),
                     "cells": pa.array(cells.tolist(), pa.list_(pa.int64())),
                 }
             )
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """Rows of equal keys together, in parts of at most ``BLOCK`` rows.  Rows come sorted by the keys."""
-    held: pa.RecordBatch | None = None
-    for batch in batches:
-        if held is not None:
-            batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-        if not batch.num_rows:
-            continue
-        codes = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
-        change = np.flatnonzero(np.any([c[1:] != c[:-1] for c in codes], axis=0)) + 1
-        starts = np.concatenate(([0], change))
-        for start, stop in zip(starts[:-1].tolist(), starts[1:].tolist()):
-            for part in range(start, stop, BLOCK):
-                yield batch.slice(part, min(BLOCK, stop - part))
-        last = int(starts[-1])
-        while batch.num_rows - last > BLOCK:
-            yield batch.slice(last, BLOCK)
-            last += BLOCK
-        held = batch.slice(last)
-    if held is not None and held.num_rows:
-        yield held
-
-
-def _compare(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    """The nearest others of each vector in its group."""
-    for group in _groups(batches, keys):
-        ids = group.column("vec_id").to_numpy()
-        fresh = np.unique(ids, return_index=True)[1]
-        if len(fresh) < 2:
-            continue
-        ids, units = ids[fresh], _matrix(group.column("unit"))[fresh]
-        cosine = units @ units.T
-        np.fill_diagonal(cosine, -2)
-        count = min(NEIGHBOURS, len(ids) - 1)
-        near = np.argpartition(-cosine, count - 1, axis=1)[:, :count]
-        row = np.repeat(np.arange(len(ids)), count)
-        yield pa.record_batch({"vec_id": ids[row], "other": ids[near.ravel()], "cosine": cosine[row, near.ravel()]})
+def _block_pairs(members: DataFrame, sizes: DataFrame, units: DataFrame) -> DataFrame:
+    """Vectors by pairs of blocks of their group, each pair once in each direction.
 
+    Groups are split into blocks of bounded size.  ``mine`` marks the vectors of
+    block ``one``, ``theirs`` those of block ``two``.
+    """
+    blocks = sizes.select("group", F.ceil(F.col("n") / (4 * BLOCK)).alias("blocks"))
+    placed = members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    side = lambda one, two, mine, theirs: F.struct(one.alias("one"), two.alias("two"), F.lit(mine).alias("mine"), F.lit(theirs).alias("theirs"))
+    own = F.col("block")
+    sides = F.transform(every, lambda other: F.when(other == own, F.array(side(own, other, True, True))).otherwise(F.array(side(own, other, True, False), side(other, own, False, True))))
+    return placed.join(units, "vec_id").select("group", "vec_id", "unit", "weight", F.inline(F.flatten(sides)))
 
-def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of the vectors of one block to those of another.  A group holds two blocks at most."""
-    held: list[pa.RecordBatch] = []
 
-    def count() -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-        mine = rows.column("mine").to_numpy(zero_copy_only=False)
-        theirs = rows.column("theirs").to_numpy(zero_copy_only=False)
-        units, ids = _matrix(rows.column("unit")), rows.column("vec_id").to_numpy()
-        links = np.zeros(mine.sum(), dtype=np.int64)
-        for start in range(0, len(links), BLOCK):
-            part = np.flatnonzero(mine)[start : start + BLOCK]
-            near = (units[part] @ units[theirs].T >= SIMILAR).sum(axis=1)
-            links[start : start + BLOCK] = near - theirs[part]
-        return pa.record_batch({"vec_id": ids[mine], "links": links})
+def _compared(pairs: DataFrame, compare, schema: str) -> DataFrame:
+    """Apply a function to the vectors of each pair of blocks."""
+    keys = ["group", "one", "two"]
+    return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(lambda batches: (compare(rows) for rows in _whole_pairs(batches)), schema)
+
 
+def _whole_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each pair of blocks together.  Rows come sorted by pair."""
+    held: list[pa.RecordBatch] = []
+    whole = lambda: held[0] if len(held) == 1 else pa.Table.from_batches(held).combine_chunks().to_batches()[0]
     key = None
     for batch in batches:
-        codes = [batch.column(k).to_numpy() for k in ("component", "one", "two")]
+        if not batch.num_rows:
+            continue
+        codes = [batch.column(k).to_numpy() for k in ("group", "one", "two")]
         change = np.flatnonzero(np.any([c[1:] != c[:-1] for c in codes], axis=0)) + 1
         for start, stop in zip([0, *change.tolist()], [*change.tolist(), batch.num_rows]):
-            now = tuple(int(c[start]) for c in codes) if batch.num_rows else key
+            now = tuple(int(c[start]) for c in codes)
             if held and now != key:
-                yield count()
+                yield whole()
                 held = []
             held.append(batch.slice(start, stop - start))
             key = now
-    if held and sum(b.num_rows for b in held):
-        yield count()
+    if held:
+        yield whole()
+
+
+def _joining_links(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Links that join the same vectors as all links among the rows do, one a vector at most."""
+    ids, units = rows.column("vec_id").to_numpy(), _matrix(rows.column("unit"))
+    near = np.concatenate([units[start : start + BLOCK] @ units.T >= SIMILAR for start in range(0, len(ids), BLOCK)])
+    np.fill_diagonal(near, False)
+    left, one, two = near.any(axis=1), [], []
+    for first in np.flatnonzero(left).tolist():
+        reached = np.array([first]) if left[first] else np.zeros(0, dtype=np.int64)
+        left[first] = False
+        while len(reached):
+            reached = np.flatnonzero(near[reached].any(axis=0) & left)
+            left[reached] = False
+            one.append(np.full(len(reached), ids[first]))
+            two.append(ids[reached])
+    none = np.zeros(0, dtype=np.int64)
+    return pa.record_batch({"vec_id": np.concatenate([none, *one]), "other": np.concatenate([none, *two])})
+
+
+def _count_links(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Links of the vectors of one block to those of another, where copies count each."""
+    mine = np.flatnonzero(rows.column("mine").to_numpy(zero_copy_only=False))
+    theirs = rows.column("theirs").to_numpy(zero_copy_only=False)
+    units, weight = _matrix(rows.column("unit")), rows.column("weight").to_numpy()[theirs]
+    links = np.zeros(len(mine), dtype=np.int64)
+    for start in range(0, len(mine), BLOCK):
+        part = mine[start : start + BLOCK]
+        # No vector is a link of its own.
+        links[start : start + BLOCK] = (units[part] @ units[theirs].T >= SIMILAR) @ weight - theirs[part]
+    return pa.record_batch({"vec_id": rows.column("vec_id").to_numpy()[mine], "links": links})
 
 
 def similar_embeddings(vectors: DataFrame) -> DataFrame:
@@ -151,43 +157,20 @@ def similar_embeddings(vectors: DataFrame) -> DataFrame:
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label"))
     usable = rows.where("vec_id is not null and label is not null and not exists(embedding, x -> x is null)")
-    schema = "vec_id long, label string, size int, unit binary, cells array<long>"
-    units = staged(usable.mapInArrow(_units, schema).dropDuplicates(["vec_id"]), "embeddings")
-    found = "vec_id long, other long, cosine double"
-    lists = None
-    nearest = lambda pairs: (
-        pairs.groupBy("vec_id").agg(F.slice(F.reverse(F.array_sort(F.collect_set(F.struct("cosine", "other")))), 1, NEIGHBOURS).alias("near")).select("vec_id", F.inline("near")).select("vec_id", "other", "cosine")
-    )
-    cells = units.select("vec_id", "unit", F.posexplode("cells"), "label", "size").select("vec_id", "unit", F.xxhash64("label", "size", "pos", "col").alias("cell"))
-    cells = cells.repartition("cell").sortWithinPartitions("cell", F.xxhash64("vec_id"))
-    lists = staged(nearest(cells.mapInArrow(lambda b: _compare(b, ["cell"]), found)), "embeddings")
-    for _ in range(ROUNDS):
-        known = lists.select("vec_id", "other")
-        around = known.union(known.select("other", "vec_id")).union(units.select("vec_id", "vec_id")).toDF("centre", "vec_id").distinct()
-        around = around.join(units.select("vec_id", "unit"), "vec_id").repartition("centre").sortWithinPartitions("centre", F.xxhash64("vec_id"))
-        closer = around.select("centre", "vec_id", "unit").mapInArrow(lambda b: _compare(b, ["centre"]), found)
-        lists = staged(nearest(lists.union(closer)), "embeddings")
-    groups = connected_components(lists.where(F.col("cosine") >= SIMILAR), "vec_id", "other").toDF("vec_id", "component")
-    # Groups are split into blocks of bounded size; each pair of blocks is compared once in each direction.
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / (4 * BLOCK)).alias("blocks"))
-    members = groups.join(sizes, "component").join(units.select("vec_id", "unit"), "vec_id").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    sides = F.flatten(
-        F.transform(
-            every,
-            lambda other: F.when(
-                other == F.col("block"), F.array(F.struct(F.col("block").alias("one"), other.alias("two"), F.lit(True).alias("mine"), F.lit(True).alias("theirs")))
-            ).otherwise(
-                F.array(
-                    F.struct(F.col("block").alias("one"), other.alias("two"), F.lit(True).alias("mine"), F.lit(False).alias("theirs")),
-                    F.struct(other.alias("one"), F.col("block").alias("two"), F.lit(False).alias("mine"), F.lit(True).alias("theirs")),
-                )
-            ),
-        )
-    )
-    pairs = members.select("component", "vec_id", "unit", F.inline(sides)).repartition("component", "one", "two").sortWithinPartitions("component", "one", "two")
-    links = pairs.mapInArrow(_count_links, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
-    answer = rows.select("vec_id").join(links, "vec_id", "left").join(groups, "vec_id", "left")
+    units = staged(usable.mapInArrow(_units, UNITS).dropDuplicates(["vec_id"]), "embeddings")
+    copies = staged(units.groupBy("label", "copy").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight")), "embeddings")
+    distinct = staged(units.drop("copy").join(copies.select("vec_id", "weight"), "vec_id"), "embeddings")
+    vectors = distinct.select("vec_id", "unit", "weight")
+    cells = distinct.select("vec_id", F.posexplode("cells"), "label", "size").select("vec_id", F.xxhash64("label", "size", "pos", "col").alias("group"))
+    shared = cells.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+    found = _compared(_block_pairs(cells, shared, vectors).where("one <= two"), _joining_links, "vec_id long, other long")
+    groups = staged(connected_components(found, "vec_id", "other").toDF("vec_id", "group"), "embeddings")
+    pairs = _block_pairs(groups, groups.groupBy("group").agg(F.count("*").alias("n")), vectors)
+    links = _compared(pairs, _count_links, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
+    answers = copies.join(links, "vec_id", "left").join(groups, "vec_id", "left")
+    answers = answers.select("label", "copy", F.coalesce("links", F.col("weight") - 1).alias("links"), F.coalesce("group", "vec_id").alias("component"))
+    answers = units.select("vec_id", "label", "copy").join(answers, ["label", "copy"]).select("vec_id", "links", "component")
+    answer = rows.select("vec_id").join(answers, "vec_id", "left")
     component = F.coalesce("component", "vec_id")
     return answer.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 
@@ -199,8 +182,7 @@ def link_recall(vectors: DataFrame, answer: DataFrame, queries: int = 500) -> fl
     """
     share = min(1.0, queries / max(1, vectors.count()))
     rows = vectors.where("vec_id is not null and label is not null and not exists(embedding, x -> x is null)").dropDuplicates(["vec_id"])
-    schema = "vec_id long, label string, size int, unit binary, cells array<long>"
-    units = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label")).mapInArrow(_units, schema)
+    units = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.col("label").cast("string").alias("label")).mapInArrow(_units, UNITS)
     picked = units.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share * 1_000_000).select("vec_id", "label", "unit").collect()
     if not picked:
         return 1.0
