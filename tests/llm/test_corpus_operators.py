@@ -205,6 +205,12 @@ def test_links_between_groups_of_exact_copies(spark):
     assert sorted(tuple(r) for r in found) == [(i, 17, 0, i == 0) for i in range(18)] + [(20, 0, 20, True)]
 
 
+def test_many_exact_copies_are_one_group(spark):
+    rows = [(i, [0.6, 0.8], 1) for i in range(1000)]
+    found = embeddings.similar_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(tuple(r) for r in found) == [(i, 999, 0, i == 0) for i in range(1000)]
+
+
 PAGE = """<html><body><header><h1>Site</h1></header><div class="cookie-notice"><p>We use cookies.</p></div>
 <div class="post-content"><h1>Title</h1><p>A first paragraph with &lt;tags&gt;<br>and   more &eacute;.<p>Short.</div>
 <div id="comments"><p>A reader liked this article very much.</p></div><form><label>Mail</label></form><footer>c 2020</footer>"""
