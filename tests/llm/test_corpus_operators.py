@@ -49,6 +49,7 @@ def test_near_duplicates_match_pairwise_comparison(spark):
         base = prose(50 + i // 5, 60).split()
         base[i % 5 * 9 : i % 5 * 9 + i % 5] = prose(i, i % 5).split()
         rows.append((100 + i, " ".join(base)))
+    rows += [(200, prose(70, 8)), (201, prose(70, 8) + " after"), (202, prose(71, 8)), (203, "before " + prose(71, 8)), (204, prose(72, 7)), (205, prose(72, 7) + " after")]
     sets = []
     for _, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

@@ -114,9 +114,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], levels: np.ndarray, usual: fl
                 member[filled] = np.add.reduceat(tx.mix(codes ^ np.uint64(0xA5A5A5A5)), offsets[:-1][filled])
             order = np.lexsort((codes, level, row))
             rank = np.arange(len(codes)) - offsets[:-1][row]
-            # Sets of fewer than five shingles have only exact copies as partners.
             first = rank < (size - _needed(size) + 2)[row]
-            first &= (size > _needed(size))[row]
+            # Sets that no larger set can be a partner of have only exact copies as partners.
+            first &= (size * 100 // SIMILAR_PERCENT > size)[row]
             lists = np.maximum(0, 2.0 ** (level[order][first] / 6) - usual)
             scan = np.bincount(row[first], weights=1 + COMPARISON_COST * lists, minlength=rows)
             chosen = codes[order][first]
@@ -129,7 +129,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], levels: np.ndarray, usual: fl
                     pa.array(member.view(np.int64)),
                     pa.array([p.tobytes() for p in parity], pa.binary()),
                     pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(chosen))]),
-                    pa.array(scan),
+                    pa.array(scan, pa.float64()),
                 ],
                 names=["doc_id", "text_key", "n_shingles", "member", "bitmap", "prefix", "scan_cost"],
             )
