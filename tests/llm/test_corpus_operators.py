@@ -124,6 +124,13 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     )
 
 
+def test_a_long_passage_on_two_lines_is_removed(spark):
+    passage = prose(31, 28) + "\n" + prose(32, 39)
+    rows = [(1, f"one\n{passage}\ntwo"), (2, f"three\n{passage}\nfour"), (3, "five\na short\npassage\nsix"), (4, "seven\na short\npassage\neight")]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in lines.remove_repeated_lines(table(spark, rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("three\nfour", 2), 3: (rows[2][1], 0), 4: (rows[3][1], 0)}
+
+
 def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = odd_texts() + [(20, "a <|endoftext|> b"), (21, prose(40, 2500))]

@@ -3,7 +3,8 @@
 Every three consecutive lines form a window.  Windows that occur more than once
 in the whole corpus keep their first occurrence; the lines that all later ones
 cover are merged and removed.  A line of fifty words or more is a window of its
-own, so that a long passage on one line counts too.
+own, and so are two consecutive lines that have fifty words together, so that a
+long passage on one or two lines counts too.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.tables import table_scan
 
 WINDOW_LINES = 3
-LONG_LINE_WORDS = 50
+LONG_PASSAGE_WORDS = 50
 
 
 def _windows(text: str) -> Iterator[tuple[bytes, int, int]]:
@@ -29,10 +30,12 @@ def _windows(text: str) -> Iterator[tuple[bytes, int, int]]:
     for i in range(len(lines) - size + 1 if lines else 0):
         part = lines[i : i + size]
         yield "\n".join(line for _, line in part).encode(), part[0][0], part[-1][0]
-    if size > 1:
-        for at, line in lines:
-            if line.count(" ") >= LONG_LINE_WORDS - 1 and len(line.split()) >= LONG_LINE_WORDS:
-                yield line.encode(), at, at
+    words = [len(line.split()) for _, line in lines]
+    for length in range(1, size):
+        for i in range(len(lines) - length + 1):
+            if sum(words[i : i + length]) >= LONG_PASSAGE_WORDS:
+                part = lines[i : i + length]
+                yield "\n".join(line for _, line in part).encode(), part[0][0], part[-1][0]
 
 
 def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
