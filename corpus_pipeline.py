@@ -22,9 +22,13 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a known language, and fill in missing languages.
 
-    Null texts and texts without letters go.
+    Null texts and texts without letters go.  If no language can be learnt, as in a
+    corpus without labels, every text with letters stays, and its language as it is.
     """
-    found = language.identify_language(docs, language.learn_profiles(docs), columns=COLUMNS)
+    profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    found = language.identify_language(docs, profiles, columns=COLUMNS)
     found = found.where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 

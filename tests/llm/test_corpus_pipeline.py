@@ -22,3 +22,10 @@ def test_every_stage_takes_effect(spark):
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == {1, 3, 8}
+
+
+def test_a_corpus_without_languages_keeps_its_texts(spark):
+    rows = [(1, "some words", None), (2, "é", None), (3, "12 34", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame([(i, t, lang, "made up", len(t or "")) for i, t, lang in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in found) == [(1, "some words", None), (2, "é", None)]
