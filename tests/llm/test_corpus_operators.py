@@ -232,6 +232,14 @@ def test_main_text(page, text):
     assert pages.main_text(page) == text
 
 
+@pytest.mark.parametrize("opening", ['<article class="post comments-open">', '<div class="post comments-open">', '<body class="has-sidebar">', "<form>"])
+def test_one_word_does_not_decide_a_whole_page(opening):
+    article = [prose(i, 30 + i) + "." for i in range(80, 84)]
+    comments = "".join(f"<p>{prose(i, 25)}.</p>" for i in range(90, 93))
+    page = f'<ul class="menu"><li><a href="/">Home</a><li><a href="/b">More</a></ul>{opening}{"".join(f"<p>{p}</p>" for p in article)}<div id="comments">{comments}</div>'
+    assert pages.main_text(page) == "\n".join(article)
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")

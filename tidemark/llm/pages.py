@@ -44,6 +44,30 @@ BOILERPLATE_WORDS = frozenset(
 CONTENT_WORDS = frozenset("article articlebody body content entry main post story text".split())
 # Smoothness between neighbours, and between blocks of one container.
 NEIGHBOUR, CONTAINER = 0.6, 0.8
+# What an element's tag, and the words in its attributes, say about the text inside.
+TAG_WEIGHT, WORD_WEIGHT = 6.0, 4.0
+
+
+class Mark:
+    """What an element says about the text inside it."""
+
+    def __init__(self, weight: float, outer: Mark | None):
+        self.weight, self.outer, self.chars, self.evidence = weight, outer, 0, 0.0
+
+
+def _weigh(marks: list[Mark]) -> None:
+    """Set the evidence of a page's marks: the strongest of each mark and those around it that agree.
+
+    A mark on most of the page's text tells little apart, unless it is a content tag.
+    """
+    for mark in reversed(marks):
+        if mark.outer:
+            mark.outer.chars += mark.chars
+    whole = max(1, sum(mark.chars for mark in marks if not mark.outer))
+    for mark in marks:
+        mark.evidence = mark.weight if mark.weight == TAG_WEIGHT else mark.weight * (1 - mark.chars / whole)
+        if mark.outer and mark.outer.weight * mark.weight > 0:
+            mark.evidence = max(mark.evidence, mark.outer.evidence, key=abs)
 
 
 class Block(NamedTuple):
@@ -52,32 +76,35 @@ class Block(NamedTuple):
     text: str
     linked: int
     container: int
-    boilerplate: bool
-    content: bool
+    hidden: bool
+    mark: Mark
     heading: bool
 
 
-def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element is named as boilerplate, or as content."""
-    boilerplate, content = tag in BOILERPLATE_TAGS, tag in CONTENT_TAGS
+def _marks(tag: str, attributes: str) -> tuple[bool, float]:
+    """Whether an element is hidden, and how much it is named as content (above 0) or boilerplate (below 0)."""
+    hidden = boilerplate = content = False
     for name, value in ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         name, value = name.lower(), value.strip("\"'")
         if name == "style":
-            boilerplate |= "display:none" in value.replace(" ", "").lower()
+            hidden |= "display:none" in value.replace(" ", "").lower()
         elif name in ("hidden", "aria-hidden"):
-            boilerplate |= value.lower() != "false"
+            hidden |= value.lower() != "false"
         else:
             words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
             boilerplate |= not BOILERPLATE_WORDS.isdisjoint(words)
             content |= not CONTENT_WORDS.isdisjoint(words)
-    return boilerplate, content and not boilerplate
+    if tag in CONTENT_TAGS or tag in BOILERPLATE_TAGS:
+        return hidden, TAG_WEIGHT if tag in CONTENT_TAGS else -TAG_WEIGHT
+    return hidden, -WORD_WEIGHT if boilerplate else WORD_WEIGHT if content else 0.0
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, with white space inside them reduced to single spaces."""
     found, parts, linked, links, number = [], [], 0, 0, 0
-    # Open elements: tag, number of the element, inside boilerplate, inside content.
-    stack = [("", 0, False, False)]
+    # Open elements: tag, number of the element, whether hidden, closest mark.
+    marks = [Mark(0.0, None)]
+    stack = [("", 0, False, marks[0])]
 
     def end_block() -> None:
         nonlocal parts, linked
@@ -85,6 +112,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             holder = stack[-2] if len(stack) > 1 and stack[-1][0] in SELF_CLOSING | {"h1", "h2", "h3", "h4", "h5", "h6"} else stack[-1]
             found.append(Block(text, min(linked, len(text)), holder[1], stack[-1][2], stack[-1][3], stack[-1][0] in ("h1", "h2", "h3")))
+            stack[-1][3].chars += len(text)
         parts, linked = [], 0
 
     at = 0
@@ -110,23 +138,22 @@ def blocks(page: str) -> list[Block]:
         elif tag not in VOID:
             if tag in SELF_CLOSING and stack[-1][0] == tag:
                 stack.pop()
-            boilerplate, content = _marks(tag, token[4])
+            hidden, weight = _marks(tag, token[4])
             number += 1
-            # A page that puts everything in one form or header still has content in it.
-            top = stack[-1]
-            stack.append((tag, number, boilerplate or (top[2] and tag not in CONTENT_TAGS), (content or top[3]) and not boilerplate))
+            if weight:
+                marks.append(Mark(weight, stack[-1][3]))
+            stack.append((tag, number, hidden or stack[-1][2], marks[-1] if weight else stack[-1][3]))
     parts.append(page[at:] if not page[at:].startswith("<") else "")
     end_block()
+    _weigh(marks)
     return found
 
 
 def _costs(block: Block) -> tuple[float, float]:
     """The cost of calling a block boilerplate, and of calling it content."""
-    score = 0.3
-    if block.boilerplate:
-        score -= 6
-    elif block.content:
-        score += 6
+    if block.hidden:
+        return 0.0, 100.0
+    score = 0.3 + block.mark.evidence
     words = block.text.count(" ") + 1
     score += min(words, 40) / 20 - 2.5 * block.linked / len(block.text)
     score += 0.5 if block.text[-1] in ".!?:;。" else -0.5
@@ -196,8 +223,7 @@ def main_text(page: str | None) -> str:
         return "\n".join(block.text for block in found)
     edges, last = [], {}
     for i, block in enumerate(found):
-        # A border that the page marks itself is not smoothed over.
-        if i and (found[i - 1].boilerplate, found[i - 1].content) == (block.boilerplate, block.content):
+        if i:
             edges.append((i - 1, i, NEIGHBOUR))
         if block.container in last:
             edges.append((last[block.container], i, CONTAINER))
