@@ -173,6 +173,16 @@ def test_licences_are_found_where_they_stand(spark):
     assert found[3] == found[4] == found[5] == []
 
 
+def test_related_licences_are_told_apart(spark):
+    # Each notice is wrapped in made-up words.
+    notices = [(name, notice) for name, notice in licences.TEMPLATES if len(notice) > 40]
+    notices += [("BSD-3-Clause", notice.replace("the copyright holder", "Example Ltd.")) for name, notice in notices if name == "BSD-3-Clause"]
+    rows = [(i, f"{prose(i, 40)} {notice} {prose(i + 500, 40)}") for i, (_, notice) in enumerate(notices)]
+    found = {r.doc_id: [m.license for m in r.licenses] for r in licences.find_licences(table(spark, rows)).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(notices)}
+    assert {"LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "GPL-2.0", "ISC", "Unlicense"} <= {name for name, _ in notices}
+
+
 def test_language_and_quality_on_held_out_texts(spark):
     letters = {"aa": "abcde ", "bb": "vwxyz "}
     text = lambda kind, seed: "".join(random.Random(seed).choices(letters[kind], k=200))

@@ -7,6 +7,8 @@ start every eighth of their length, so a full notice shares at least 0.88 of its
 shingles with some window and is missed by all eight bands with a probability
 below 10^-7; one with a fifth of its shingles altered, below 10^-3.  The share of
 the template's shingles that the document holds there is then counted exactly.
+Related licences share most of their text; where matches overlap, the one with the
+most shingles counts, and among equals the one that is contained best.
 """
 
 from __future__ import annotations
@@ -21,7 +23,19 @@ from pyspark.sql import functions as F
 from tidemark.llm import text as tx
 from tidemark.sources.tables import table_scan
 
-# Declarations and standard headers, by SPDX identifier.
+# The conditions that both BSD licences share, with numbers and without, and the one that tells them apart.
+BSD_NUMBERED = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution. "
+)
+BSD_CONDITIONS = BSD_NUMBERED.replace("1. ", "").replace("2. ", "")
+BSD_THIRD = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission."
+)
+# Declarations, standard headers, titles and the telling clauses, by SPDX identifier.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -42,7 +56,53 @@ TEMPLATES = (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
         "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    (
+        "LGPL-2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    (
+        "LGPL-3.0",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("GPL-2.0", "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("BSD-2-Clause", BSD_NUMBERED),
+    ("BSD-3-Clause", BSD_CONDITIONS + BSD_THIRD),
+    ("BSD-3-Clause", BSD_NUMBERED + "3. " + BSD_THIRD),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+        "above copyright notice and this permission notice appear in all copies.",
+    ),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+        "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -82,11 +142,12 @@ class _Template:
 
 def _retrieve(codes: np.ndarray, templates: list[_Template]) -> dict[int, np.ndarray]:
     """For each template by number, the first shingles of the windows that retrieve it."""
-    lengths = sorted({len(t.codes) for t in templates})
     found: dict[int, list[np.ndarray]] = {}
     for band in range(BANDS):
         values = _band(codes, band)
-        for length in lengths:
+        # Only a text that holds a template's lowest value can have a window with it.
+        held = set(values[np.isin(values, np.array([t.lowest[band] for t in templates], dtype=np.uint64))].tolist())
+        for length in sorted({len(t.codes) for t in templates if t.lowest[band] in held}):
             stride = max(1, length // 8)
             starts = np.arange(0, len(codes), stride)
             steps = np.minimum.reduceat(values, starts)
@@ -98,11 +159,18 @@ def _retrieve(codes: np.ndarray, templates: list[_Template]) -> dict[int, np.nda
                     hits = np.flatnonzero(windows == np.uint64(template.lowest[band]))
                     if len(hits):
                         found.setdefault(number, []).append(starts[hits])
-        if lengths == [1]:
-            break
     return {number: np.unique(np.concatenate(hits)) for number, hits in found.items()}
 
 
+def _best(matches: list[dict]) -> list[dict]:
+    """The matches that no better one overlaps, in the order of the text."""
+    best: list[dict] = []
+    for match in sorted(matches, key=lambda m: (-m["shingles"], -m["containment"], m["start"], m["license"])):
+        if all(match["end"] <= other["start"] or other["end"] <= match["start"] for other in best):
+            best.append(match)
+    return sorted(best, key=lambda m: m["start"])
+
+
 def _scan(batches: Iterator[pa.RecordBatch], templates: list[_Template]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in tx.slices(whole, "scanned_text"):
@@ -122,7 +190,8 @@ def _scan(batches: Iterator[pa.RecordBatch], templates: list[_Template]) -> Iter
                         continue
                     row = found.row[first[shared]]
                     shared = shared[(row == row[0]) & (shared < shared[0] + 2 * length)]
-                    share = len(np.unique(codes[shared])) / length
+                    count = len(np.unique(codes[shared]))
+                    share = count / length
                     if share * 100 < CONTAINED_PERCENT:
                         continue
                     done, row = int(shared[-1]), int(row[0])
@@ -131,8 +200,8 @@ def _scan(batches: Iterator[pa.RecordBatch], templates: list[_Template]) -> Iter
                     # Code points are counted by their first bytes.
                     points = np.cumsum((text & 0xC0) != 0x80)
                     start = int(points[begin - offsets[row]]) - 1
-                    matches[row].append({"license": template.name, "start": start, "end": int(points[-1]), "containment": share})
-            spans = pa.array([sorted(m, key=lambda x: (x["start"], x["end"], x["license"])) for m in matches], batch.schema.field("licenses").type)
+                    matches[row].append({"license": template.name, "start": start, "end": int(points[-1]), "containment": share, "shingles": count})
+            spans = pa.array([_best(m) for m in matches], batch.schema.field("licenses").type)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], spans], names=batch.schema.names)
 
 
@@ -142,7 +211,7 @@ def find_licences(documents: DataFrame, text: str = "text", columns: Sequence[st
     A match has the ``license``, its ``start`` and ``end`` (code points, end
     exclusive) and ``containment``, the share of the template's five-word shingles
     found there, 0.8 at least.  Words are compared with A-Z lower-cased and without
-    punctuation.  A null or empty text has no matches; repeated rows are each
+    punctuation.  Of overlapping matches the best is given.  A null or empty text has no matches; repeated rows are each
     answered; other columns are ignored.
     """
     known = [_Template(*t) for t in templates]
