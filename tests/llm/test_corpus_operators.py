@@ -97,7 +97,9 @@ def test_a_benchmark_in_several_blocks_gives_the_same_result(spark, monkeypatch)
     docs = table(spark, [(1, " ".join(prose(20 + i, 15) for i in range(4))), (2, prose(99, 50))])
     whole = contamination.find_benchmark_passages(docs, benchmark).collect()
     monkeypatch.setattr(contamination, "BLOCK_CHARS", 50)
-    assert contamination.find_benchmark_passages(docs, benchmark).collect() == whole
+    found = contamination.find_benchmark_passages(docs, benchmark)
+    assert found.collect() == whole
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
     assert whole[0].item_ids == ["0", "1", "2", "3"]
 
 

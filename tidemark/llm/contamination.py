@@ -11,6 +11,7 @@ lower-cased, compared by 64-bit codes.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm import text as tx
+from tidemark.llm.graph import staged
 from tidemark.sources.tables import table_scan
 
 WINDOW = 10
@@ -167,7 +169,8 @@ def find_benchmark_passages(
     ascending).  A null or empty text has no words and no passages; items
     without words never occur; repeated rows are each answered; other columns
     of either table are ignored.  The documents are read once for every
-    ``BLOCK_CHARS`` characters of benchmark text and are never shuffled.
+    ``BLOCK_CHARS`` characters of benchmark text and are never shuffled; between
+    blocks, the results so far are kept in the shared work folder.
     """
     empty = F.array().cast(PASSAGES)
     out = documents.select(
@@ -178,7 +181,9 @@ def find_benchmark_passages(
         F.array().cast("array<string>").alias("item_ids"),
     )
     blocks = _blocks(benchmark, item_id, item_text)
-    for ids, texts in ([next(blocks, ([], []))]) + list(blocks):
+    for number, (ids, texts) in enumerate(chain([next(blocks, ([], []))], blocks)):
+        # One block at a time is in memory and in the plan.
+        out = staged(out, "benchmarks") if number else out
         strings = _test_strings(texts, window)
         out = out.mapInArrow(lambda it, i=ids, s=strings: _search(it, "searched_text", i, s), out.schema)
     return out.drop("searched_text")
