@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import new_work_dir
@@ -14,11 +14,21 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     Cuts the lineage: later steps, and tasks repeated after an executor is
     lost, read the files instead of computing the table again.
     """
-    path = new_work_dir(df.sparkSession, purpose)
+    return staged_at(df, new_work_dir(df.sparkSession, purpose))
+
+
+def staged_at(df: DataFrame, path: str) -> DataFrame:
+    """:func:`staged` in a new folder that the caller names, so that it can delete it."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def delete_stage(spark: SparkSession, path: str) -> None:
+    """Delete a table that the same run wrote with :func:`staged_at`, after its last use."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _with_lowest(edges: DataFrame, node: str, other: str) -> DataFrame:
     """Each edge with the lowest node among ``node`` and its partners.
 
