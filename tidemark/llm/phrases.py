@@ -5,9 +5,9 @@ word occurrences, sorted by position.  Each pass joins the occurrences of freque
 phrases with those at the next position, counts the groups that arise, and keeps
 only occurrences of frequent groups before the next longer phrases are formed.
 
-A row of the relation holds a block of many texts in one language: its words, the
-word at every position (gaps end a piece of text) and the positions at which a
-frequent phrase starts.  Blocks are never split, so a join by position stays inside
+A row of the relation holds a block of many texts in one language: its distinct
+words, the word at every position (gaps end a piece of text) and a bit for every
+position at which a frequent phrase starts.  Blocks are never split, so a join by position stays inside
 its row and moves no data.  Only the distinct phrases of a block are shuffled, with
 their counts.
 """
@@ -42,7 +42,8 @@ FILTER_BITS = 1 << 27
 
 PIECE_ENDS = ~byte_class(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 WORD_BYTES = byte_class((0x20, 0x20), (0x09, 0x09)) & ~PIECE_ENDS
-RELATION = "lang string, n_words long, words array<string>, word_at array<int>, starts array<int>"
+# Words are separated by blanks, positions hold 32-bit numbers of words.
+RELATION = "lang string, n_words long, words string, word_at binary, starts binary"
 
 
 def _block(lang: str, texts: list[bytes]) -> dict:
@@ -58,16 +59,14 @@ def _block(lang: str, texts: list[bytes]) -> dict:
     position = np.arange(len(first)) + np.concatenate(([0], np.cumsum(np.diff(ends_before) > 0)))[: len(first)]
     word_at = np.full(position[-1] + 1 if len(position) else 0, -1, dtype=np.int32)
     word_at[position] = coded.indices.to_numpy()
-    return {"lang": lang, "n_words": len(first), "words": coded.dictionary, "word_at": word_at, "starts": position.astype(np.int32)}
+    return {"lang": lang, "n_words": len(first), "words": coded.dictionary, "word_at": word_at, "starts": position}
 
 
-def _rows(blocks: list[dict]) -> pa.RecordBatch:
-    def lists(name: str, kind: pa.DataType) -> pa.Array:
-        parts = [pa.array(b[name]).cast(kind) for b in blocks]
-        return pa.ListArray.from_arrays(np.cumsum([0] + [len(p) for p in parts], dtype=np.int32), pa.concat_arrays(parts))
-
-    columns = [pa.array([b["lang"] for b in blocks], pa.string()), pa.array([b["n_words"] for b in blocks], pa.int64())]
-    columns += [lists("words", pa.string()), lists("word_at", pa.int32()), lists("starts", pa.int32())]
+def _row(block: dict) -> pa.RecordBatch:
+    marked = np.zeros(len(block["word_at"]), dtype=bool)
+    marked[block["starts"]] = True
+    binary = [pa.array([block["word_at"].tobytes()], pa.binary()), pa.array([np.packbits(marked).tobytes()], pa.binary())]
+    columns = [pa.array([block["lang"]], pa.string()), pa.array([block["n_words"]], pa.int64()), pa.array([" ".join(block["words"].to_pylist())]), *binary]
     return pa.RecordBatch.from_arrays(columns, names=["lang", "n_words", "words", "word_at", "starts"])
 
 
@@ -81,21 +80,21 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 waiting.setdefault(lang, []).append(content)
                 size[lang] = size.get(lang, 0) + len(content) + 1
                 if size[lang] >= BLOCK_BYTES:
-                    yield _rows([_block(lang, waiting.pop(lang))])
+                    yield _row(_block(lang, waiting.pop(lang)))
                     del size[lang]
     for lang in list(waiting):
-        yield _rows([_block(lang, waiting.pop(lang))])
+        yield _row(_block(lang, waiting.pop(lang)))
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[dict]:
     for row in range(batch.num_rows):
-        block = {n: batch.column(n)[row] for n in batch.schema.names}
+        lang, n_words, words, word_at, starts = (column[row] for column in batch.columns)
         yield {
-            "lang": block["lang"].as_py(),
-            "n_words": block["n_words"].as_py(),
-            "words": block["words"].values,
-            "word_at": block["word_at"].values.to_numpy(),
-            "starts": block["starts"].values.to_numpy(),
+            "lang": lang.as_py(),
+            "n_words": n_words.as_py(),
+            "words": pa.array(words.as_py().split(" ") if n_words.as_py() else [], pa.string()),
+            "word_at": np.frombuffer(word_at.as_buffer(), dtype=np.int32),
+            "starts": np.flatnonzero(np.unpackbits(np.frombuffer(starts.as_buffer(), dtype=np.uint8))),
         }
 
 
@@ -155,7 +154,7 @@ def _keep_frequent(batches: Iterator[pa.RecordBatch], size: int, frequent) -> It
             code = words(block["words"], SPACED).code
             bit = _phrase_codes([code[block["word_at"][one + step]] for step in range(size)] if len(one) else [np.zeros(0, np.uint64)]) % np.uint64(FILTER_BITS)
             kept = (frequent.value[bit // np.uint64(64)] >> (bit % np.uint64(64))) & np.uint64(1) == 1
-            yield _rows([{**block, "starts": starts[kept[group]]}])
+            yield _row({**block, "starts": starts[kept[group]]})
 
 
 def association_score(a: str, left: str, right: str) -> Column:
