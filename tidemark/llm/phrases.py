@@ -36,7 +36,7 @@ TOP_PHRASES = 2000
 UNKNOWN_LANGUAGE = "und"
 
 # Bytes of text in a block; bounds a task's working memory.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 # Bits of the filter that stands for the frequent phrases of a pass.
 FILTER_BITS = 1 << 27
 
@@ -104,22 +104,22 @@ def _extended(block: dict, size: int) -> np.ndarray:
     return starts if size == 1 else starts[:-1][np.diff(starts) == 1]
 
 
-def _groups(block: dict, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct phrases of ``size`` words: one start each, the phrase of every start, and counts."""
+def _groups(block: dict, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct phrases of ``size`` words: one start of each, and its count."""
     word_at, kinds = block["word_at"], len(block["words"]) + 1
     key = word_at[starts].astype(np.int64)
     for step in range(1, size):
         if step > 1:
             key = np.unique(key, return_inverse=True)[1]
         key = key * kinds + word_at[starts + step]
-    _, one, group, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-    return starts[one], group, count
+    _, one, count = np.unique(key, return_index=True, return_counts=True)
+    return starts[one], count
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in _blocks(batch):
-            one, _, count = _groups(block, _extended(block, size), size)
+            one, count = _groups(block, _extended(block, size), size)
             parts = [block["words"].take(pa.array(block["word_at"][one + step])) for step in range(size)]
             phrase = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
             yield pa.RecordBatch.from_arrays([pa.array([block["lang"]] * len(one), pa.string()), phrase, pa.array(count, pa.int64())], names=["lang", "phrase", "n"])
@@ -150,11 +150,10 @@ def _keep_frequent(batches: Iterator[pa.RecordBatch], size: int, frequent) -> It
     for batch in batches:
         for block in _blocks(batch):
             starts = _extended(block, size)
-            one, group, _ = _groups(block, starts, size)
-            code = words(block["words"], SPACED).code
-            bit = _phrase_codes([code[block["word_at"][one + step]] for step in range(size)] if len(one) else [np.zeros(0, np.uint64)]) % np.uint64(FILTER_BITS)
+            code = np.append(words(block["words"], SPACED).code, np.uint64(0))
+            bit = _phrase_codes([code[block["word_at"][starts + step]] for step in range(size)]) % np.uint64(FILTER_BITS)
             kept = (frequent.value[bit // np.uint64(64)] >> (bit % np.uint64(64))) & np.uint64(1) == 1
-            yield _row({**block, "starts": starts[kept[group]]})
+            yield _row({**block, "starts": starts[kept]})
 
 
 def association_score(a: str, left: str, right: str) -> Column:
