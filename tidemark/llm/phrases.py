@@ -36,7 +36,9 @@ TOP_PHRASES = 2000
 UNKNOWN_LANGUAGE = "und"
 
 # Bytes of text in a block; bounds a task's working memory.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
+# Rows that a task hands back at once.
+OUTPUT_ROWS = 1 << 15
 # Bits of the filter that stands for the frequent phrases of a pass.
 FILTER_BITS = 1 << 27
 
@@ -120,9 +122,11 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
     for batch in batches:
         for block in _blocks(batch):
             one, count = _groups(block, _extended(block, size), size)
-            parts = [block["words"].take(pa.array(block["word_at"][one + step])) for step in range(size)]
-            phrase = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
-            yield pa.RecordBatch.from_arrays([pa.array([block["lang"]] * len(one), pa.string()), phrase, pa.array(count, pa.int64())], names=["lang", "phrase", "n"])
+            for first in range(0, len(one), OUTPUT_ROWS):
+                part = one[first : first + OUTPUT_ROWS]
+                phrase = pc.binary_join_element_wise(*[block["words"].take(pa.array(block["word_at"][part + step])) for step in range(size)], " ")
+                columns = [pa.array([block["lang"]] * len(part), pa.string()), phrase, pa.array(count[first : first + OUTPUT_ROWS], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
 
 
 def _phrase_codes(codes: list[np.ndarray]) -> np.ndarray:
