@@ -181,7 +181,8 @@ def frequent_phrases(documents: DataFrame, folder: str, text: str = "text", lang
     path, frequent = f"{folder}/words", []
     for size in range(1, max_words + 1):
         counts = relation.mapInArrow(lambda batches, size=size: _count_phrases(batches, size), "lang string, phrase string, n long")
-        groups = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        # Phrases are distinct within a block, so adding up before the shuffle costs more than it saves.
+        groups = counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
         frequent.append(staged_at(groups, f"{folder}/phrases-{size}"))
         if size < max_words:
             bits = spark.sparkContext.broadcast(_frequent_filter(frequent[-1], size))
