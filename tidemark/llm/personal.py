@@ -31,9 +31,9 @@ CONTEXT = 2
 
 # The labelled table of a corpus: at most so many sequences from about so many documents.
 SAMPLE_DOCUMENTS = 40_000
-SAMPLE_SEQUENCES = 4_000
-SAMPLE_WORDS = 60
-PASSES = 120
+SAMPLE_SEQUENCES = 3_000
+SAMPLE_WORDS = 20
+PASSES = 80
 
 LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -92,10 +92,15 @@ def sequences(text: str) -> list[list[tuple[int, int]]]:
 
 @lru_cache(maxsize=1 << 16)
 def _shapes(word: str) -> tuple[str, str, str]:
-    """The shape of a word, the same with runs cut short, and how many digits it has."""
+    """The shape of a word, the same with runs cut short, and how many digits it has.
+
+    The number of digits of a possible card number also says whether its checksum fits.
+    """
     word = word.rstrip(".,;:!?\"'")[:80]
     shape = re.sub("[0-9]", "d", re.sub(r"[^\W\d_]", "x", word))
-    return shape if "d" in shape or "@" in shape else "", re.sub(r"(.)\1+", r"\1", shape), str(shape.count("d"))
+    digits = re.sub("[^0-9]", "", word)
+    checksum = " valid" if len(digits) >= 13 and _passes_luhn(digits) else ""
+    return shape + checksum if "d" in shape or "@" in shape else "", re.sub(r"(.)\1+", r"\1", shape), f"{len(digits)}{checksum}"
 
 
 def _features(words: Sequence[str]) -> list[list[str]]:
@@ -163,7 +168,7 @@ def fit_tagger(labelled: DataFrame) -> Tagger:
         pairs = ahead[:, :-1, :, None] + tagger.follows + (scores + back)[:, 1:, None, :] - total[:, None, None, None]
         expected_pairs = (np.exp(np.where(inside[:, 1:, None, None], pairs, -np.inf))).sum(axis=(0, 1))
         slope = np.zeros_like(tagger.weights)
-        np.add.at(slope, numbers.reshape(-1), np.repeat((right - expected).reshape(-1, len(LABELS)), numbers.shape[2], axis=0))
+        np.add.at(slope, numbers[inside].reshape(-1), np.repeat((right - expected)[inside], numbers.shape[2], axis=0))
         slope[0] = 0
         for value, change, (mean, square) in zip(parameters, (slope, right_pairs - expected_pairs), memory):
             change = change / n - 1e-5 * value
