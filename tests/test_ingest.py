@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from tidemark.plans import market, trades
 from tidemark.session import new_work_dir
-from tidemark.sinks.storage import read_table
+from tidemark.sinks.lake import Lake
+from tidemark.sources import files as file_sources
 from tidemark.sources.files import csv_load, file_manifest
 from tidemark.streaming.ingest import (
     DriftIngest,
@@ -177,8 +178,8 @@ def test_failed_refresh_keeps_old_datasets_and_fails_again(spark, workdir):
     for _ in range(2):
         with pytest.raises(Exception, match="valid_report_date"):
             market.medallion_refresh(spark, landing, store)
-    assert [r.product_code for r in read_table(spark, store, "gold_top_movers").collect()] == ["A"]
-    assert read_table(spark, store, "silver_daily_trading").count() == 1
+    assert [r.product_code for r in Lake(spark, store).read("gold_top_movers").collect()] == ["A"]
+    assert Lake(spark, store).read("silver_daily_trading").count() == 1
     _write(landing, "s2.csv", _report_lines([("2025-01-03", "B")]), 1_700_200_000)
     assert dict(market.medallion_refresh(spark, landing, store).collect())["bronze"] == 2
 
@@ -189,14 +190,45 @@ def test_refresh_follows_changed_settings(spark, workdir):
     market.medallion_refresh(spark, landing, store)
     counts = dict(market.medallion_refresh(spark, landing, store, excluded=("A",)).collect())
     assert (counts["bronze"], counts["silver_daily_trading"]) == (2, 1)
-    assert {r.rule: r.passed_rows for r in read_table(spark, store, "quality_metrics").collect()}["valid_report_date"] == 1
+    assert {r.rule: r.passed_rows for r in market.quality_metrics(spark, store).collect()}["valid_report_date"] == 1
+
+
+def test_a_new_file_rewrites_only_its_report_dates(spark, workdir):
+    landing, step, whole = f"{workdir}/landing", f"{workdir}/store", f"{workdir}/whole"
+    files = [[("2025-01-02", "A"), ("2025-01-03", "A")], [("2025-01-03", "B"), ("2025-01-03", "B"), ("2025-01-04", "C")], [("2025-01-02", "A")]]
+    untouched = []
+    for i, rows in enumerate(files):
+        _write(landing, f"s{i}[1]{{x}}*?.csv", _report_lines(rows), 1_700_000_000 + i)
+        before = Lake(spark, step).state()["datasets"].get("gold_top_movers", {"parts": {}})["parts"]
+        counts = dict(market.medallion_refresh(spark, landing, step).collect())
+        after = Lake(spark, step).state()["datasets"]["gold_top_movers"]["parts"]
+        untouched.append({d for d in before if before[d] == after[d]})
+        dates = market.refreshed_report_dates(spark, step).collect()
+        assert {str(r.report_date) for r in dates} == {d for d, _ in rows}
+    assert untouched == [set(), {"2025-01-02"}, {"2025-01-03", "2025-01-04"}]
+    assert [tuple(r)[1:6] for r in dates] == [(2, 2, 1, 1, 1)]
+    assert counts == dict(market.medallion_refresh(spark, landing, whole).collect())
+    for name in market.REFRESHED:
+        one, other = (sorted(map(repr, Lake(spark, s).read(name).collect())) for s in (step, whole))
+        assert one == other
+    rules = [sorted(map(tuple, market.quality_metrics(spark, s).collect())) for s in (step, whole)]
+    assert rules[0] == rules[1]
+
+
+def test_headers_of_any_length_are_found(spark, workdir):
+    wide = ",".join(f"column_{i}" for i in range(3000))
+    for name, text in {"a.csv": wide + "\r\n1", "b.csv": "one", "c.csv": "", "d.csv": "\nx"}.items():
+        _write(workdir, name, [text], 1_700_000_000)
+    os.truncate(f"{workdir}/c.csv", 0)
+    found = [{r.file_path[-5:]: r.header for r in h.collect()} for h in (file_sources.file_headers(spark, workdir), file_sources._headers_from_text(spark, workdir, "*.csv"))]
+    assert found[0] == found[1] == {"a.csv": wide, "b.csv": "one", "d.csv": ""}
 
 
 @pytest.mark.parametrize("mode", ["add_columns", "rescue", "none"])
 def test_file_names_with_special_characters(spark, workdir, mode):
     landing = f"{workdir}/landing"
-    _write(landing, "day 1+50%.csv", DAY1, 1_700_000_000)
-    assert {r.source_file for r in csv_load(spark, landing).collect()} == {"/day 1+50%.csv"}
+    _write(landing, "day 1+50%[2]{a}*?.csv", DAY1, 1_700_000_000)
+    assert {r.source_file for r in csv_load(spark, landing).collect()} == {"/day 1+50%[2]{a}*?.csv"}
     job = DriftIngest(spark, landing, f"{workdir}/out", f"{workdir}/state", mode=mode, columns=trades.TRADE_COLUMNS)
     job.run()
     assert job.read().count() == 8

@@ -31,19 +31,12 @@ from pyspark.sql import types as T
 from tidemark.functions.casts import parse_date_text, parse_double_text
 
 from tidemark.operators.cleaning import drop_summary_rows, exclude_values, filter_any_not_nan
-from tidemark.operators.quality import METRICS_SCHEMA, Rule, apply_rules, expectation_metrics, not_null_test
+from tidemark.operators.quality import Rule, apply_rules, expectation_metrics, not_null_test
 from tidemark.operators.relational import distinct_rows, top_n_per_group
 from tidemark.session import new_work_dir
-from tidemark.sinks.storage import (
-    materialize,
-    publish,
-    published_versions,
-    read_text_file,
-    table_name,
-    write_text_file,
-    write_version,
-)
-from tidemark.sources.files import CSV_OPTIONS, file_manifest
+from tidemark.sinks.lake import Lake, part_value
+from tidemark.sinks.storage import materialize, publish, table_name, write_version
+from tidemark.sources.files import CSV_OPTIONS, file_manifest, literal_path
 from tidemark.sources.tables import table_scan
 
 DESCRIPTIVE = ["report_date", "product_code", "product_name", "category", "sub_category", "product_group"]
@@ -323,8 +316,15 @@ def refresh_silver_products(
     return store_checked(silver_products(bronze, excluded), rules, store, "silver_products", prefix)
 
 
-# The report files that a stored part of bronze was read from.
-PART_FILES = "_report_files.json"
+# What a refresh stores, in this order, each by report date but for the products.
+REFRESHED = (
+    "bronze",
+    "silver_daily_trading",
+    "silver_products",
+    "gold_category_summary",
+    "gold_product_performance",
+    "gold_top_movers",
+)
 
 
 def medallion_refresh(
@@ -337,50 +337,94 @@ def medallion_refresh(
     trading_rules: Sequence[Rule] = TRADING_RULES,
     product_rules: Sequence[Rule] = PRODUCT_RULES,
 ) -> DataFrame:
-    """The whole daily-statistics job, in a fixed order:
-
-    1. read the report files that no stored part of bronze holds, with the
-       declared schema, as a new part,
-    2. rebuild silver_daily_trading and silver_products over all of bronze,
-    3. rebuild the three gold datasets from silver,
-    4. store the rule counts as ``quality_metrics``.
-
-    Nothing is published before everything is written.  When a fail rule fires
-    or the run stops, all stored datasets stay as they were, and the next run
-    reads the same files again, or what has replaced them.  Returns one row per
-    stored dataset with its row count.
+    """The whole daily-statistics job, for the report dates that new files bring:
+
+    1. add the report files not taken in yet to bronze, with the declared schema,
+    2. rebuild silver_daily_trading for their report dates, and bring
+       silver_products up to date,
+    3. rebuild the three gold datasets for these dates from silver,
+    4. count the quality rules (see :func:`quality_metrics`).
+
+    All other dates stay as they are stored, and the result equals a rebuild over
+    all files.  If the exclusion list or the rules differ from the last refresh,
+    every date is rebuilt.  All datasets change in one commit.  When a fail rule
+    fires or the run stops, they stay as they were, and the next run reads the same
+    files again.  Returns one row per stored dataset with its row count.
     """
-    bronze_name = table_name("bronze", prefix)
-    parts = published_versions(spark, store, bronze_name)
-    known = {f for part in parts for f in json.loads(read_text_file(spark, f"{part}/{PART_FILES}") or "[]")}
+    change = Lake(spark, store).change()
+    name = {d: table_name(d, prefix) for d in (*REFRESHED, "report_files", "seen_products", "trading_quality", "product_quality")}
+    landed = file_manifest(spark, landing, glob).select("path")
+    if change.has(name["report_files"]):
+        landed = landed.join(change.read(name["report_files"]), "path", "left_anti")
     # Spark's own file listing holds as many names on the driver.
-    files = sorted(r.path for r in file_manifest(spark, landing, glob).select("path").collect() if r.path not in known)
-    written = []
-
-    def write(df: DataFrame, name: str) -> DataFrame:
-        written.append(write_version(df, store, table_name(name, prefix)))
-        return spark.read.schema(df.schema).parquet(written[-1])
-
-    if files:
-        reader = spark.read.schema(BRONZE_SCHEMA).options(**CSV_OPTIONS).option("enforceSchema", "false")
-        write(reader.csv([landing.rstrip("/") + f for f in files]), "bronze")
-        write_text_file(spark, f"{written[-1]}/{PART_FILES}", json.dumps(files))
-        parts = [*parts, written[-1]]
-    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], BRONZE_SCHEMA)
-    trading = apply_rules(silver_daily_trading(bronze, excluded), trading_rules, "silver_daily_trading")
-    products = apply_rules(silver_products(bronze, excluded), product_rules, "silver_products")
-    stored = {"bronze": bronze, "silver_daily_trading": write(trading.df, "silver_daily_trading")}
-    stored["silver_products"] = write(products.df, "silver_products")
-    stored["gold_category_summary"] = write(gold_category_summary(stored["silver_daily_trading"]), "gold_category_summary")
-    performance = write(gold_product_performance(stored["silver_daily_trading"]), "gold_product_performance")
-    stored["gold_product_performance"] = performance
-    stored["gold_top_movers"] = write(gold_top_movers(performance), "gold_top_movers")
-    write(spark.createDataFrame(trading.metrics() + products.metrics(), METRICS_SCHEMA), "quality_metrics")
-    # Counts come from the Parquet footers.
-    counts = [(table_name(name, prefix), df.count()) for name, df in stored.items()]
-    answer = write(spark.createDataFrame(counts, "dataset string, row_count bigint"), "refresh_counts")
-    publish(spark, written)
-    return answer
+    files = sorted(r.path for r in landed.collect())
+    reader = spark.read.schema(BRONZE_SCHEMA).options(**CSV_OPTIONS).option("enforceSchema", "false")
+    fresh = reader.csv([literal_path(landing.rstrip("/") + f) for f in files]) if files else spark.createDataFrame([], BRONZE_SCHEMA)
+    dates = change.append(name["bronze"], fresh, by="report_date")
+    change.append(name["report_files"], spark.createDataFrame([(f,) for f in files], "path string"))
+    change.merge_small(name["report_files"])
+
+    settings = json.dumps([list(excluded), [[r.name, r.predicate, r.action] for r in (*trading_rules, *product_rules)]])
+    rebuild = change.notes.get(name["bronze"], {}).get("settings") != settings
+    if rebuild:
+        dates = sorted(change.state["datasets"][name["bronze"]]["parts"])
+    change.notes[name["bronze"]] = {"settings": settings, "report_dates": dates}
+
+    def store_dates(dataset: str, rows: DataFrame) -> DataFrame:
+        change.replace(name[dataset], rows, by="report_date", parts=None if rebuild else dates)
+        return change.read(name[dataset], dates)
+
+    if dates or rebuild:
+        cleaned = silver_daily_trading(change.read(name["bronze"], dates), excluded)
+        silver = store_dates("silver_daily_trading", apply_rules(cleaned, trading_rules, "silver_daily_trading").df)
+        store_dates("trading_quality", expectation_metrics(cleaned, trading_rules, "silver_daily_trading", by=["report_date"]))
+        # Few rows, however many reports there are.
+        seen = silver_products(change.read(name["bronze"]) if rebuild else fresh, excluded)
+        if not rebuild:
+            seen = distinct_rows(change.read(name["seen_products"]).union(seen), PRODUCT_COLUMNS)
+        change.replace(name["seen_products"], seen)
+        seen = change.read(name["seen_products"])
+        change.replace(name["silver_products"], apply_rules(seen, product_rules, "silver_products").df)
+        change.replace(name["product_quality"], expectation_metrics(seen, product_rules, "silver_products"))
+        store_dates("gold_category_summary", gold_category_summary(silver))
+        performance = store_dates("gold_product_performance", gold_product_performance(silver))
+        store_dates("gold_top_movers", gold_top_movers(performance))
+    change.commit()
+    counts = [(name[d], sum(change.lake.row_counts(name[d], change.version).values())) for d in REFRESHED]
+    return spark.createDataFrame(counts, "dataset string, row_count bigint")
+
+
+def quality_metrics(spark: SparkSession, store: str, prefix: str = "") -> DataFrame:
+    """Passed and failed rows of every rule over all that the refreshes have stored."""
+    lake = Lake(spark, store)
+    counts = [F.sum(c).alias(c) for c in ("passed_rows", "failed_rows")]
+    trading = lake.read(table_name("trading_quality", prefix)).groupBy("dataset", "rule", "action").agg(*counts)
+    return trading.union(lake.read(table_name("product_quality", prefix)))
+
+
+def refreshed_report_dates(spark: SparkSession, store: str, prefix: str = "") -> DataFrame:
+    """What is stored for each report date that the last refresh rewrote.
+
+    Row counts of bronze, silver and gold come from the commit; only the volume is
+    summed over the stored rows of those dates.
+    """
+    lake = Lake(spark, store)
+    state = lake.state()
+    dates = state["notes"][table_name("bronze", prefix)]["report_dates"]
+    columns = {
+        "bronze_rows": "bronze",
+        "silver_rows": "silver_daily_trading",
+        "category_rows": "gold_category_summary",
+        "product_rows": "gold_product_performance",
+        "mover_rows": "gold_top_movers",
+    }
+    counts = {c: lake.row_counts(table_name(d, prefix)) for c, d in columns.items()}
+    rows = [(None if d == part_value(None) else d, *[counts[c].get(d, 0) for c in columns]) for d in dates]
+    stored = spark.createDataFrame(rows, f"day string, {', '.join(f'{c} bigint' for c in columns)}")
+    stored = stored.select(F.to_date("day").alias("day"), *columns)
+    volume = lake.read(table_name("gold_product_performance", prefix), dates).groupBy("report_date").agg(F.sum("daily_volume_eur").alias("total_volume_eur"))
+    joined = stored.join(volume, F.col("day").eqNullSafe(F.col("report_date")), "left")
+    return joined.select(F.col("day").alias("report_date"), *columns, "total_volume_eur")
 
 
 # --------------------------------------------------------------------------

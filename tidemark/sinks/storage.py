@@ -19,6 +19,7 @@ import json
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,7 +32,7 @@ class TableNotFoundError(LookupError):
     """No published version of a stored dataset exists."""
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -39,38 +40,47 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if missing)."""
-    fs, jpath = _hadoop_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text document (schemas, properties) through Hadoop FS.
+def write_text_file(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Write a small text document (schemas, properties, commits) through Hadoop FS.
 
-    The text goes to a new file first, so that a crash never leaves half of it.
+    The text goes to a new file first, which then takes the place of the old one in
+    one step, so that a stop at any moment leaves the old text or the new.  Without
+    ``replace`` an existing file is an error.
     """
-    fs, jpath = _hadoop_path(spark, path)
-    _, fresh = _hadoop_path(spark, f"{path}.{uuid.uuid4().hex[:8]}.tmp")
+    fs, jpath = hadoop_path(spark, path)
+    _, fresh = hadoop_path(spark, f"{path}.{uuid.uuid4().hex[:8]}.tmp")
     out = fs.create(fresh, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    if not fs.rename(fresh, jpath):
-        raise OSError(f"could not write {path}")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(fs.makeQualified(fresh), fs.makeQualified(jpath), how)
+    except Py4JJavaError as error:
+        fs.delete(fresh, False)
+        if fs.exists(jpath) and not replace:
+            raise FileExistsError(path) from error
+        raise
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _hadoop_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     if not fs.exists(jpath):
         return None
     jvm = spark.sparkContext._jvm
@@ -167,7 +177,7 @@ def create_table(
     """
     props = table_properties(spark, location)
     if "schema" not in props:
-        fs, jpath = _hadoop_path(spark, location)
+        fs, jpath = hadoop_path(spark, location)
         fs.mkdirs(jpath)
         props["schema"] = schema.json()
     if comment is not None:

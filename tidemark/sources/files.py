@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds columns by position, so a file whose header
 reorders or adds columns would silently shift values.  Here every file's
-header is read first (one Spark job over the files' first lines), files are
+header is read first (one Spark job that opens each file for its first line), files are
 grouped by header, each group is read with a schema made from its own
 header, and the groups are stacked by column name.  Only the distinct
 headers and the file paths (which Spark's file index holds on the driver
@@ -12,9 +12,12 @@ anyway) reach the driver.
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +31,9 @@ BINARY_FILE_SCHEMA = T.StructType(
     ]
 )
 
+# Bytes that are read of a file at once to find the end of its first line.
+HEADER_BYTES = 1 << 12
+
 # CSV dialect of landed files: comma separated, RFC 4180 quoting (a quote
 # inside a quoted field is doubled), empty fields are NULL, blanks are kept.
 CSV_OPTIONS = {
@@ -50,6 +56,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(jpath).toString()).rstrip("/")
 
 
+def literal_path(path: str) -> str:
+    """``path`` as Spark's readers take it: characters of file patterns stand for themselves."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def relative_path(col: Column, root_uri: str) -> Column:
     """A file path relative to ``root_uri``, starting with ``/``."""
     return F.when(col.startswith(root_uri + "/"), F.substring(col, len(root_uri) + 1, 1 << 30)).otherwise(col)
@@ -85,20 +96,69 @@ def file_manifest(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFr
 
 
 def file_headers(spark: SparkSession, files: Sequence[str] | str, glob: str = "*.csv") -> DataFrame:
-    """The first line of every file: ``file_path``, ``header``, ``modified_at``.
+    """The first line of every file that has one: ``file_path``, ``header``, ``modified_at``.
 
     ``files`` is a list of file paths, or a folder searched recursively for
-    ``glob``.  The first line of a file is the first row of the split that
-    starts at offset 0; rows keep their file order inside a split, so the
-    smallest row id among those rows is the header.  The aggregate is
-    partial before the shuffle, so only one row per file per task moves.
+    ``glob``.  Tasks read each file up to its first line break only, however large
+    it is.  Where the storage is one that only Spark can open, the files are
+    read as text instead.
+    """
+    reader = spark.read.format("binaryFile")
+    if isinstance(files, str):
+        listed = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(literal_path(files))
+    else:
+        listed = reader.load([literal_path(f) for f in files])
+    root = qualified(spark, files if isinstance(files, str) else files[0])
+    if not _opens(root):
+        return _headers_from_text(spark, files, glob)
+    # Only the listing is read, not the content.
+    listed = listed.select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_at"))
+    return listed.mapInArrow(_first_lines, "file_path string, modified_at timestamp, header string")
+
+
+def _open_storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The storage that holds a path, and the path there.  Raises a ValueError for unknown kinds."""
+    scheme, _, rest = path.partition(":")
+    host, slash, inner = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest)
+    storage, base = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host}/")
+    return storage, base.rstrip("/") + slash + inner
+
+
+def _opens(path: str) -> bool:
+    try:
+        _open_storage(path)
+    except (ValueError, OSError):
+        return False
+    return True
+
+
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        headers: list[str | None] = []
+        for path in batch.column("file_path").to_pylist():
+            storage, inner = _open_storage(path)
+            start = b""
+            with storage.open_input_stream(inner, compression=None) as file:
+                while b"\n" not in start and (more := file.read(HEADER_BYTES)):
+                    start += more
+            line = start.partition(b"\n")[0].decode("utf-8", "replace")
+            headers.append(line.removesuffix("\r") if start else None)
+        full = pa.RecordBatch.from_arrays([*batch.columns, pa.array(headers, pa.string())], names=["file_path", "modified_at", "header"])
+        yield full.filter(full.column("header").is_valid())
+
+
+def _headers_from_text(spark: SparkSession, files: Sequence[str] | str, glob: str) -> DataFrame:
+    """The first lines found by reading all text.
+
+    The first line of a file is the first row of the split that starts at offset 0;
+    rows keep their file order inside a split, so the smallest row id among those
+    rows is the header.
     """
     reader = spark.read.option("lineSep", "\n")
     if isinstance(files, str):
-        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-        lines = reader.text(files)
+        lines = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(literal_path(files))
     else:
-        lines = reader.text(list(files))
+        lines = reader.text([literal_path(f) for f in files])
     first_split = lines.select(
         source_path().alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -131,7 +191,7 @@ def read_csv_by_header(
     for header, paths in files_by_header.items():
         names = parse_header(header)
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
+        df = spark.read.schema(schema).options(**CSV_OPTIONS).csv([literal_path(p) for p in paths])
         cols = [(F.col(f"`{c}`") if c in names else F.lit(None).cast("string")).alias(c) for c in columns]
         if source_column:
             path = source_path()
