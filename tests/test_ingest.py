@@ -193,15 +193,21 @@ def test_refresh_follows_changed_settings(spark, workdir):
     assert {r.rule: r.passed_rows for r in market.quality_metrics(spark, store).collect()}["valid_report_date"] == 1
 
 
+def _places(spark, store):
+    """The stored folders that hold each report date's ranking."""
+    pieces = Lake(spark, store).state()["datasets"].get("gold_top_movers", {"pieces": []})["pieces"]
+    return {date: piece["path"] for piece in pieces for date in piece["parts"]}
+
+
 def test_a_new_file_rewrites_only_its_report_dates(spark, workdir):
     landing, step, whole = f"{workdir}/landing", f"{workdir}/store", f"{workdir}/whole"
     files = [[("2025-01-02", "A"), ("2025-01-03", "A")], [("2025-01-03", "B"), ("2025-01-03", "B"), ("2025-01-04", "C")], [("2025-01-02", "A")]]
     untouched = []
     for i, rows in enumerate(files):
         _write(landing, f"s{i}[1]{{x}}*?.csv", _report_lines(rows), 1_700_000_000 + i)
-        before = Lake(spark, step).state()["datasets"].get("gold_top_movers", {"parts": {}})["parts"]
+        before = _places(spark, step)
         counts = dict(market.medallion_refresh(spark, landing, step).collect())
-        after = Lake(spark, step).state()["datasets"]["gold_top_movers"]["parts"]
+        after = _places(spark, step)
         untouched.append({d for d in before if before[d] == after[d]})
         dates = market.refreshed_report_dates(spark, step).collect()
         assert {str(r.report_date) for r in dates} == {d for d, _ in rows}

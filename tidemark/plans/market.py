@@ -34,7 +34,7 @@ from tidemark.operators.cleaning import drop_summary_rows, exclude_values, filte
 from tidemark.operators.quality import Rule, apply_rules, expectation_metrics, not_null_test
 from tidemark.operators.relational import distinct_rows, top_n_per_group
 from tidemark.session import new_work_dir
-from tidemark.sinks.lake import Lake, part_value
+from tidemark.sinks.lake import Lake
 from tidemark.sinks.storage import materialize, publish, table_name, write_version
 from tidemark.sources.files import CSV_OPTIONS, file_manifest, literal_path
 from tidemark.sources.tables import table_scan
@@ -362,12 +362,11 @@ def medallion_refresh(
     fresh = reader.csv([literal_path(landing.rstrip("/") + f) for f in files]) if files else spark.createDataFrame([], BRONZE_SCHEMA)
     dates = change.append(name["bronze"], fresh, by="report_date")
     change.append(name["report_files"], spark.createDataFrame([(f,) for f in files], "path string"))
-    change.merge_small(name["report_files"])
 
     settings = json.dumps([list(excluded), [[r.name, r.predicate, r.action] for r in (*trading_rules, *product_rules)]])
     rebuild = change.notes.get(name["bronze"], {}).get("settings") != settings
     if rebuild:
-        dates = sorted(change.state["datasets"][name["bronze"]]["parts"])
+        dates = change.parts(name["bronze"])
     change.notes[name["bronze"]] = {"settings": settings, "report_dates": dates}
 
     def store_dates(dataset: str, rows: DataFrame) -> DataFrame:
@@ -389,6 +388,8 @@ def medallion_refresh(
         store_dates("gold_category_summary", gold_category_summary(silver))
         performance = store_dates("gold_product_performance", gold_product_performance(silver))
         store_dates("gold_top_movers", gold_top_movers(performance))
+    for dataset in change.state["datasets"]:
+        change.merge_small(dataset)
     change.commit()
     counts = [(name[d], sum(change.lake.row_counts(name[d], change.version).values())) for d in REFRESHED]
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
@@ -419,7 +420,7 @@ def refreshed_report_dates(spark: SparkSession, store: str, prefix: str = "") ->
         "mover_rows": "gold_top_movers",
     }
     counts = {c: lake.row_counts(table_name(d, prefix)) for c, d in columns.items()}
-    rows = [(None if d == part_value(None) else d, *[counts[c].get(d, 0) for c in columns]) for d in dates]
+    rows = [(d or None, *[counts[c].get(d, 0) for c in columns]) for d in dates]
     stored = spark.createDataFrame(rows, f"day string, {', '.join(f'{c} bigint' for c in columns)}")
     stored = stored.select(F.to_date("day").alias("day"), *columns)
     volume = lake.read(table_name("gold_product_performance", prefix), dates).groupBy("report_date").agg(F.sum("daily_volume_eur").alias("total_volume_eur"))
