@@ -160,6 +160,28 @@ def value_at_risk_backtest(prices: DataFrame, period_days: int = PERIOD_DAYS, co
     return tested.select("ticker", "day", "daily_return", "value_at_risk", breach.alias("breach"))
 
 
+def ticker_correlations(prices: DataFrame) -> DataFrame:
+    """How the daily returns of every two tickers move together on their common days.
+
+    Tickers meet by day, so the work grows with the pairs that are asked for.
+    """
+    closes = resolved_closes(prices).filter((F.col("close") > 0) & (F.col("close") <= sys.float_info.max))
+    change = F.col("close") / F.lag("close").over(Window.partitionBy("ticker").orderBy("day")) - 1
+    returns = closes.select("day", "ticker", change.alias("r")).dropna()
+    other = returns.select("day", F.col("ticker").alias("ticker_b"), F.col("r").alias("s"))
+    pairs = returns.withColumnRenamed("ticker", "ticker_a").join(other, "day").where("ticker_a < ticker_b").groupBy("ticker_a", "ticker_b")
+    moves = pairs.agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.covar_samp("r", "s").alias("covariance"),
+        F.when((F.min("r") < F.max("r")) & (F.min("s") < F.max("s")), F.corr("r", "s")).alias("correlation"),
+    )
+    return moves.where("n_days >= 2")
+
+
+def run_ticker_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticker_correlations(table_scan(spark, tables_dir, "daily_prices"))
+
+
 def run_value_at_risk_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value_at_risk_backtest(table_scan(spark, tables_dir, "daily_prices"))
 
@@ -229,3 +251,17 @@ WITH closes AS (
 )
 SELECT ticker, day, r AS daily_return, value_at_risk, r < -value_at_risk - 1e-9 AS breach FROM known
 """
+
+TICKER_CORRELATIONS_SQL = """
+WITH closes AS (
+  SELECT ticker, day, close FROM daily_prices
+  QUALIFY row_number() OVER (PARTITION BY ticker, day ORDER BY published_at DESC, close DESC NULLS LAST) = 1
+), returns AS (
+  SELECT ticker, day, close / lag(close) OVER (PARTITION BY ticker ORDER BY day) - 1 AS r
+  FROM closes WHERE isfinite(close) AND close > 0
+)
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS n_days, covar_samp(a.r, b.r) AS covariance,
+  CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM returns a JOIN returns b ON a.day = b.day AND a.ticker < b.ticker AND a.r IS NOT NULL AND b.r IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
