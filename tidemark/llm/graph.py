@@ -54,11 +54,14 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Edges with a null end and self-loops are ignored; repeated edges do no harm.
     """
     links = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-    links = staged(links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))).distinct(), "components")
+    folder, step = new_work_dir(edges.sparkSession, "components"), 0
+    links = staged_at(links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))).distinct(), f"{folder}/0")
     while not _only_stars(links):
         both = links.union(links.select("v", "u"))
         large = _with_lowest(both, "u", "v").where("v > u").select(F.col("v").alias("u"), F.col("lowest").alias("v")).distinct()
         small = _with_lowest(large, "u", "v")
         moved = small.where("v != lowest").select("v", "lowest").union(small.select("u", "lowest"))
-        links = staged(moved.toDF("u", "v").where("u != v").distinct(), "components")
+        step += 1
+        links = staged_at(moved.toDF("u", "v").where("u != v").distinct(), f"{folder}/{step}")
+        delete_stage(edges.sparkSession, f"{folder}/{step - 1}")
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())

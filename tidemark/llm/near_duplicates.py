@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as tx
-from tidemark.llm.graph import connected_components, staged
+from tidemark.llm.graph import connected_components, delete_stage, staged, staged_at
+from tidemark.session import new_work_dir
 from tidemark.sources.tables import table_scan
 
 SHINGLE_WORDS = 5
@@ -312,9 +313,8 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["component_a", "component_b"]).filter(pa.array(linked))
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirm(keyed: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare the texts of candidate pairs; only texts that occur in a pair are shuffled."""
-    keyed = staged(pairs, "near-duplicates")
     bucket = lambda c: F.pmod(F.col(c), F.lit(TEXT_BUCKETS)).alias("bucket")
     buckets = keyed.select(F.explode(F.array("text_key_a", "text_key_b")).alias("k")).select(bucket("k")).distinct()
     # At most TEXT_BUCKETS numbers are broadcast.
@@ -345,11 +345,17 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         "near-duplicates",
     )
     boundary = light_boundary(signed)
-    lists = staged(shared_lists(signed, boundary), "near-duplicates")
+    folder = new_work_dir(documents.sparkSession, "near-duplicate-groups")
+    lists = staged_at(shared_lists(signed, boundary), f"{folder}/lists-0")
     groups = members.select("member", F.col("member").alias("component"))
     ends = ["text_key_a", "component_a", "member_b", "text_key_b", "component_b"]
     schema = "differ long, member_a long, text_key_a long, component_a long, member_b long, text_key_b long, component_b long"
-    for every in (False, False, True):
+    for step, every in enumerate((False, False, True)):
+        if step:
+            # A list whose members are all in one group by now joins no more groups.
+            owned = lists.join(groups, "member")
+            several = owned.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+            lists = staged_at(lists.join(several.select("key"), "key", "left_semi"), f"{folder}/lists-{step}")
         marked = lists.join(members.select("member", "text_key", "bitmap").join(groups, "member"), "member")
         mixed = marked.repartition("key").sortWithinPartitions("key", "n_shingles", "member")
         pairs = mixed.select("key", "n_shingles", "member", "text_key", "component", "bitmap").mapInArrow(lambda b, e=every: _closest(b, e), schema)
@@ -358,9 +364,13 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         else:
             pairs = pairs.groupBy("member_a").agg(F.min_by(F.struct(*ends), F.struct("differ", "member_b")).alias("closest")).select("member_a", "closest.*")
         # Links join whole groups, so each search adds to a graph of the groups that are left.
+        pairs = staged_at(pairs, f"{folder}/pairs-{step}")
         linked = connected_components(_confirm(pairs, texts), "component_a", "component_b").toDF("component", "linked")
         groups = groups.join(linked, "component", "left").select("member", F.coalesce("linked", "component").alias("component"))
-        groups = staged(groups, "near-duplicates")
+        groups = staged_at(groups, f"{folder}/groups-{step}")
+        for done in (f"pairs-{step}", f"lists-{step - 1}", f"groups-{step - 1}"):
+            delete_stage(documents.sparkSession, f"{folder}/{done}")
+    delete_stage(documents.sparkSession, f"{folder}/lists-2")
     named = members.join(groups, "member")
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(lowest, "component").select("member", "n_shingles", "component_id")
