@@ -112,9 +112,13 @@ def learn_profiles(documents: DataFrame, text: str = "text", lang: str = "lang",
     return Profiles(languages, grams, ranks)
 
 
+# Numbers of n-grams that are held at once: texts by n-grams of all profiles.
+COUNTS_AT_ONCE = 1 << 23
+
+
 @lru_cache(maxsize=4)
-def _slots(grams: bytes) -> tuple[np.ndarray, np.uint64]:
-    """A lookup table in which every n-gram has a slot of its own."""
+def _slots(grams: bytes) -> tuple[np.ndarray, np.uint64] | None:
+    """A lookup table in which every n-gram has a slot of its own, unless there are too many."""
     codes = np.frombuffer(grams, dtype=np.uint64)
     for salt in range(1, 2001, 2):
         factor = np.uint64(0x9E3779B97F4A7C15 * salt % (1 << 64))
@@ -123,22 +127,27 @@ def _slots(grams: bytes) -> tuple[np.ndarray, np.uint64]:
             table = np.zeros(TABLE_SLOTS, dtype=np.int32)
             table[slot.astype(np.int64)] = np.arange(len(codes))
             return table, factor
-    raise ValueError("too many n-grams for the lookup table")
+    return None
 
 
 def _identify(batches: Iterator[pa.RecordBatch], profiles: Profiles) -> Iterator[pa.RecordBatch]:
     grams, width = profiles.grams, len(profiles.grams)
+    step = max(1, COUNTS_AT_ONCE // max(1, width))
     for whole in batches:
-        for batch in tx.slices(whole, "identified_text"):
+        for batch in (part.slice(i, step) for part in tx.slices(whole, "identified_text") for i in range(0, part.num_rows, step)):
             rows = batch.num_rows
             row, letters = _letter_runs(batch.column("identified_text"))
             lettered = np.bincount(row[letters != 0], minlength=rows) > 0
             names, scores = np.full(rows, UNKNOWN, dtype=object), np.zeros(rows)
             if width:
-                table, factor = _slots(grams.tobytes())
+                slots = _slots(grams.tobytes())
                 counts = np.zeros(rows * width, dtype=np.int64)
                 for at, codes in _ngrams(row, letters):
-                    known = table[((codes * factor) >> np.uint64(44)).astype(np.int64)]
+                    if slots:
+                        table, factor = slots
+                        known = table[((codes * factor) >> np.uint64(44)).astype(np.int64)]
+                    else:
+                        known = np.minimum(np.searchsorted(grams.view(np.int64), codes.view(np.int64)), width - 1)
                     same = grams[known] == codes
                     counts += np.bincount(at[same] * width + known[same], minlength=rows * width)
                 counts = counts.reshape(rows, width)
