@@ -18,6 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,12 +46,25 @@ def byte_level_encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _plain_encoder(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
+
+
+def token_ids(text: str, definition: str) -> np.ndarray:
+    """The ids of a text, without special ones of the tokenizer's own."""
+    try:
+        return byte_level_encoding(definition).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # The fast encoder can't split off about a million blanks in a row.
+        return np.array(_plain_encoder(definition).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], definition: str, size: int) -> Iterator[pa.RecordBatch]:
-    encoding = byte_level_encoding(definition)
     for batch in batches:
         row, start, length, check, total = [], [], [], [], []
         for at, text in enumerate(batch.column(1)):
-            ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+            ids = np.append(token_ids(text.as_py() or "", definition), END_OF_DOCUMENT).astype("<u4")
             for first in range(0, len(ids), size):
                 part = ids[first : first + size]
                 row.append(at)
