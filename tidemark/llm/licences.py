@@ -171,6 +171,11 @@ def _best(matches: list[dict]) -> list[dict]:
     return sorted(best, key=lambda m: m["start"])
 
 
+def _rows_near(found: tx.Words, first: np.ndarray, window: int, length: int) -> list[int]:
+    """The rows whose shingles lie in or around a window."""
+    return np.unique(found.row[first[max(0, window - length) : window + 2 * length]]).tolist()
+
+
 def _scan(batches: Iterator[pa.RecordBatch], templates: list[_Template]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in tx.slices(whole, "scanned_text"):
@@ -182,19 +187,20 @@ def _scan(batches: Iterator[pa.RecordBatch], templates: list[_Template]) -> Iter
             for number, windows in (_retrieve(codes, templates) if len(codes) else {}).items():
                 template = templates[number]
                 length, done = len(template.codes), -1
-                for window in windows.tolist():
-                    # A window and what surrounds it, within the row of its first shared shingle.
+                spots = [(row, window) for window in windows.tolist() for row in _rows_near(found, first, window, length)]
+                for row, window in spots:
+                    # What surrounds a window within one row.
                     low, high = max(done + 1, window - length), min(len(codes), window + 2 * length)
                     shared = low + np.flatnonzero(np.isin(codes[low:high], template.codes))
+                    shared = shared[found.row[first[shared]] == row]
                     if not len(shared):
                         continue
-                    row = found.row[first[shared]]
-                    shared = shared[(row == row[0]) & (shared < shared[0] + 2 * length)]
+                    shared = shared[shared < shared[0] + 2 * length]
                     count = len(np.unique(codes[shared]))
                     share = count / length
                     if share * 100 < CONTAINED_PERCENT:
                         continue
-                    done, row = int(shared[-1]), int(row[0])
+                    done = int(shared[-1])
                     begin, end = found.start[first[shared[0]]], found.end[first[shared[-1]] + SHINGLE_WORDS - 1]
                     text = data[offsets[row] : end]
                     # Code points are counted by their first bytes.
