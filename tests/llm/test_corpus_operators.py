@@ -260,3 +260,37 @@ def test_empty_tables(spark):
     assert contamination.find_benchmark_passages(table(spark, [(1, "a")]), benchmark).first().passages == []
     assert packing.pack_documents(docs, path).count() == lines.remove_repeated_lines(docs).count() == 0
     assert embeddings.similar_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_texts_of_two_million_blanks_are_packed(spark):
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR holds no tokenizer")
+    definition = open(path, encoding="utf-8").read()
+    text = "a" + " " * 2_000_000 + "b"
+    assert packing.token_ids(text, definition).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_two_hundred_languages(spark):
+    pick = random.Random(9)
+    rows, alphabet = [], "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöùúûü"
+    for i in range(200):
+        letters = random.Random(i).sample(alphabet, 9)
+        rows += [(i * 3 + j, " ".join("".join(pick.choices(letters, k=5)) for _ in range(300)), f"l{i}") for j in range(3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_language(table, language.learn_profiles(table), columns=("doc_id", "lang")).collect()
+    assert len(found) == 600 and sum(r.lang == r.lang_pred for r in found) > 590
+
+
+def test_a_notice_is_found_whatever_the_row_before_holds(spark):
+    notice = dict(licences.TEMPLATES)["MIT"] if "MIT" in dict(licences.TEMPLATES) else licences.TEMPLATES[0][1]
+    start = " ".join(notice.split()[:6])
+    rows = [(1, "x y z " + start), (2, notice + " and more"), (3, start), (4, notice)]
+    found = licences.find_licences(table(spark, rows).coalesce(1)).collect()
+    assert {r.doc_id: len(r.licenses) for r in found} == {1: 0, 2: 1, 3: 0, 4: 1}
+
+
+def test_the_first_of_overlapping_repeats_stays_whole(spark):
+    text = "\n".join("abababa") + "\nend"
+    found = lines.remove_repeated_lines(table(spark, [(1, text)])).first()
+    assert found.text == "a\nb\na\nb\nend"

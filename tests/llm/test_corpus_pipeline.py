@@ -29,3 +29,10 @@ def test_a_corpus_without_languages_keeps_its_texts(spark):
     docs = spark.createDataFrame([(i, t, lang, "made up", len(t or "")) for i, t, lang in rows], "doc_id long, text string, lang string, source string, n_chars long")
     found = corpus_pipeline.known_language(spark, docs, "").collect()
     assert sorted((r.doc_id, r.text, r.lang) for r in found) == [(1, "some words", None), (2, "é", None)]
+
+
+def test_two_texts_under_one_id_are_two_documents(spark):
+    rows = [(1, _prose(1)), (2, _prose(1)), (2, _prose(2)), (None, _prose(3)), (None, _prose(3)), (None, _prose(1))]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in found) == sorted([("1", _prose(1)), ("2", _prose(2)), ("None", _prose(3))])

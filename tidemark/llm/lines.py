@@ -56,7 +56,8 @@ def _drop_lines(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Rec
         at, covered = batch.schema.get_field_index(text), batch.column(batch.num_columns - 1)
         texts, removed = batch.column(at).to_pylist(), []
         for row, ranges in enumerate(covered.to_pylist()):
-            gone = {line for r in ranges or () for line in range(r["first_line"], r["last_line"] + 1)}
+            lines = {again: {line for r in ranges or () if r["again"] == again for line in range(r["first_line"], r["last_line"] + 1)} for again in (True, False)}
+            gone = lines[True] - lines[False]
             if gone:
                 texts[row] = "\n".join(line for i, line in enumerate(texts[row].split("\n")) if i not in gone)
             removed.append(len(gone))
@@ -67,7 +68,7 @@ def _drop_lines(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Rec
 def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The documents with repeated passages removed from ``text``, and ``removed_lines``.
 
-    The first occurrence, by ``key`` and position, stays.  A document of fewer than
+    The first occurrence, by ``key`` and position, stays whole.  A document of fewer than
     three lines is one window.  A null or empty text stays as it is.  Rows that
     repeat both key and text are one document and are treated alike.  All other
     columns are kept; one that is already named ``removed_lines`` is replaced.
@@ -80,8 +81,9 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     windows = windows.mapInArrow(_hash_windows, f"window long, doc_id {kind}, row_key long, first_line long, last_line long")
     place = F.struct("doc_id", "row_key", "first_line", "last_line")
     repeated = windows.groupBy("window").agg(F.min(place).alias("kept"), F.max(place).alias("other")).where("kept != other").select("window", "kept")
-    later = windows.join(repeated, "window").where(~F.col("kept").eqNullSafe(place))
-    covered = later.groupBy("row_key").agg(F.collect_set(F.struct("first_line", "last_line")).alias("covered_lines"))
+    # First occurrences come along, as later ones in the same text may overlap them.
+    found = windows.join(repeated, "window").withColumn("again", ~F.col("kept").eqNullSafe(place))
+    covered = found.groupBy("row_key").agg(F.collect_set(F.struct("first_line", "last_line", "again")).alias("covered_lines"))
     joined = rows.withColumn("covered_row_key", row_key).join(covered.withColumnRenamed("row_key", "covered_row_key"), "covered_row_key", "left")
     joined = joined.select(*[rows.schema[c].name for c in kept], "covered_lines")
     schema = rows.withColumn("removed_lines", F.lit(0).cast("long")).schema
