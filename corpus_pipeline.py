@@ -43,12 +43,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near duplicates.
 
-    Rows that repeat both id and text are one document.  Documents without an id
-    stay, as they cannot be told apart.
+    Rows that repeat both id and text are one document; different texts under one id
+    are two.  Documents without an id come after all others.
     """
-    groups = near_duplicates.near_duplicate_groups(docs)
-    rejected = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = docs.select(*COLUMNS).join(rejected, "doc_id", "left_anti")
+    copy = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key")).alias("copy")
+    rows = docs.select(*COLUMNS, copy)
+    groups = near_duplicates.near_duplicate_groups(rows, doc_id="copy")
+    rejected = groups.where(F.col("doc_id") != F.col("component_id")).select(F.to_json("doc_id").alias("name")).distinct()
+    kept = rows.join(rejected, F.to_json("copy") == F.col("name"), "left_anti")
     return kept.dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
 
 
