@@ -346,16 +346,11 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     )
     boundary = light_boundary(signed)
     folder = new_work_dir(documents.sparkSession, "near-duplicate-groups")
-    lists = staged_at(shared_lists(signed, boundary), f"{folder}/lists-0")
+    lists = staged_at(shared_lists(signed, boundary), f"{folder}/lists")
     groups = members.select("member", F.col("member").alias("component"))
     ends = ["text_key_a", "component_a", "member_b", "text_key_b", "component_b"]
     schema = "differ long, member_a long, text_key_a long, component_a long, member_b long, text_key_b long, component_b long"
     for step, every in enumerate((False, False, True)):
-        if step:
-            # A list whose members are all in one group by now joins no more groups.
-            owned = lists.join(groups, "member")
-            several = owned.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-            lists = staged_at(lists.join(several.select("key"), "key", "left_semi"), f"{folder}/lists-{step}")
         marked = lists.join(members.select("member", "text_key", "bitmap").join(groups, "member"), "member")
         mixed = marked.repartition("key").sortWithinPartitions("key", "n_shingles", "member")
         pairs = mixed.select("key", "n_shingles", "member", "text_key", "component", "bitmap").mapInArrow(lambda b, e=every: _closest(b, e), schema)
@@ -368,9 +363,9 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         linked = connected_components(_confirm(pairs, texts), "component_a", "component_b").toDF("component", "linked")
         groups = groups.join(linked, "component", "left").select("member", F.coalesce("linked", "component").alias("component"))
         groups = staged_at(groups, f"{folder}/groups-{step}")
-        for done in (f"pairs-{step}", f"lists-{step - 1}", f"groups-{step - 1}"):
+        for done in (f"pairs-{step}", f"groups-{step - 1}"):
             delete_stage(documents.sparkSession, f"{folder}/{done}")
-    delete_stage(documents.sparkSession, f"{folder}/lists-2")
+    delete_stage(documents.sparkSession, f"{folder}/lists")
     named = members.join(groups, "member")
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(lowest, "component").select("member", "n_shingles", "component_id")
