@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
 
 from tidemark.llm import personal
+from tidemark.session import new_work_dir
 
 PIECES = [
     "mail a.b@mail1.example.com,", "x@y", "a@b.c@d.ee", "@only.dots", "q@-.-", "10.0.0.1", "1.2.3.4.5.6.7.8", "300.1.1.1", "007.08.0.255",
@@ -78,6 +80,23 @@ def test_the_model_agrees_with_the_patterns_on_texts_held_out(spark, corpus):
     assert found == {(1, 0): [("phone", 10, 24)], (2, 0): [], (3, 0): [], (3, 1): []}
 
 
+def test_documents_answer_with_counts_and_places(spark, corpus):
+    folder = new_work_dir(spark, "test-personal")
+    extra = [(2000, "é 10.0.0.1 a@b.cc, +1 (269) 555-3296 x@y.zz", "x")]
+    corpus.union(spark.createDataFrame(extra, corpus.schema)).write.parquet(f"{folder}/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = {r.doc_id: r for r in personal.document_personal_data(spark, folder).collect()}
+    assert len(found) == len(texts)
+    for doc_id, text in texts.items():
+        spans = personal.pattern_spans(text)
+        row = found[doc_id]
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(sum(s[0] == k for s in spans) for k in personal.KINDS)
+        joined = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+        assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert {p for p in joined.split(",") if p} <= set(row.spans.split(","))
+    assert found[2000].spans == "email:11:17,email:37:43,ip:2:10,phone:19:36"
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     tagger = personal.fit_tagger(personal.labelled_sequences(empty))
