@@ -145,11 +145,6 @@ def cast_report_text(text_bronze: DataFrame) -> DataFrame:
     )
 
 
-def silver_daily_trading_from_text(text_bronze: DataFrame) -> DataFrame:
-    """The silver trading rows of a text bronze table, rules applied."""
-    return apply_rules(silver_daily_trading(cast_report_text(text_bronze)), TRADING_RULES, "silver_daily_trading").df
-
-
 def silver_products(bronze: DataFrame, excluded: Sequence[str] = EXCLUDED_CODES) -> DataFrame:
     """Distinct product descriptions of real product rows (rules not applied).
 
@@ -309,6 +304,11 @@ def refresh_silver_daily_trading(
     return store_checked(silver_daily_trading(bronze, excluded), rules, store, "silver_daily_trading", prefix)
 
 
+def refresh_silver_from_text(text_bronze: DataFrame, store: str, prefix: str = "") -> DataFrame:
+    """Build silver from a bronze table kept as text, and store rows and rule counts."""
+    return refresh_silver_daily_trading(cast_report_text(text_bronze), store, prefix)
+
+
 def refresh_silver_products(
     bronze: DataFrame, store: str, prefix: str = "", excluded: Sequence[str] = EXCLUDED_CODES, rules: Sequence[Rule] = PRODUCT_RULES
 ) -> DataFrame:

@@ -22,7 +22,7 @@ ORDER_FILTERS = [
     ),
 ]
 ORDER_EXPRESSIONS = [
-    NamedSnippet("order_year", "CAST(year(order_date) AS INT)", display_name="year"),
+    NamedSnippet("order_year", "year(order_date)", display_name="year"),
 ]
 
 # Columns the context describes with example values.
