@@ -217,6 +217,18 @@ def shared_lists(signatures: DataFrame, boundary: int) -> DataFrame:
     return entries.join(shared, "key").distinct()
 
 
+def distinct_lists(lists: DataFrame) -> DataFrame:
+    """One of each group of inverted lists that hold the same sets.
+
+    Near copies share most of their keys, so most lists repeat another one.
+    Contents are told apart by their size, ends and a 128-bit hash.
+    """
+    content = [F.count(F.lit(1)), F.min("member"), F.max("member"), F.bit_xor(F.xxhash64("member")), F.bit_xor(F.xxhash64("member", F.lit(1)))]
+    names = ["sets", "lowest", "highest", "hash_one", "hash_two"]
+    held = lists.groupBy("key").agg(*[c.alias(name) for c, name in zip(content, names)])
+    return lists.join(held.groupBy(*names).agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+
 def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup sorted rows so that no list is divided between two batches."""
     held: list[pa.RecordBatch] = []
@@ -242,6 +254,32 @@ def _partners(rows: pa.RecordBatch, one: np.ndarray, two: np.ndarray, differ: np
     return pa.record_batch(columns)
 
 
+def _once(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
+    """Candidates that several lists of a task bring, once: each pair, or the closest partner of each set."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows > PAIRS_AT_ONCE:
+            held = [_fresh(held, every)]
+            rows = held[0].num_rows
+            if rows > PAIRS_AT_ONCE // 2:
+                yield held[0]
+                held, rows = [], 0
+    if held:
+        yield _fresh(held, every)
+
+
+def _fresh(batches: list[pa.RecordBatch], every: bool) -> pa.RecordBatch:
+    pairs = pa.concat_batches(batches)
+    one, two, differ = (pairs.column(c).to_numpy() for c in ("member_a", "member_b", "differ"))
+    order = np.lexsort((two, differ, one))
+    one, two = one[order], two[order]
+    fresh = np.ones(len(order), dtype=bool)
+    fresh[1:] = (one[1:] != one[:-1]) | (every & (two[1:] != two[:-1]))
+    return pairs.take(pa.array(order[fresh]))
+
+
 def _closest(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
     """Partners in other groups that a bitmap does not rule out: the closest of each set, or every one.
 
@@ -255,7 +293,6 @@ def _closest(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.Reco
         stop = np.searchsorted(key, key, side="right")
         at, step = np.arange(len(key)), 1
         best, partner = np.full(len(key), 1 << 40), np.zeros(len(key), dtype=np.int64)
-        pairs, waiting = [], 0
         while every or step <= NEIGHBOURS:
             # Rows of a list ascend by size: beyond the first partner that is too large, all are.
             at = at[at + step < stop[at]]
@@ -268,34 +305,16 @@ def _closest(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.Reco
             one, differ = one[possible], differ[possible]
             if every:
                 swap = member[one] > member[one + step]
-                pairs.append((np.where(swap, one + step, one), np.where(swap, one, one + step), differ))
-                waiting += len(one)
-                if waiting > PAIRS_AT_ONCE:
-                    yield _distinct_partners(batch, pairs)
-                    pairs, waiting = [], 0
+                if len(one):
+                    yield _partners(batch, np.where(swap, one + step, one), np.where(swap, one, one + step), differ)
             else:
                 for x, y in ((one, one + step), (one + step, one)):
                     closer = differ < best[x]
                     best[x[closer]], partner[x[closer]] = differ[closer], y[closer]
             step += 1
-        if waiting:
-            yield _distinct_partners(batch, pairs)
         if not every:
             found = np.flatnonzero(best < 1 << 40)
-            order = found[np.lexsort((best[found], member[found]))]
-            order = order[np.concatenate(([True], member[order][1:] != member[order][:-1]))] if len(order) else order
-            yield _partners(batch, order, partner[order], best[order])
-
-
-def _distinct_partners(rows: pa.RecordBatch, pairs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Pairs that several lists of a batch hold, once."""
-    one, two, differ = (np.concatenate(x) for x in zip(*pairs))
-    member = rows.column("member").to_numpy()
-    order = np.lexsort((member[two], member[one]))
-    one, two, differ = one[order], two[order], differ[order]
-    fresh = np.ones(len(one), dtype=bool)
-    fresh[1:] = (member[one][1:] != member[one][:-1]) | (member[two][1:] != member[two][:-1])
-    return _partners(rows, one[fresh], two[fresh], differ[fresh])
+            yield _partners(batch, found, partner[found], best[found])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -346,14 +365,15 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     )
     boundary = light_boundary(signed)
     folder = new_work_dir(documents.sparkSession, "near-duplicate-groups")
-    lists = staged_at(shared_lists(signed, boundary), f"{folder}/lists")
+    lists = staged_at(distinct_lists(staged_at(shared_lists(signed, boundary), f"{folder}/all-lists")), f"{folder}/lists")
+    delete_stage(documents.sparkSession, f"{folder}/all-lists")
     groups = members.select("member", F.col("member").alias("component"))
     ends = ["text_key_a", "component_a", "member_b", "text_key_b", "component_b"]
     schema = "differ long, member_a long, text_key_a long, component_a long, member_b long, text_key_b long, component_b long"
     for step, every in enumerate((False, False, True)):
         marked = lists.join(members.select("member", "text_key", "bitmap").join(groups, "member"), "member")
         mixed = marked.repartition("key").sortWithinPartitions("key", "n_shingles", "member")
-        pairs = mixed.select("key", "n_shingles", "member", "text_key", "component", "bitmap").mapInArrow(lambda b, e=every: _closest(b, e), schema)
+        pairs = mixed.select("key", "n_shingles", "member", "text_key", "component", "bitmap").mapInArrow(lambda b, e=every: _once(_closest(b, e), e), schema)
         if every:
             pairs = pairs.drop("differ").distinct()
         else:
