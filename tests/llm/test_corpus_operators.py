@@ -252,6 +252,25 @@ def test_one_word_does_not_decide_a_whole_page(opening):
     assert pages.main_text(page) == "\n".join(article)
 
 
+@pytest.mark.parametrize("box", ["comments", "sidebar", "advert", "cookie-notice", "newsletter"])
+@pytest.mark.parametrize("paragraphs", [1, 3, 40])
+@pytest.mark.parametrize("place", [0, 2, 4])
+def test_boxes_go_whatever_their_length(box, paragraphs, place):
+    article = [f"<p>{prose(i, 30)}.</p>" for i in range(4)]
+    inside = "".join(f"<p>{prose(i, 40)}.</p>" for i in range(50, 50 + paragraphs))
+    page = "".join([*article[:place], f'<div class="{box}"><div class="text">{inside}</div></div>', *article[place:]])
+    assert pages.main_text(f"<body><h1>Title</h1>{page}") == "\n".join(["Title", *[p[3:-4] for p in article]])
+
+
+def test_misnamed_frames_and_cut_off_tags():
+    article = "\n".join(prose(i, 30) + "." for i in range(3))
+    body = "".join(f"<p>{line}</p>" for line in article.split("\n"))
+    assert pages.main_text(f'<div class="widget-area"><nav><a href="/">Home</a></nav>{body}</div>') == article
+    assert pages.main_text(f'{body}<div id="comments"><article class="comment"><p>{prose(9, 40)}.</p></article></div>') == article
+    assert pages.main_text(f"{body}< 5 apples remain") == f"{article}\n< 5 apples remain"
+    assert pages.main_text(f'{body}<p class="cut') == article
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")

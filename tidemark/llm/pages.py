@@ -42,32 +42,39 @@ BOILERPLATE_WORDS = frozenset(
     "sidebar signup skip social sponsor sponsored subscribe subscription tags teaser toolbar topbar widget complementary contentinfo alert discussion".split()
 )
 CONTENT_WORDS = frozenset("article articlebody body content entry main post story text".split())
+# With one of these, a name tells what the page has or is about, not what the element is: "comments-open", "tag-privacy".
+STATE_WORDS = frozenset("has no is with without open closed enabled disabled tag category topic".split())
 # Smoothness between neighbours, and between blocks of one container.
 NEIGHBOUR, CONTAINER = 0.6, 0.8
 # What an element's tag, and the words in its attributes, say about the text inside.
-TAG_WEIGHT, WORD_WEIGHT = 6.0, 4.0
+TAG_WEIGHT, WORD_WEIGHT = 6.0, 5.0
 
 
 class Mark:
-    """What an element says about the text inside it."""
+    """What an element says about the text inside it.  A frame is one that holds other marked elements."""
 
-    def __init__(self, weight: float, outer: Mark | None):
-        self.weight, self.outer, self.chars, self.evidence = weight, outer, 0, 0.0
+    def __init__(self, tag: str, weight: float, outer: Mark | None):
+        self.tag, self.weight, self.outer, self.frame, self.evidence = tag, weight, outer, False, 0.0
+        while outer and not outer.frame and tag not in ("button", "fieldset"):
+            outer.frame, outer = True, outer.outer
 
 
-def _weigh(marks: list[Mark]) -> None:
-    """Set the evidence of a page's marks: the strongest of each mark and those around it that agree.
+def _weigh(marks: list[Mark], trust_frames: bool) -> None:
+    """Set the evidence of a page's marks, outer ones first.
 
-    A mark on most of the page's text tells little apart, unless it is a content tag.
+    The strongest of the marks that agree counts.  Where they don't, the inner one
+    does, but a mere name can't make content of a part of a boilerplate element.
+    A form around other parts of the page says nothing, nor does the name of any
+    frame unless ``trust_frames``.
     """
-    for mark in reversed(marks):
-        if mark.outer:
-            mark.outer.chars += mark.chars
-    whole = max(1, sum(mark.chars for mark in marks if not mark.outer))
     for mark in marks:
-        mark.evidence = mark.weight if mark.weight == TAG_WEIGHT else mark.weight * (1 - mark.chars / whole)
-        if mark.outer and mark.outer.weight * mark.weight > 0:
-            mark.evidence = max(mark.evidence, mark.outer.evidence, key=abs)
+        named = abs(mark.weight) == WORD_WEIGHT
+        silent = mark.frame and mark.weight < 0 and (mark.tag == "form" or named and not trust_frames)
+        weight, around = 0.0 if silent else mark.weight, mark.outer.evidence if mark.outer else 0.0
+        if weight * around >= 0:
+            mark.evidence = max(weight, around, key=abs)
+        else:
+            mark.evidence = around if named and weight > 0 else weight
 
 
 class Block(NamedTuple):
@@ -91,19 +98,22 @@ def _marks(tag: str, attributes: str) -> tuple[bool, float]:
         elif name in ("hidden", "aria-hidden"):
             hidden |= value.lower() != "false"
         else:
-            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
-            boilerplate |= not BOILERPLATE_WORDS.isdisjoint(words)
-            content |= not CONTENT_WORDS.isdisjoint(words)
-    if tag in CONTENT_TAGS or tag in BOILERPLATE_TAGS:
+            for part in value.split():
+                words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", part).lower()))
+                content |= not CONTENT_WORDS.isdisjoint(words)
+                if STATE_WORDS.isdisjoint(words) and tag not in ("html", "body"):
+                    # An article must be called nothing else, as "comment", to be none.
+                    boilerplate |= bool(words) and words <= BOILERPLATE_WORDS if tag in CONTENT_TAGS else not BOILERPLATE_WORDS.isdisjoint(words)
+    if tag in BOILERPLATE_TAGS or tag in CONTENT_TAGS and not boilerplate:
         return hidden, TAG_WEIGHT if tag in CONTENT_TAGS else -TAG_WEIGHT
     return hidden, -WORD_WEIGHT if boilerplate else WORD_WEIGHT if content else 0.0
 
 
-def blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order, with white space inside them reduced to single spaces."""
+def blocks(page: str) -> tuple[list[Block], list[Mark]]:
+    """The page's blocks of text in order, with white space inside them reduced to single spaces, and its marks."""
     found, parts, linked, links, number = [], [], 0, 0, 0
     # Open elements: tag, number of the element, whether hidden, closest mark.
-    marks = [Mark(0.0, None)]
+    marks = [Mark("", 0.0, None)]
     stack = [("", 0, False, marks[0])]
 
     def end_block() -> None:
@@ -112,7 +122,6 @@ def blocks(page: str) -> list[Block]:
         if text:
             holder = stack[-2] if len(stack) > 1 and stack[-1][0] in SELF_CLOSING | {"h1", "h2", "h3", "h4", "h5", "h6"} else stack[-1]
             found.append(Block(text, min(linked, len(text)), holder[1], stack[-1][2], stack[-1][3], stack[-1][0] in ("h1", "h2", "h3")))
-            stack[-1][3].chars += len(text)
         parts, linked = [], 0
 
     at = 0
@@ -141,12 +150,12 @@ def blocks(page: str) -> list[Block]:
             hidden, weight = _marks(tag, token[4])
             number += 1
             if weight:
-                marks.append(Mark(weight, stack[-1][3]))
+                marks.append(Mark(tag, weight, stack[-1][3]))
             stack.append((tag, number, hidden or stack[-1][2], marks[-1] if weight else stack[-1][3]))
-    parts.append(page[at:] if not page[at:].startswith("<") else "")
+    # A tag that the page's end cuts off is no text.
+    parts.append("" if re.match(r"<[a-zA-Z/!?]", page[at:]) else page[at:])
     end_block()
-    _weigh(marks)
-    return found
+    return found, marks
 
 
 def _costs(block: Block) -> tuple[float, float]:
@@ -215,12 +224,9 @@ def _minimum_cut(source: list[float], sink: list[float], edges: list[tuple[int,
                 tried[head[path.pop() ^ 1]] += 1
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page: its content blocks in page order, one per line."""
-    found = blocks(page or "")
+def _content(found: list[Block]) -> list[str]:
+    """The texts of the blocks that the cut leaves with the content."""
     costs = [_costs(block) for block in found]
-    if all(c[1] == 0 for c in costs):
-        return "\n".join(block.text for block in found)
     edges, last = [], {}
     for i, block in enumerate(found):
         if i:
@@ -228,8 +234,24 @@ def main_text(page: str | None) -> str:
         if block.container in last:
             edges.append((last[block.container], i, CONTAINER))
         last[block.container] = i
+    if all(c[1] == 0 for c in costs):
+        return [block.text for block in found]
     kept = _minimum_cut([c[0] for c in costs], [c[1] for c in costs], edges)
-    return "\n".join(block.text for block, keep in zip(found, kept) if keep)
+    return [block.text for block, keep in zip(found, kept) if keep]
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page: its content blocks in page order, one per line.
+
+    Where the names of elements leave no content at all, those of frames are not trusted.
+    """
+    found, marks = blocks(page or "")
+    for trust_frames in (True, False):
+        _weigh(marks, trust_frames)
+        texts = _content(found)
+        if texts:
+            break
+    return "\n".join(texts)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
