@@ -7,7 +7,8 @@ from table_rows import assert_same_rows, duckdb_rows, tables_dir
 
 from tidemark.plans import event_table, surveillance
 from tidemark.plans.events import validate_trade_events
-from tidemark.plans.live_reports import LiveReports
+from tidemark.plans.events import WIRE_SCHEMA
+from tidemark.plans.live_reports import EVENT_COLUMNS, LiveReports, counted_copies, event_changes
 from tidemark.session import new_work_dir
 
 
@@ -34,3 +35,25 @@ def test_reports_equal_those_over_all_events_so_far(spark):
     assert log[0].updated_rows == 0 and log[1].updated_rows > 0 and log[2].stored_rows == reports.read("instrument_daily_bars").count()
     reports.refresh()
     assert reports.lake.versions() == [1, 2, 3]
+
+
+def test_events_are_counted_without_python(spark):
+    """A call into Python for every event would take most of a delivery's time."""
+    folder = new_work_dir(spark, "test-wire")
+    spark.createDataFrame([], WIRE_SCHEMA).write.parquet(folder)
+    wire = spark.readStream.schema(WIRE_SCHEMA).parquet(folder)
+    plan = counted_copies(wire)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan
+
+
+def test_the_copy_counted_last_is_taken_back(spark):
+    """Made-up copies: one event came with offset 9, then 5, and now 2; another one is new."""
+    copy = f"struct<{', '.join(f'{c}: bigint' for c in EVENT_COLUMNS)}>"
+
+    def at(offset: int) -> tuple:
+        return (offset, *[0] * (len(EVENT_COLUMNS) - 1))
+
+    now = spark.createDataFrame([("a", at(2), at(9)), ("b", at(7), None)], f"event_id string, counted {copy}, earlier {copy}")
+    replaced = spark.createDataFrame([("a", at(5))], f"event_id string, counted {copy}")
+    found = [sorted((r.sign, r.record_offset) for r in event_changes(now, known).collect()) for known in (None, replaced)]
+    assert found == [[(-1, 9), (1, 2), (1, 7)], [(-1, 5), (1, 2), (1, 7)]]

@@ -1,9 +1,10 @@
 """Venue report and price bars kept current while trade events arrive in deliveries.
 
-A stream takes each delivery once.  Its keyed state remembers the first copy of every
-event, so a replay changes nothing, unless its offset is lower than that of the copy
-counted so far: then the old copy is taken back and the new one counted.  These
-changes are added to stored figures that can be summed up:
+A stream takes each delivery once.  Its state holds, for every event, the copy that
+arrived first and the copy with the lowest offset.  So a replay changes nothing, unless
+its offset is lower than that of the copy counted so far: then the old copy is taken
+back and the new one counted.  These changes are added to stored figures that can be
+summed up:
 
 * latencies per venue and day, each with its events, fills and flags,
 * price bars per instrument and day.
@@ -15,59 +16,59 @@ opening or closing price can't be subtracted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.plans.events import WIRE_SCHEMA, validate_trade_events
 from tidemark.plans.surveillance import FILL_STATUSES, utc_date
 from tidemark.sinks.lake import Lake
 from tidemark.streaming.copy import MAX_FILE_AGE
 
-# Offsets and prices travel unchanged; times as microseconds, and what may be null as text.
-EVENT = "record_offset long, venue string, timestamp_utc string, instrument_isin string, order_status string, filled_quantity string, fill_price string, flag_suspicious string, latency_ms string"
-EVENT_COLUMNS = [field.split()[0] for field in EVENT.split(", ")]
+EVENT_COLUMNS = ["record_offset", "venue", "timestamp_utc", "instrument_isin", "order_status", "filled_quantity", "fill_price", "flag_suspicious", "latency_ms"]
 
 VENUE_KEYS = ["venue", "trade_date"]
 BAR_KEYS = ["instrument_isin", "trade_date"]
 VENUE_COUNTS = ["event_count", "filled_count", "suspicious_count"]
 
 
-def _first_copies(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the new copies of an event change: the copy counted so far goes, the first one comes."""
-    rows = [row for batch in batches for row in batch[EVENT_COLUMNS].itertuples(index=False, name=None)]
-    first = min(rows, key=lambda row: row[0])
-    before = state.get if state.exists else None
-    if before is None or first[0] < before[0]:
-        first = (int(first[0]), *first[1:])
-        state.update(first)
-        changes = [(1, *first)] if before is None else [(-1, *before), (1, *first)]
-        yield pd.DataFrame(changes, columns=["sign", *EVENT_COLUMNS])
+def counted_copies(wire: DataFrame) -> DataFrame:
+    """The stream of accepted events of which a micro-batch brought the copy that counts.
 
-
-def event_changes(wire: DataFrame) -> DataFrame:
-    """The stream of accepted events as changes: ``sign`` 1 counts a copy, -1 takes it back."""
+    ``counted`` is that copy.  ``earlier`` is the first copy of an event that was
+    known before, and NULL for a new event.
+    """
     accepted = validate_trade_events(wire).where("status = 'confirmed'")
-    texts = [F.unix_micros("timestamp_utc").cast("string").alias("timestamp_utc") if c == "timestamp_utc" else F.col(c).cast("string") for c in EVENT_COLUMNS[1:]]
     own = F.when(F.col("event_id").isNull(), F.col("record_offset")).alias("own_key")
-    keyed = accepted.select("event_id", own, "record_offset", *texts)
-    changes = keyed.groupBy("event_id", "own_key").applyInPandasWithState(_first_copies, f"sign int, {EVENT}", EVENT, "update", GroupStateTimeout.NoTimeout)
-    return changes.select(
-        "sign",
-        "record_offset",
-        "venue",
-        "instrument_isin",
-        "order_status",
-        F.timestamp_micros(F.col("timestamp_utc").cast("long")).alias("timestamp_utc"),
-        F.col("filled_quantity").cast("int"),
-        F.col("fill_price").cast("double"),
-        F.col("flag_suspicious").cast("boolean"),
-        F.col("latency_ms").cast("int"),
+    # The time of a micro-batch stays the same when it is repeated after a stop.
+    arrived = F.current_timestamp()
+    events = accepted.select("event_id", own, arrived.alias("arrived"), *EVENT_COLUMNS)
+    copies = events.groupBy("event_id", "own_key").agg(
+        F.min(F.struct("record_offset", "arrived", *EVENT_COLUMNS[1:])).alias("counted"),
+        F.min(F.struct("arrived", *EVENT_COLUMNS)).alias("earlier"),
     )
+    new = copies.where(F.col("counted.arrived") == arrived)
+
+    def event(copy: str) -> Column:
+        return F.struct(*[F.col(f"{copy}.{c}") for c in EVENT_COLUMNS])
+
+    return new.select("event_id", event("counted").alias("counted"), F.when(F.col("earlier.arrived") != arrived, event("earlier")).alias("earlier"))
+
+
+def event_changes(copies: DataFrame, replaced: DataFrame | None) -> DataFrame:
+    """What :func:`counted_copies` change: ``sign`` 1 counts a copy, -1 takes it back.
+
+    ``replaced`` holds the copies that took another one's place before
+    (``event_id, counted``); of those of an event, the lowest offset counts until now.
+    """
+    added = copies.select(F.lit(1).alias("sign"), "counted.*")
+    back = copies.where("earlier IS NOT NULL").select("event_id", "earlier")
+    if replaced is not None:
+        latest = replaced.groupBy("event_id").agg(F.min("counted").alias("latest"))
+        back = back.join(latest, "event_id", "left").select(F.coalesce("latest", "earlier").alias("earlier"))
+    return added.union(back.select(F.lit(-1), "earlier.*"))
 
 
 def venue_latencies(changes: DataFrame) -> DataFrame:
@@ -147,11 +148,11 @@ class LiveReports:
     def refresh(self) -> None:
         """Take in every delivery not seen before, then stop."""
         reader = self.spark.readStream.schema(WIRE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
-        query = event_changes(reader.parquet(self.deliveries)).writeStream.foreachBatch(self._apply)
+        query = counted_copies(reader.parquet(self.deliveries)).writeStream.foreachBatch(self._apply)
         query = query.outputMode("update").option("checkpointLocation", f"{self.store}/checkpoint").trigger(availableNow=True).start()
         query.awaitTermination()
 
-    def _apply(self, changes: DataFrame, batch: int) -> None:
+    def _apply(self, copies: DataFrame, batch: int) -> None:
         """Add the changes of a micro-batch to the reports, in one commit."""
         change = self.lake.change()
         if change.notes.get("batch", -1) >= batch:
@@ -159,8 +160,12 @@ class LiveReports:
             return
         day = utc_date("timestamp_utc")
         # Written before anything else, as a micro-batch must be computed once only.
+        change.replace("counted_copies", copies)
+        copies = change.read("counted_copies")
+        changes = event_changes(copies, change.read("replaced_copies") if change.has("replaced_copies") else None)
         change.replace("changes", changes.withColumn("trade_date", day))
         changes = change.read("changes")
+        change.append("replaced_copies", copies.where("earlier IS NOT NULL").select("event_id", "counted"))
         days = [r[0] for r in changes.select(F.coalesce(F.col("trade_date").cast("string"), F.lit(""))).distinct().collect()]
 
         def stored(name: str, schema_of: DataFrame) -> DataFrame:
