@@ -9,6 +9,7 @@ from decimal import Decimal
 from table_rows import assert_same_rows, tables_dir
 
 from tidemark.plans import positions
+from tidemark.plans.events import WIRE_SCHEMA
 from tidemark.session import new_work_dir
 
 
@@ -45,3 +46,12 @@ def test_deliveries_and_restarts_do_not_change_the_book(spark):
         books.append(book.positions().collect())
     assert books[0]
     assert_same_rows(*books)
+
+
+def test_events_are_remembered_without_python(spark):
+    """A call into Python for every event would take most of a delivery's time."""
+    folder = new_work_dir(spark, "test-wire")
+    spark.createDataFrame([], WIRE_SCHEMA).write.parquet(folder)
+    wire = spark.readStream.schema(WIRE_SCHEMA).parquet(folder)
+    plan = positions.new_fills(wire)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan

@@ -13,12 +13,8 @@ only in the range where the closed units end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.plans.events import WIRE_SCHEMA, validate_trade_events
 from tidemark.plans.surveillance import FILL_STATUSES
@@ -32,16 +28,6 @@ OFFSET_RANGE = 100_000
 # Parts of the stored book; a delivery rewrites those of the participants it names.
 BOOK_PARTS = 64
 PRICE = "decimal(20,2)"
-# The quantity is 0 for events that are no fills.
-EVENT = f"record_offset long, participant_id string, instrument_isin string, side string, quantity long, price {PRICE}"
-EVENT_COLUMNS = [field.split()[0] for field in EVENT.split(", ")]
-
-
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first copy of an event not seen before."""
-    if not state.exists:
-        state.update((True,))
-        yield pd.concat([batch.nsmallest(1, "record_offset") for batch in batches]).nsmallest(1, "record_offset")[EVENT_COLUMNS]
 
 
 def new_fills(wire: DataFrame) -> DataFrame:
@@ -55,10 +41,15 @@ def new_fills(wire: DataFrame) -> DataFrame:
     known = price.isNotNull() & F.col("participant_id").isNotNull() & F.col("instrument_isin").isNotNull() & F.col("side").isin("BUY", "SELL")
     filled = known & F.col("order_status").isin(*FILL_STATUSES) & (F.col("filled_quantity") > 0)
     own = F.when(F.col("event_id").isNull(), F.col("record_offset")).alias("own_key")
+    # The quantity is 0 for events that are no fills.
     figures = [F.when(filled, c).otherwise(0).cast(kind).alias(name) for c, kind, name in ((F.col("filled_quantity"), "long", "quantity"), (price, PRICE, "price"))]
-    events = accepted.select("event_id", own, "record_offset", *[F.coalesce(c, F.lit("")).alias(c) for c in (*KEYS, "side")], *figures)
-    first = events.groupBy("event_id", "own_key").applyInPandasWithState(_first_copy, EVENT, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    return first.where("quantity > 0")
+    # An event is new in the micro-batch that brought its first copy; replays in later ones leave that copy in force.
+    # The time of a micro-batch stays the same when it is repeated after a stop.
+    arrived = F.current_timestamp()
+    events = accepted.select("event_id", own, arrived.alias("arrived"), "record_offset", *[F.coalesce(c, F.lit("")).alias(c) for c in (*KEYS, "side")], *figures)
+    copy = F.struct("arrived", "record_offset", *KEYS, "side", "quantity", "price")
+    first = events.groupBy("event_id", "own_key").agg(F.min(copy).alias("first"))
+    return first.where(F.col("first.arrived") == arrived).select("first.*").drop("arrived").where("quantity > 0")
 
 
 def closed_units(fills: DataFrame) -> DataFrame:
@@ -99,7 +90,7 @@ class TradingBook:
         """Take in every delivery not seen before, then stop."""
         reader = self.spark.readStream.schema(WIRE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
         query = new_fills(reader.parquet(self.deliveries)).writeStream.foreachBatch(self._apply)
-        query = query.outputMode("append").option("checkpointLocation", f"{self.store}/checkpoint").trigger(availableNow=True).start()
+        query = query.outputMode("update").option("checkpointLocation", f"{self.store}/checkpoint").trigger(availableNow=True).start()
         query.awaitTermination()
 
     def _apply(self, fills: DataFrame, batch: int) -> None:
