@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from table_rows import assert_same_rows, duckdb_rows, tables_dir
 
@@ -45,3 +46,14 @@ def test_the_index_answers_like_a_full_search(spark):
     for query in (search.QUERY, "Customer", "no such words xyzzy"):
         expected = search.search_documents(docs, query).select("search_rank", "doc_id", "score").collect()
         assert_same_rows(search_index.search_index(spark, store, query).collect(), expected)
+
+
+def test_blocks_of_the_index_hand_on_the_best_alone(spark, monkeypatch):
+    for name, size in (("BLOCK_DOCUMENTS", 7), ("BLOCK_SEARCHES", 9), ("SEARCHES_AT_ONCE", 2)):
+        monkeypatch.setattr(search_index, name, size)
+    searches = pa.table({"query": ["a b", "b", "c"]})
+    postings = pa.table({"term": ["a"] * 9 + ["b"] * 3, "doc_id": [*range(9), 4, 8, 2], "part": [0.5] * 9 + [1.0] * 3})
+    found = search_index._best_of_block(4)(searches, postings).to_pylist()
+    assert [tuple(r.values()) for r in found] == [("a b", 2, 1.5), ("a b", 4, 1.5), ("a b", 8, 1.5), ("a b", 0, 0.5), ("b", 2, 1.0), ("b", 4, 1.0), ("b", 8, 1.0)]
+    got = search_index.run_related_compliance_notes(spark, tables_dir()).collect()
+    assert_same_rows(got, duckdb_rows(search_index.RELATED_COMPLIANCE_NOTES_SQL, tables_dir(), ["compliance_docs"]))
