@@ -57,3 +57,10 @@ def test_blocks_of_the_index_hand_on_the_best_alone(spark, monkeypatch):
     assert [tuple(r.values()) for r in found] == [("a b", 2, 1.5), ("a b", 4, 1.5), ("a b", 8, 1.5), ("a b", 0, 0.5), ("b", 2, 1.0), ("b", 4, 1.0), ("b", 8, 1.0)]
     got = search_index.run_related_compliance_notes(spark, tables_dir()).collect()
     assert_same_rows(got, duckdb_rows(search_index.RELATED_COMPLIANCE_NOTES_SQL, tables_dir(), ["compliance_docs"]))
+
+
+def test_ids_are_counted_without_lists_of_cells(spark):
+    """Comparing all cells of an id with one another takes a time that grows with the square of their number."""
+    tables = [spark.read.parquet(f"{tables_dir('sf0.001')}/{name}.parquet") for name in ("sales_transactions", "sales_customers")]
+    plan = sales_levels.sales_measures_by_level(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_set" not in plan and "array_distinct" not in plan

@@ -47,10 +47,10 @@ def sales_measures_by_level(tx: DataFrame, customers: DataFrame) -> DataFrame:
     none = F.lit(None).cast("bigint")
     parts = [cells.select(groups, "quantity", "revenue", "priced", none.alias("transactions"), none.alias("customers"))]
     for column, counts in (("transactionID", [F.lit(1), none]), ("customerID", [none, F.lit(1)])):
-        # An id occurs in no more cells than there are.
-        owners = lines.where(F.col(column).isNotNull()).groupBy(column).agg(F.collect_set(F.struct(*DIMENSIONS)).alias("cells"))
-        reached = F.array_distinct(F.flatten(F.transform("cells", lambda c: _level_keys(c, kinds))))
-        parts.append(owners.select(F.explode(reached).alias("group"), none, F.lit(None).cast("decimal(18,2)"), none, *counts))
+        # Each id with its cells comes to one task, which then counts it once per group without another shuffle.
+        owned = lines.where(F.col(column).isNotNull()).select(column, *DIMENSIONS).distinct().repartition(column)
+        reached = owned.select(column, groups).distinct()
+        parts.append(reached.select("group", none, F.lit(None).cast("decimal(18,2)"), none, *counts))
     totals = reduce(DataFrame.union, parts).groupBy("group").agg(
         F.coalesce(F.sum("transactions"), F.lit(0)).alias("total_transactions"),
         F.coalesce(F.sum("customers"), F.lit(0)).alias("unique_customers"),
