@@ -24,7 +24,10 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +37,9 @@ TRADING_DAYS = 252
 PERIOD_DAYS = 90
 CONFIDENCE_LEVEL = 0.95
 PORTFOLIO = "PORTFOLIO"
+# Tickers that a task compares with as many others, of which it takes some at a time.
+BLOCK_TICKERS = 1024
+TICKERS_AT_ONCE = 256
 
 METHODOLOGY = (
     "historical simulation over the last {period} calendar days: daily simple returns; "
@@ -160,22 +166,74 @@ def value_at_risk_backtest(prices: DataFrame, period_days: int = PERIOD_DAYS, co
     return tested.select("ticker", "day", "daily_return", "value_at_risk", breach.alias("breach"))
 
 
+def _common_moves(x: np.ndarray, y: np.ndarray) -> tuple[float, float | None]:
+    """Covariance and correlation of two tickers' returns on their common days."""
+    both = ~np.isnan(x) & ~np.isnan(y)
+    x, y = x[both], y[both]
+    moves = (x.min() < x.max()) and (y.min() < y.max())
+    u, v = x - x.mean(), y - y.mean()
+    return (u @ v) / (len(x) - 1), (u @ v) / np.sqrt((u @ u) * (v @ v)) if moves else None
+
+
+def _block_correlations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare every ticker of one block with every ticker of another, or of the same, as matrices."""
+    rows = pa.Table.from_batches(list(batches))
+    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+    coded = rows["ticker"].combine_chunks().dictionary_encode()
+    names = coded.dictionary.to_pylist()
+    # Python compares text by code points, which is the order of its UTF-8 bytes.
+    place = np.empty(len(names), dtype=np.int64)
+    place[sorted(range(len(names)), key=names.__getitem__)] = np.arange(len(names))
+    ticker, block = place[coded.indices.to_numpy()], rows["block"].to_numpy()
+    day = np.unique(rows["day"].to_numpy(), return_inverse=True)[1]
+    returns = np.full((len(names), day.max() + 1), np.nan)
+    returns[ticker, day] = rows["r"].to_numpy()
+    names = np.array(sorted(names), dtype=object)
+    known = ~np.isnan(returns)
+    # Returns too large to be squared are compared pair by pair.
+    extreme = (np.abs(np.where(known, returns, 0)) > 1e100).any(axis=1)
+    plain = np.where(known & ~extreme[:, None], returns, 0)
+    plain = np.where(known, plain - (plain.sum(axis=1) / known.sum(axis=1))[:, None], 0)
+    known = known.astype(float)
+    right = np.unique(ticker[block == high])
+    left = np.unique(ticker[block == low])
+    for rest in np.split(left, range(TICKERS_AT_ONCE, len(left), TICKERS_AT_ONCE)):
+        n = known[rest] @ known[right].T
+        a, b = np.nonzero((n >= 2) & ((rest[:, None] < right) if low == high else True))
+        if not len(a):
+            continue
+        count = n[a, b]
+        x, y = (m[a, b] for m in (plain[rest] @ known[right].T, known[rest] @ plain[right].T))
+        xx, yy = (m[a, b] for m in ((plain[rest] ** 2) @ known[right].T, known[rest] @ (plain[right] ** 2).T))
+        covariance = ((plain[rest] @ plain[right].T)[a, b] - x * y / count) / (count - 1)
+        spread_x, spread_y = xx - x * x / count, yy - y * y / count
+        # Hardly any movement on the common days: sums of squares can't tell it from none.
+        unsure = (spread_x <= 1e-6 * xx) | (spread_y <= 1e-6 * yy) | extreme[rest[a]] | extreme[right[b]]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            correlation = covariance * (count - 1) / np.sqrt(spread_x * spread_y)
+        null = np.zeros(len(a), dtype=bool)
+        for i in np.flatnonzero(unsure):
+            with np.errstate(all="ignore"):
+                covariance[i], exact = _common_moves(returns[rest[a[i]]], returns[right[b[i]]])
+            null[i], correlation[i] = exact is None, exact or 0.0
+        first, second = np.minimum(rest[a], right[b]), np.maximum(rest[a], right[b])
+        columns = [pa.array(names[first], pa.string()), pa.array(names[second], pa.string()), pa.array(count.astype(np.int64)), pa.array(covariance), pa.array(correlation, mask=null)]
+        yield pa.RecordBatch.from_arrays(columns, names=["ticker_a", "ticker_b", "n_days", "covariance", "correlation"])
+
+
 def ticker_correlations(prices: DataFrame) -> DataFrame:
     """How the daily returns of every two tickers move together on their common days.
 
-    Tickers meet by day, so the work grows with the pairs that are asked for.
+    Every pair is asked for, so tickers are compared in blocks: a task gets the
+    returns of two blocks and finds all of their pairs by products of matrices.
     """
     closes = resolved_closes(prices).filter((F.col("close") > 0) & (F.col("close") <= sys.float_info.max))
     change = F.col("close") / F.lag("close").over(Window.partitionBy("ticker").orderBy("day")) - 1
-    returns = closes.select("day", "ticker", change.alias("r")).dropna()
-    other = returns.select("day", F.col("ticker").alias("ticker_b"), F.col("r").alias("s"))
-    pairs = returns.withColumnRenamed("ticker", "ticker_a").join(other, "day").where("ticker_a < ticker_b").groupBy("ticker_a", "ticker_b")
-    moves = pairs.agg(
-        F.count(F.lit(1)).alias("n_days"),
-        F.covar_samp("r", "s").alias("covariance"),
-        F.when((F.min("r") < F.max("r")) & (F.min("s") < F.max("s")), F.corr("r", "s")).alias("correlation"),
-    )
-    return moves.where("n_days >= 2")
+    returns = closes.select(F.unix_date("day").alias("day"), "ticker", change.alias("r")).dropna()
+    blocks = F.ceil(prices.agg(F.approx_count_distinct("ticker")).scalar() / BLOCK_TICKERS)
+    rows = returns.withColumn("block", F.pmod(F.xxhash64("ticker"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    pairs = rows.select("ticker", "day", "r", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return pairs.groupBy("low", "high").applyInArrow(_block_correlations, "ticker_a string, ticker_b string, n_days long, covariance double, correlation double")
 
 
 def run_ticker_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
