@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from tidemark.llm import phrases
+from tidemark.session import new_work_dir
 
 
 def expected(rows, min_count=10, top=2000):
@@ -77,3 +81,16 @@ def test_scores_of_large_counts_are_exact(spark):
 
 def test_no_documents(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_few_blocks_are_held_at_once(spark, monkeypatch):
+    """The files of the relation, caught before they are deleted, have groups of a few blocks each."""
+    monkeypatch.setattr(phrases, "delete_stage", lambda spark, path: None)
+    monkeypatch.setattr(phrases, "_occurrences", lambda batches, make=phrases._occurrences: (row for batch in batches for i in range(batch.num_rows) for row in make(iter([batch.slice(i, 1)]))))
+    folder = new_work_dir(spark, "test-blocks")
+    texts = spark.createDataFrame([("one two three", "en")] * 30, "text string, lang string").coalesce(1)
+    phrases.frequent_phrases(texts, folder)
+    for stage in ("words", "occurrences-1", "occurrences-2"):
+        files = [pq.ParquetFile(path).metadata for path in glob.glob(f"{folder.removeprefix('file:')}/{stage}/*.parquet")]
+        assert sum(f.num_rows for f in files) == 30
+        assert all(f.row_group(i).num_rows <= phrases.BLOCKS_AT_ONCE for f in files for i in range(f.num_row_groups))

@@ -17,9 +17,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return staged_at(df, new_work_dir(df.sparkSession, purpose))
 
 
-def staged_at(df: DataFrame, path: str) -> DataFrame:
-    """:func:`staged` in a new folder that the caller names, so that it can delete it."""
-    df.write.parquet(path)
+def staged_at(df: DataFrame, path: str, rows_at_once: int | None = None) -> DataFrame:
+    """:func:`staged` in a new folder that the caller names, so that it can delete it.
+
+    Tasks hold ``rows_at_once`` rows in memory while they write or read the table.
+    Rows of several megabytes need it, as Parquet measures its groups only now and then.
+    """
+    options = {} if rows_at_once is None else {"parquet.block.row.count.limit": str(rows_at_once)}
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

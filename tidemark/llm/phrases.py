@@ -37,6 +37,8 @@ UNKNOWN_LANGUAGE = "und"
 
 # Bytes of text in a block; bounds a task's working memory.
 BLOCK_BYTES = 4 << 20
+# Blocks that a task holds while it stores or reads the relation.
+BLOCKS_AT_ONCE = 4
 # Rows that a task hands back at once.
 OUTPUT_ROWS = 1 << 15
 # Bits of the filter that stands for the frequent phrases of a pass.
@@ -176,7 +178,7 @@ def frequent_phrases(documents: DataFrame, folder: str, text: str = "text", lang
     spark = documents.sparkSession
     language = F.coalesce(F.col(f"`{lang}`"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
     rows = documents.select(language, F.col(f"`{text}`").alias("text"))
-    relation = staged_at(rows.mapInArrow(_occurrences, RELATION), f"{folder}/words")
+    relation = staged_at(rows.mapInArrow(_occurrences, RELATION), f"{folder}/words", BLOCKS_AT_ONCE)
     totals = staged_at(relation.groupBy("lang").agg(F.sum("n_words").alias("n_words")), f"{folder}/languages")
     path, frequent = f"{folder}/words", []
     for size in range(1, max_words + 1):
@@ -187,7 +189,7 @@ def frequent_phrases(documents: DataFrame, folder: str, text: str = "text", lang
         if size < max_words:
             bits = spark.sparkContext.broadcast(_frequent_filter(frequent[-1], size))
             kept = relation.mapInArrow(lambda batches, size=size, bits=bits: _keep_frequent(batches, size, bits), RELATION)
-            relation = staged_at(kept, f"{folder}/occurrences-{size}")
+            relation = staged_at(kept, f"{folder}/occurrences-{size}", BLOCKS_AT_ONCE)
             bits.destroy()
             delete_stage(spark, path)
             path = f"{folder}/occurrences-{size}"
