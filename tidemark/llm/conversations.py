@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -162,21 +162,25 @@ def _written(digest: hashlib._Hash, state: int, edits: str, role: str, text: str
     return longer
 
 
-def _repair(batches: Iterator[pd.DataFrame], folder: str) -> Iterator[pd.DataFrame]:
-    names = ["conversation", *[c.split()[0] for c in REPORT.split(", ")]]
+def _reports(done: list[tuple]) -> pa.RecordBatch:
+    kinds = {"conversation": pa.string(), **{name: pa.int64() if kind == "long" else pa.string() for name, kind in (c.split() for c in REPORT.split(", "))}}
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in done], kind) for i, kind in enumerate(kinds.values())], names=list(kinds))
+
+
+def _repair(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     now = None
     for batch in batches:
         done = []
-        for key, present, turn, role, text, fault in batch.itertuples(index=False, name=None):
+        for key, present, turn, role, text, fault in zip(*[column.to_pylist() for column in batch.columns]):
             if now is None or key != now.key:
                 if now is not None:
                     done.append(now.report())
                 now = _Conversation(key, folder)
             if present:
-                now.add(None if turn is None else int(turn), role, text, fault)
-        yield pd.DataFrame(done, columns=names)
+                now.add(turn, role, text, fault)
+        yield _reports(done)
     if now is not None:
-        yield pd.DataFrame([now.report()], columns=names)
+        yield _reports([now.report()])
 
 
 def _turns(conversations: DataFrame, key: str, turn: str, role: str, text: str) -> DataFrame:
@@ -219,9 +223,8 @@ def plan_repairs(
         rows = rows.union(expected.select(F.col(f"`{key}`").cast("string")).distinct().select("*", F.lit(False), *empty))
     # The order of equal turns matches the window's: a duplicate follows the turn it repeats.
     order = [F.asc_nulls_first("key"), "present", F.asc_nulls_first("turn"), "role", "text", F.col("fault") == "duplicate"]
-    # Numbers that may be null travel as text, which pandas leaves as it is.
-    ordered = rows.repartition("key").sortWithinPartitions(*order).withColumn("turn", F.col("turn").cast("string"))
-    found = ordered.mapInPandas(lambda batches: _repair(batches, folder), f"conversation string, {REPORT}")
+    ordered = rows.repartition("key").sortWithinPartitions(*order)
+    found = ordered.mapInArrow(lambda batches: _repair(batches, folder), f"conversation string, {REPORT}")
     return found.select(F.col("conversation").cast(kind).alias(key), *found.columns[1:])
 
 
