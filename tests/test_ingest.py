@@ -247,3 +247,23 @@ def test_stored_schema_only_grows(spark, workdir):
     _write(landing, "a.csv", ["z,b,a", "1,2,3"], 1_600_000_000)
     rows = infer_header_schema(spark, landing, state).orderBy("position").collect()
     assert [r.column_name for r in rows] == stored_columns(spark, state) == ["a", "b", "z"]
+
+
+def _land_many(folder, files: int) -> list[str]:
+    folder.mkdir()
+    for i in range(files):
+        (folder / f"{i}.csv").write_text(f"product_id,volume_eur\nP{i},{i}\n")
+    return [str(folder / f"{i}.csv") for i in range(files)]
+
+
+def test_many_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    paths = _land_many(tmp_path / "landing", 100)
+    spark.sparkContext.setJobGroup("look-up", "look up the files of a long list")
+    try:
+        groups = file_sources.group_by_header(file_sources.file_headers(spark, paths).collect())
+        assert file_sources.read_csv_by_header(spark, groups, ["product_id"]).count() == 100
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("look-up") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) < 100
