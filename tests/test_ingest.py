@@ -267,3 +267,19 @@ def test_many_files_are_looked_up_in_few_tasks(spark, tmp_path):
     tracker = spark.sparkContext.statusTracker()
     stages = [s for job in tracker.getJobIdsForGroup("look-up") for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages if tracker.getStageInfo(s)) < 100
+
+
+def test_refresh_looks_up_landed_files_in_few_tasks(spark, tmp_path, monkeypatch):
+    name, seen, ingest = "spark.sql.sources.parallelPartitionDiscovery.parallelism", [], DriftIngest._ingest_batch
+
+    def watched(job, files, batch_id):
+        seen.append(int(spark.conf.get(name)))
+        ingest(job, files, batch_id)
+
+    monkeypatch.setattr(DriftIngest, "_ingest_batch", watched)
+    _land_many(tmp_path / "landing", 40)
+    before = spark.conf.get(name)
+    (total,) = trades.landed_trades_refresh(spark, str(tmp_path / "landing"), str(tmp_path / "store")).collect()
+    assert (total.row_count, total.product_count, int(total.total_volume_eur)) == (40, 40, sum(range(40)))
+    assert seen and max(seen) <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(name) == before
