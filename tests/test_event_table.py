@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 from table_rows import assert_same_rows, duckdb_rows, tables_dir
 
 from tidemark.plans import event_table, surveillance
 from tidemark.plans.events import validate_trade_events
-from tidemark.plans.events import WIRE_SCHEMA
+from tidemark.plans.events import TRADE_EVENT_SCHEMA, WIRE_SCHEMA
 from tidemark.plans.live_reports import EVENT_COLUMNS, LiveReports, counted_copies, event_changes
 from tidemark.session import new_work_dir
+from tidemark.sinks.lake import Lake
 
 
 def test_versions_hold_all_weeks_before_them(spark):
@@ -17,6 +20,34 @@ def test_versions_hold_all_weeks_before_them(spark):
     assert_same_rows(found, duckdb_rows(event_table.EVENT_TABLE_UPKEEP_SQL, tables_dir("sf0.001"), ["trade_events_wire"]))
 
 
+def test_summary_reads_shared_files_once(spark):
+    """Made-up events: each of three versions adds one, and the last repeats the first."""
+    lake = Lake(spark, new_work_dir(spark, "test-versions"))
+    names = TRADE_EVENT_SCHEMA.fieldNames()
+    for number, ids in enumerate((["a"], ["b", None], ["c", "a"]), 1):
+        rows = spark.createDataFrame([(i, 10 * number) for i in ids], "event_id string, filled_quantity int")
+        events = rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(TRADE_EVENT_SCHEMA[c].dataType).alias(c) for c in names])
+        event_table.append_week(lake, datetime.date(2026, 1, 5) + datetime.timedelta(weeks=number), events)
+    summary = event_table.version_summary(lake)
+    found = [(r.version, r.row_count, r.event_count, r.filled_quantity) for r in summary.orderBy("version").collect()]
+    assert found == [(1, 1, 1, 10), (2, 3, 2, 50), (3, 5, 3, 110)]
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3
+
+
+def test_records_are_checked_once(spark):
+    """Every call of the check adds its records to a counter."""
+    checked = spark.sparkContext.accumulator(0)
+    wire = spark.read.schema(WIRE_SCHEMA).parquet(f"{tables_dir('sf0.001')}/trade_events_wire.parquet")
+
+    def counted(batches):
+        for batch in batches:
+            checked.add(batch.num_rows)
+            yield batch
+
+    event_table.append_weeks(wire.mapInArrow(counted, wire.schema), Lake(spark, new_work_dir(spark, "test-once")))
+    assert checked.value == wire.count()
+
+
 def test_reports_equal_those_over_all_events_so_far(spark):
     root = new_work_dir(spark, "test-live")
     wire = spark.read.parquet(f"{tables_dir('sf0.001')}/trade_events_wire.parquet").where("record_offset % 3 < 2")

@@ -7,7 +7,6 @@ latest versions stay readable, so neither files nor versions pile up.
 from __future__ import annotations
 
 import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +37,12 @@ def append_week(lake: Lake, week: datetime.date, events: DataFrame, keep: int =
 
 def append_weeks(wire: DataFrame, lake: Lake, keep: int = KEPT_VERSIONS) -> None:
     """Append the accepted records week by week (Monday to Sunday of their arrival)."""
-    week = F.to_date(F.date_trunc("week", "received_at"))
-    arrived = wire.select("record_offset", week.alias("week"))
-    accepted = validate_trade_events(wire).where("status = 'confirmed'").join(arrived, "record_offset")
-    # Written once, sorted by week, so that each append reads its own rows only.
+    week = F.to_date(F.date_trunc("week", "received_at")).alias("week")
+    accepted = validate_trade_events(wire, keep=["received_at"]).where("status = 'confirmed'").select("*", week)
+    # Written once, sorted by week, so that each append reads its own rows only.  Records
+    # are checked once: a range partitioning would check them all for its sample too.
     staged = f"{new_work_dir(wire.sparkSession, 'event-weeks')}/accepted"
-    accepted.repartitionByRange("week").sortWithinPartitions("week").write.parquet(staged)
+    accepted.hint("rebalance", "week").sortWithinPartitions("week").write.parquet(staged)
     accepted = wire.sparkSession.read.schema(accepted.schema).parquet(staged)
     # One row per week.
     for (day,) in accepted.select("week").distinct().orderBy("week").collect():
@@ -51,18 +50,29 @@ def append_weeks(wire: DataFrame, lake: Lake, keep: int = KEPT_VERSIONS) -> None
 
 
 def version_summary(lake: Lake) -> DataFrame:
-    """Rows, distinct events and filled quantity of every version that can still be read."""
-    rows = []
-    for version in lake.versions():
-        counts = lake.read(TABLE, version=version).agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("event_id").alias("event_count"),
-            F.sum("filled_quantity").alias("filled_quantity"),
+    """Rows, distinct events and filled quantity of every version that can still be read.
+
+    Versions share most of their files, so these are read once for all of them.
+    """
+    versions = lake.versions()
+    if not versions:
+        return lake.spark.createDataFrame([], "version int, last_week date, row_count bigint, event_count bigint, filled_quantity bigint")
+    held = {v: F.array_contains("versions", v) for v in versions}
+    events = lake.read_versions(TABLE, versions).groupBy("event_id").agg(
+        *[F.count_if(held[v]).alias(f"rows_{v}") for v in versions],
+        *[F.sum(F.when(held[v], F.col("filled_quantity"))).alias(f"filled_{v}") for v in versions],
+    )
+    summaries = [
+        F.struct(
+            F.lit(v).alias("version"),
+            F.lit(lake.state(v)["notes"]["last_week"]).cast("date").alias("last_week"),
+            F.coalesce(F.sum(f"rows_{v}"), F.lit(0)).alias("row_count"),
+            F.count_if(F.col("event_id").isNotNull() & (F.col(f"rows_{v}") > 0)).alias("event_count"),
+            F.sum(f"filled_{v}").alias("filled_quantity"),
         )
-        week = F.lit(lake.state(version)["notes"]["last_week"]).cast("date").alias("last_week")
-        rows.append(counts.select(F.lit(version).alias("version"), week, *counts.columns))
-    empty = "version int, last_week date, row_count bigint, event_count bigint, filled_quantity bigint"
-    return reduce(DataFrame.union, rows) if rows else lake.spark.createDataFrame([], empty)
+        for v in versions
+    ]
+    return events.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def run_event_table_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
