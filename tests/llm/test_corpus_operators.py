@@ -313,3 +313,13 @@ def test_the_first_of_overlapping_repeats_stays_whole(spark):
     text = "\n".join("abababa") + "\nend"
     found = lines.remove_repeated_lines(table(spark, [(1, text)])).first()
     assert found.text == "a\nb\na\nb\nend"
+
+
+def test_sets_look_for_partners_in_a_few_of_their_lists(spark):
+    """Set 1 is in 50 lists and set 2 in 3; the partners found must not grow with the number of lists."""
+    lists = spark.createDataFrame([(k, 1, 9) for k in range(50)] + [(k, 2, 9) for k in range(3)], "key long, member long, n_shingles long")
+    marked = near_duplicates.asked_lists(lists).collect()
+    asked = {(member, column): {r.key for r in marked if r.member == member and r[column]} for member in (1, 2) for column in ("asks_0", "asks_1")}
+    assert len(marked) == 53 and asked[2, "asks_0"] == asked[2, "asks_1"] == {0, 1, 2}
+    assert len(asked[1, "asks_0"]) == len(asked[1, "asks_1"]) == near_duplicates.LISTS_ASKED
+    assert not asked[1, "asks_0"] & asked[1, "asks_1"]

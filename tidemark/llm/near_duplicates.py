@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import text as tx
@@ -42,6 +42,8 @@ LARGEST_LIGHT = 256
 COMPARISON_COST = 0.05
 # Members of a list that a set is compared with while groups are merged.
 NEIGHBOURS = 128
+# Lists in which a set looks for its closest partner, in each search that merges groups.
+LISTS_ASKED = 8
 # Candidate pairs that a task holds before it passes them on.
 PAIRS_AT_ONCE = 1 << 20
 # Buckets of text keys by which the texts to confirm are picked from the table.
@@ -229,6 +231,19 @@ def distinct_lists(lists: DataFrame) -> DataFrame:
     return lists.join(held.groupBy(*names).agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
 
 
+def asked_lists(lists: DataFrame) -> DataFrame:
+    """Mark the lists in which a set looks for its closest partner, as ``asks_0`` and ``asks_1``.
+
+    The lists of a large group of near copies hold nearly the same sets, so a few
+    of them tell as much as all.  They are picked by a hash, so that both searches
+    of a set with many lists use different ones.
+    """
+    own = Window.partitionBy("member")
+    place = F.row_number().over(own.orderBy(F.xxhash64("key"), "key"))
+    placed = lists.withColumns({"place": place, "lists": F.count(F.lit(1)).over(own)})
+    return placed.select("key", "member", "n_shingles", (F.col("place") <= LISTS_ASKED).alias("asks_0"), (F.col("place") > F.col("lists") - LISTS_ASKED).alias("asks_1"))
+
+
 def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup sorted rows so that no list is divided between two batches."""
     held: list[pa.RecordBatch] = []
@@ -281,7 +296,9 @@ def _fresh(batches: list[pa.RecordBatch], every: bool) -> pa.RecordBatch:
 
 
 def _closest(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
-    """Partners in other groups that a bitmap does not rule out: the closest of each set, or every one.
+    """Partners in other groups that a bitmap does not rule out: the closest of each set that asks, or every one.
+
+    Without a column ``asks``, all sets ask.
 
     Two sets that reach the threshold differ in at most (a + b) * (100 - p) / (100 + p)
     elements, and their bitmaps in no more bits than that.
@@ -313,7 +330,8 @@ def _closest(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.Reco
                     best[x[closer]], partner[x[closer]] = differ[closer], y[closer]
             step += 1
         if not every:
-            found = np.flatnonzero(best < 1 << 40)
+            asking = batch.column("asks").to_numpy(zero_copy_only=False) if "asks" in batch.schema.names else True
+            found = np.flatnonzero((best < 1 << 40) & asking)
             yield _partners(batch, found, partner[found], best[found])
 
 
@@ -365,15 +383,16 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     )
     boundary = light_boundary(signed)
     folder = new_work_dir(documents.sparkSession, "near-duplicate-groups")
-    lists = staged_at(distinct_lists(staged_at(shared_lists(signed, boundary), f"{folder}/all-lists")), f"{folder}/lists")
+    lists = staged_at(asked_lists(distinct_lists(staged_at(shared_lists(signed, boundary), f"{folder}/all-lists"))), f"{folder}/lists")
     delete_stage(documents.sparkSession, f"{folder}/all-lists")
     groups = members.select("member", F.col("member").alias("component"))
     ends = ["text_key_a", "component_a", "member_b", "text_key_b", "component_b"]
     schema = "differ long, member_a long, text_key_a long, component_a long, member_b long, text_key_b long, component_b long"
     for step, every in enumerate((False, False, True)):
-        marked = lists.join(members.select("member", "text_key", "bitmap").join(groups, "member"), "member")
+        asks = F.lit(True) if every else F.col(f"asks_{step}")
+        marked = lists.select("key", "member", "n_shingles", asks.alias("asks")).join(members.select("member", "text_key", "bitmap").join(groups, "member"), "member")
         mixed = marked.repartition("key").sortWithinPartitions("key", "n_shingles", "member")
-        pairs = mixed.select("key", "n_shingles", "member", "text_key", "component", "bitmap").mapInArrow(lambda b, e=every: _once(_closest(b, e), e), schema)
+        pairs = mixed.select("key", "n_shingles", "member", "text_key", "component", "bitmap", "asks").mapInArrow(lambda b, e=every: _once(_closest(b, e), e), schema)
         if every:
             pairs = pairs.drop("differ").distinct()
         else:
