@@ -323,3 +323,12 @@ def test_sets_look_for_partners_in_a_few_of_their_lists(spark):
     assert len(marked) == 53 and asked[2, "asks_0"] == asked[2, "asks_1"] == {0, 1, 2}
     assert len(asked[1, "asks_0"]) == len(asked[1, "asks_1"]) == near_duplicates.LISTS_ASKED
     assert not asked[1, "asks_0"] & asked[1, "asks_1"]
+
+
+def test_languages_take_each_text_to_python_once(spark):
+    docs = spark.createDataFrame([(1, "ein Satz und noch ein Wort", "de"), (2, "one more word and the rest", "en"), (3, None, None)], "doc_id long, text string, lang string")
+    found = language.identify_language(docs, language.learn_profiles(docs), columns=("doc_id", "text"))
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert "MapInArrow" in plan and "identified_text" not in plan
+    rows = {r.doc_id: (r.text, r.lang_pred) for r in found.collect()}
+    assert rows == {1: ("ein Satz und noch ein Wort", "de"), 2: ("one more word and the rest", "en"), 3: (None, "und")}

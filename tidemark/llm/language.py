@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm import text as tx
 from tidemark.sources.tables import table_scan
@@ -27,6 +28,8 @@ PROFILE_SIZE = 300
 # About how many documents of a language its profile is learnt from.
 SAMPLE_ROWS = 1000
 TABLE_SLOTS = 1 << 20
+# Bytes of text whose n-grams are held at once; each takes about a hundred bytes of memory.
+TEXT_AT_ONCE = 1 << 18
 
 
 class Profiles(NamedTuple):
@@ -78,7 +81,7 @@ def _ngrams(row: np.ndarray, letters: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in tx.slices(whole, "text"):
+        for batch in tx.slices(whole, "text", TEXT_AT_ONCE):
             names = batch.column("lang").dictionary_encode()
             language = names.indices.to_numpy()
             row, letters = _letter_runs(batch.column("text"))
@@ -130,13 +133,14 @@ def _slots(grams: bytes) -> tuple[np.ndarray, np.uint64] | None:
     return None
 
 
-def _identify(batches: Iterator[pa.RecordBatch], profiles: Profiles) -> Iterator[pa.RecordBatch]:
+def _identify(batches: Iterator[pa.RecordBatch], profiles: Profiles, text: str, columns: int) -> Iterator[pa.RecordBatch]:
+    """The first ``columns`` columns of each row, with the language of its ``text``."""
     grams, width = profiles.grams, len(profiles.grams)
     step = max(1, COUNTS_AT_ONCE // max(1, width))
     for whole in batches:
-        for batch in (part.slice(i, step) for part in tx.slices(whole, "identified_text") for i in range(0, part.num_rows, step)):
+        for batch in (part.slice(i, step) for part in tx.slices(whole, text, TEXT_AT_ONCE) for i in range(0, part.num_rows, step)):
             rows = batch.num_rows
-            row, letters = _letter_runs(batch.column("identified_text"))
+            row, letters = _letter_runs(batch.column(text))
             lettered = np.bincount(row[letters != 0], minlength=rows) > 0
             names, scores = np.full(rows, UNKNOWN, dtype=object), np.zeros(rows)
             if width:
@@ -159,8 +163,8 @@ def _identify(batches: Iterator[pa.RecordBatch], profiles: Profiles) -> Iterator
                 others = np.sort(distance, axis=1)
                 rival = others[:, min(1, others.shape[1] - 1)]
                 scores[lettered] = np.where(rival > 0, 1 - others[:, 0] / np.maximum(rival, 1), 0.0)[lettered]
-            new = {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)}
-            yield pa.RecordBatch.from_arrays([new.get(n, batch.column(i)) for i, n in enumerate(batch.schema.names)], names=batch.schema.names)
+            found = [*batch.columns[:columns], pa.array(names, pa.string()), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays(found, names=[*batch.schema.names[:columns], "lang_pred", "score"])
 
 
 def identify_language(documents: DataFrame, profiles: Profiles, text: str = "text", columns: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -171,13 +175,12 @@ def identify_language(documents: DataFrame, profiles: Profiles, text: str = "tex
     every text if no language was learnt.  Equal distances go to the first language
     by name.  Repeated rows are each answered; other columns are ignored.
     """
-    rows = documents.select(
-        *[F.col(f"`{c}`") for c in columns],
-        F.col(f"`{text}`").alias("identified_text"),
-        F.lit("").alias("lang_pred"),
-        F.lit(0.0).alias("score"),
-    )
-    return rows.mapInArrow(lambda batches: _identify(batches, profiles), rows.schema).drop("identified_text")
+    kept = documents.select(*[F.col(f"`{c}`") for c in columns])
+    schema = T.StructType([*kept.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    # Texts are large: they go to Python once, and come back only if they are asked for.
+    name = text if text in columns else "identified_text"
+    rows = kept if text in columns else documents.select(*[F.col(f"`{c}`") for c in columns], F.col(f"`{text}`").alias(name))
+    return rows.mapInArrow(lambda batches: _identify(batches, profiles, name, len(columns)), schema)
 
 
 def held_out(key: str, parts: int, part: int) -> Column:
