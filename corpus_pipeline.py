@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import contamination, language, lines, near_duplicates, packing
 from tidemark.llm.graph import staged
+from tidemark.session import hand_over_small_batches
 from tidemark.sources.tables import table_scan
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -25,6 +26,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null texts and texts without letters go.  If no language can be learnt, as in a
     corpus without labels, every text with letters stays, and its language as it is.
     """
+    hand_over_small_batches(spark)
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
@@ -35,6 +37,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds, and documents of which nothing is left."""
+    hand_over_small_batches(spark)
     cleaned = lines.remove_repeated_lines(docs.select(*COLUMNS))
     cleaned = cleaned.where("removed_lines = 0 or trim(text) != ''")
     return cleaned.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(*COLUMNS)
@@ -46,6 +49,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows that repeat both id and text are one document; different texts under one id
     are two.  Documents without an id come after all others.
     """
+    hand_over_small_batches(spark)
     copy = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key")).alias("copy")
     rows = docs.select(*COLUMNS, copy)
     groups = near_duplicates.near_duplicate_groups(rows, doc_id="copy")
@@ -56,12 +60,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that hold passages of benchmark items."""
+    hand_over_small_batches(spark)
     found = contamination.find_benchmark_passages(docs, table_scan(spark, sf_dir, "benchmark"), columns=COLUMNS)
     return found.where(F.size("passages") == 0).select(*COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into training sequences."""
+    hand_over_small_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
-from tidemark.session import new_work_dir
+from tidemark.session import BATCH_BYTES, new_work_dir
 
 
 def _prose(seed: int, words: int = 120) -> str:
@@ -36,3 +38,18 @@ def test_two_texts_under_one_id_are_two_documents(spark):
     docs = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     found = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
     assert sorted((str(r.doc_id), r.text) for r in found) == sorted([("1", _prose(1)), ("2", _prose(2)), ("None", _prose(3))])
+
+
+def test_stages_hand_long_texts_to_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    docs = spark.range(200).selectExpr("id as doc_id", "repeat('some words ', 10000) as text", "'en' as lang", "'made up' as source", "110000L as n_chars").coalesce(1)
+    sizes = lambda batches: (pa.record_batch({"size": pa.array([batch.nbytes], pa.int64())}) for batch in batches)
+    try:
+        for _, stage in corpus_pipeline.STAGES[:2]:
+            spark.conf.set(name, "256000000")
+            stage(spark, docs, "")
+            found = [r.size for r in docs.mapInArrow(sizes, "size long").collect()]
+            assert sum(found) > 200 * 110_000 and max(found) <= BATCH_BYTES + 110_000 * 2
+    finally:
+        spark.conf.set(name, before)
