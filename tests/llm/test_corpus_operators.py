@@ -325,6 +325,29 @@ def test_sets_look_for_partners_in_a_few_of_their_lists(spark):
     assert not asked[1, "asks_0"] & asked[1, "asks_1"]
 
 
+def test_lists_of_merged_groups_are_not_searched_again(spark):
+    """Keys 1 and 2 hold the same sets, and key 3 one group only; all pairs are compared in one list."""
+    keys = {1: [1, 2, 3], 2: [1, 2, 3], 3: [1, 2, 4]}
+    lists = spark.createDataFrame([(k, m, 9 if m == 3 else 7) for k, members in keys.items() for m in members], "key long, member long, component long")
+    distinct = {r.key for r in near_duplicates.distinct_lists(lists).collect()}
+    assert distinct == {1, 3} and {r.key for r in near_duplicates.mixed_lists(lists).collect()} == {1, 2}
+
+
+def test_near_copies_of_one_text_are_joined_set_by_set(spark):
+    """No join brings a row for each entry of the inverted lists of a large group."""
+    sets = spark.createDataFrame([(m, 7, np.arange(500, dtype=np.int64).tobytes()) for m in range(40)], "member long, component long, keys binary")
+    entries = near_duplicates.inverted_lists(sets)
+    assert entries.count() == 40 * 500
+    marks = near_duplicates.key_table(near_duplicates.mixed_lists(entries))
+    assert near_duplicates.inverted_lists(sets, marks).count() == 0
+
+
+def test_closest_partners_of_each_other_are_compared_once(spark):
+    pairs = spark.createDataFrame([(5, 1, 6, 2), (6, 2, 5, 1), (7, 3, 5, 1)], "text_key_a long, component_a long, text_key_b long, component_b long")
+    found = {(r.text_key_a, r.component_a, r.text_key_b, r.component_b) for r in near_duplicates.each_once(pairs).collect()}
+    assert found == {(5, 1, 6, 2), (5, 1, 7, 3)} and near_duplicates.each_once(pairs).count() == 2
+
+
 def test_languages_take_each_text_to_python_once(spark):
     docs = spark.createDataFrame([(1, "ein Satz und noch ein Wort", "de"), (2, "one more word and the rest", "en"), (3, None, None)], "doc_id long, text string, lang string")
     found = language.identify_language(docs, language.learn_profiles(docs), columns=("doc_id", "text"))

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm import text as tx
 from tidemark.llm.graph import connected_components, delete_stage, staged, staged_at
@@ -34,6 +35,8 @@ SLOTS = 1 << 21
 SLOT_PARTS = 64
 # Slots of the bit table of shared keys; it affects the amount shuffled only.
 KEY_SLOTS = 1 << 25
+# Bytes of prefixes or keys whose list entries a task holds at once.
+KEY_BYTES = 1 << 18
 # Parity bits of a set's bitmap.
 BITMAP_WORDS = 16
 # Largest set size that the boundary between light and heavy sets can take.
@@ -151,27 +154,29 @@ def light_boundary(signatures: DataFrame) -> int:
     return boundary
 
 
+def _keys(batch: pa.RecordBatch, boundary: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of inverted lists and the row of each: subsets of light sets, single elements of heavy sets and of light ones near the boundary."""
+    ends, data = tx.string_bytes(batch.column("prefix"))
+    ends, codes = ends // 8, np.frombuffer(data, np.uint64)
+    size, length = batch.column("n_shingles").to_numpy(), np.diff(ends)
+    row = np.repeat(np.arange(batch.num_rows), length)
+    rank = np.arange(len(row)) - ends[:-1][row]
+    single = (rank < length[row] - 1) & (size[row] * 100 >= boundary * SIMILAR_PERCENT)
+    keys, owners = [codes[single]], [row[single]]
+    light = size < boundary
+    for step in range(1, int(length[light].max(initial=0))):
+        one = np.flatnonzero(light[row] & (rank + step < length[row]))
+        keys.append(tx.mix(codes[one] * np.uint64(0x9E3779B97F4A7C15) + codes[one + step]))
+        owners.append(row[one])
+    return np.concatenate(keys), np.concatenate(owners)
+
+
 def _entries(batches: Iterator[pa.RecordBatch], boundary: int) -> Iterator[pa.RecordBatch]:
-    """Inverted-list entries: subsets of light sets, single elements of heavy sets and of light ones near the boundary."""
-    for batch in batches:
-        ends, data = np.frombuffer(batch.column("prefix").buffers()[1], np.int32), batch.column("prefix").buffers()[2]
-        ends = ends[batch.column("prefix").offset :][: batch.num_rows + 1] // 8
-        codes = np.frombuffer(data, np.uint64, count=ends[-1]) if data and ends[-1] else np.zeros(0, np.uint64)
-        size, length = batch.column("n_shingles").to_numpy(), np.diff(ends)
-        row = np.repeat(np.arange(batch.num_rows), length)
-        codes, rank = codes[ends[0] :], np.arange(len(row)) - (ends[:-1] - ends[0])[row]
-        single = (rank < length[row] - 1) & (size[row] * 100 >= boundary * SIMILAR_PERCENT)
-        keys, owners = [codes[single]], [row[single]]
-        light = size < boundary
-        for step in range(1, int(length[light].max(initial=0))):
-            one = np.flatnonzero(light[row] & (rank + step < length[row]))
-            keys.append(tx.mix(codes[one] * np.uint64(0x9E3779B97F4A7C15) + codes[one + step]))
-            owners.append(row[one])
-        key, owner = np.concatenate(keys), np.concatenate(owners)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(key.view(np.int64)), pa.array(batch.column("member").to_numpy()[owner]), pa.array(size[owner])],
-            names=["key", "member", "n_shingles"],
-        )
+    """All entries of inverted lists."""
+    for whole in batches:
+        for batch in tx.slices(whole, "prefix", KEY_BYTES):
+            key, owner = _keys(batch, boundary)
+            yield pa.record_batch({"key": pa.array(key.view(np.int64)), "member": pa.array(batch.column("member").to_numpy()[owner])})
 
 
 def _mark_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,34 +198,69 @@ def _any_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"part": pa.array([part], pa.int32()), "bits": pa.array([bits.tobytes()], pa.binary())})
 
 
-def _possible_entries(batches: Iterator[pa.RecordBatch], boundary: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The entries whose key may be among the marked ones."""
-    for batch in _entries(batches, boundary):
-        slot = (batch.column("key").to_numpy().view(np.uint64) % np.uint64(KEY_SLOTS)).astype(np.int64)
-        yield batch.filter(pa.array((marks[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1))
+def key_table(keys: DataFrame) -> np.ndarray:
+    """The slots of the given keys, as a bit table of fixed size."""
+    schema = "part int, bits binary"
+    marked = keys.select("key").mapInArrow(_mark_keys, schema).repartition(SLOT_PARTS, "part").mapInArrow(_any_part, schema)
+    marks = np.zeros((SLOT_PARTS, KEY_SLOTS // 8 // SLOT_PARTS), dtype=np.uint8)
+    for part, bits in marked.collect():
+        marks[part] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _is_marked(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    slot = (keys % np.uint64(KEY_SLOTS)).astype(np.int64)
+    return (marks[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
 
 
-def shared_lists(signatures: DataFrame, boundary: int) -> DataFrame:
-    """Inverted lists that hold at least two different sets.
+def _marked_keys(batches: Iterator[pa.RecordBatch], boundary: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The sets that have keys among the marked ones, each with these keys."""
+    for whole in batches:
+        for batch in tx.slices(whole, "prefix", KEY_BYTES):
+            key, owner = _keys(batch, boundary)
+            chosen = np.flatnonzero(_is_marked(key, marks))
+            chosen = chosen[np.argsort(owner[chosen], kind="stable")]
+            counts = np.bincount(owner[chosen], minlength=batch.num_rows)
+            ends = np.concatenate(([0], np.cumsum(counts))) * 8
+            keys = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(key[chosen])])
+            yield pa.record_batch({"member": batch.column("member"), "keys": keys}).filter(pa.array(counts > 0))
+
+
+def shared_keys(signatures: DataFrame, boundary: int) -> DataFrame:
+    """Each set with its keys of inverted lists that hold at least two different sets.
 
     Most lists hold one set.  They are found by a pre-aggregated pass over all
-    keys; a bit table of fixed size then keeps nearly all of their entries out of
-    the shuffle that brings the other lists together.
+    keys; a bit table of fixed size then tells nearly all of their keys from the others.
     """
     signed = signatures.where("length(prefix) > 0").select("n_shingles", "member", "prefix")
-    schema = "key long, member long, n_shingles long"
-    keys = signed.mapInArrow(lambda batches: _entries(batches, boundary), schema).groupBy("key")
-    shared = staged(keys.agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low != high").select("key"), "near-duplicates")
-    marked = shared.mapInArrow(_mark_keys, "part int, bits binary").repartition(SLOT_PARTS, "part").mapInArrow(_any_part, "part int, bits binary")
-    marks = np.zeros((SLOT_PARTS, KEY_SLOTS // 8 // SLOT_PARTS), dtype=np.uint8)
-    for part, bits in marked.collect():
-        marks[part] = np.frombuffer(bits, np.uint8)
-    entries = signed.mapInArrow(lambda batches: _possible_entries(batches, boundary, marks.ravel()), schema)
-    return entries.join(shared, "key").distinct()
+    keys = signed.mapInArrow(lambda batches: _entries(batches, boundary), "key long, member long").groupBy("key")
+    marks = key_table(keys.agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low != high"))
+    marked = signed.mapInArrow(lambda batches: _marked_keys(batches, boundary, marks), "member long, keys binary")
+    return marked.groupBy("member").agg(F.first("keys").alias("keys"))
+
+
+def _spread(batches: Iterator[pa.RecordBatch], marks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """A row for each key of a set, with the set's other columns; of marked keys only, if there are marks."""
+    for whole in batches:
+        for batch in tx.slices(whole, "keys", KEY_BYTES):
+            ends, data = tx.string_bytes(batch.column("keys"))
+            key, row = np.frombuffer(data, np.uint64), np.repeat(np.arange(batch.num_rows), np.diff(ends) // 8)
+            if marks is not None:
+                chosen = _is_marked(key, marks)
+                key, row = key[chosen], row[chosen]
+            others = batch.select([name for name in batch.schema.names if name != "keys"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *others.columns], names=["key", *others.schema.names])
+
+
+def inverted_lists(sets: DataFrame, marks: np.ndarray | None = None) -> DataFrame:
+    """The entries of inverted lists: ``key`` and the columns of each set but its ``keys``."""
+    others = [f for f in sets.schema.fields if f.name != "keys"]
+    schema = T.StructType([T.StructField("key", T.LongType()), *others])
+    return sets.select(*[f.name for f in others], "keys").mapInArrow(lambda batches: _spread(batches, marks), schema)
 
 
 def distinct_lists(lists: DataFrame) -> DataFrame:
-    """One of each group of inverted lists that hold the same sets.
+    """The key of one of each group of inverted lists that hold the same sets.
 
     Near copies share most of their keys, so most lists repeat another one.
     Contents are told apart by their size, ends and a 128-bit hash.
@@ -228,7 +268,12 @@ def distinct_lists(lists: DataFrame) -> DataFrame:
     content = [F.count(F.lit(1)), F.min("member"), F.max("member"), F.bit_xor(F.xxhash64("member")), F.bit_xor(F.xxhash64("member", F.lit(1)))]
     names = ["sets", "lowest", "highest", "hash_one", "hash_two"]
     held = lists.groupBy("key").agg(*[c.alias(name) for c, name in zip(content, names)])
-    return lists.join(held.groupBy(*names).agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+    return held.where("sets > 1").groupBy(*names).agg(F.min("key").alias("key")).select("key")
+
+
+def mixed_lists(lists: DataFrame) -> DataFrame:
+    """The keys of the inverted lists that hold sets of different groups; the others have nothing left to find."""
+    return lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
 
 
 def asked_lists(lists: DataFrame) -> DataFrame:
@@ -296,9 +341,7 @@ def _fresh(batches: list[pa.RecordBatch], every: bool) -> pa.RecordBatch:
 
 
 def _closest(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
-    """Partners in other groups that a bitmap does not rule out: the closest of each set that asks, or every one.
-
-    Without a column ``asks``, all sets ask.
+    """Partners in other groups that a bitmap does not rule out: the closest of each set, or every one.
 
     Two sets that reach the threshold differ in at most (a + b) * (100 - p) / (100 + p)
     elements, and their bitmaps in no more bits than that.
@@ -330,8 +373,7 @@ def _closest(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.Reco
                     best[x[closer]], partner[x[closer]] = differ[closer], y[closer]
             step += 1
         if not every:
-            asking = batch.column("asks").to_numpy(zero_copy_only=False) if "asks" in batch.schema.names else True
-            found = np.flatnonzero((best < 1 << 40) & asking)
+            found = np.flatnonzero(best < 1 << 40)
             yield _partners(batch, found, partner[found], best[found])
 
 
@@ -350,6 +392,13 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["component_a", "component_b"]).filter(pa.array(linked))
 
 
+def each_once(pairs: DataFrame) -> DataFrame:
+    """Pairs without their repeats the other way round: two sets are often the closest partners of each other."""
+    one, two = (F.struct(F.col(f"text_key_{end}").alias("text_key"), F.col(f"component_{end}").alias("component")) for end in "ab")
+    ordered = pairs.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
+    return ordered.select(*[F.col(f"{end}.{name}").alias(f"{name}_{end}") for end in "ab" for name in ("text_key", "component")])
+
+
 def _confirm(keyed: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare the texts of candidate pairs; only texts that occur in a pair are shuffled."""
     bucket = lambda c: F.pmod(F.col(c), F.lit(TEXT_BUCKETS)).alias("bucket")
@@ -383,20 +432,25 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     )
     boundary = light_boundary(signed)
     folder = new_work_dir(documents.sparkSession, "near-duplicate-groups")
-    lists = staged_at(asked_lists(distinct_lists(staged_at(shared_lists(signed, boundary), f"{folder}/all-lists"))), f"{folder}/lists")
-    delete_stage(documents.sparkSession, f"{folder}/all-lists")
+    sets = staged_at(members.drop("doc_id").join(shared_keys(signed, boundary), "member"), f"{folder}/sets")
+    marks = key_table(distinct_lists(inverted_lists(sets.select("member", "keys"))))
+    asked = staged_at(asked_lists(inverted_lists(sets.select("member", "n_shingles", "keys"), marks)).where("asks_0 or asks_1"), f"{folder}/asked-lists")
     groups = members.select("member", F.col("member").alias("component"))
-    ends = ["text_key_a", "component_a", "member_b", "text_key_b", "component_b"]
+    ends = ["text_key_a", "component_a", "text_key_b", "component_b"]
     schema = "differ long, member_a long, text_key_a long, component_a long, member_b long, text_key_b long, component_b long"
     for step, every in enumerate((False, False, True)):
-        asks = F.lit(True) if every else F.col(f"asks_{step}")
-        marked = lists.select("key", "member", "n_shingles", asks.alias("asks")).join(members.select("member", "text_key", "bitmap").join(groups, "member"), "member")
-        mixed = marked.repartition("key").sortWithinPartitions("key", "n_shingles", "member")
-        pairs = mixed.select("key", "n_shingles", "member", "text_key", "component", "bitmap", "asks").mapInArrow(lambda b, e=every: _once(_closest(b, e), e), schema)
+        placed = sets.join(groups, "member")
+        if every:
+            # Lists of merged groups are never written out: only those that still hold different groups are.
+            entries = inverted_lists(placed, marks & key_table(mixed_lists(inverted_lists(placed.select("component", "keys"), marks))))
+        else:
+            entries = asked.where(f"asks_{step}").select("key", "member").join(placed.drop("keys"), "member")
+        mixed = entries.repartition("key").sortWithinPartitions("key", "n_shingles", "member")
+        pairs = mixed.select("key", "n_shingles", "member", "text_key", "component", "bitmap").mapInArrow(lambda b, e=every: _once(_closest(b, e), e), schema)
         if every:
             pairs = pairs.drop("differ").distinct()
         else:
-            pairs = pairs.groupBy("member_a").agg(F.min_by(F.struct(*ends), F.struct("differ", "member_b")).alias("closest")).select("member_a", "closest.*")
+            pairs = each_once(pairs.groupBy("member_a").agg(F.min_by(F.struct(*ends), F.struct("differ", "member_b")).alias("closest")).select("closest.*"))
         # Links join whole groups, so each search adds to a graph of the groups that are left.
         pairs = staged_at(pairs, f"{folder}/pairs-{step}")
         linked = connected_components(_confirm(pairs, texts), "component_a", "component_b").toDF("component", "linked")
@@ -404,7 +458,8 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         groups = staged_at(groups, f"{folder}/groups-{step}")
         for done in (f"pairs-{step}", f"groups-{step - 1}"):
             delete_stage(documents.sparkSession, f"{folder}/{done}")
-    delete_stage(documents.sparkSession, f"{folder}/lists")
+    for done in ("asked-lists", "sets"):
+        delete_stage(documents.sparkSession, f"{folder}/{done}")
     named = members.join(groups, "member")
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(lowest, "component").select("member", "n_shingles", "component_id")
