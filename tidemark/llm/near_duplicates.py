@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tidemark.llm import text as tx
 from tidemark.llm.graph import connected_components, delete_stage, staged, staged_at
-from tidemark.session import new_work_dir
+from tidemark.session import hand_over_small_batches, new_work_dir
 from tidemark.sources.tables import table_scan
 
 SHINGLE_WORDS = 5
@@ -199,12 +199,16 @@ def _any_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def key_table(keys: DataFrame) -> np.ndarray:
-    """The slots of the given keys, as a bit table of fixed size."""
-    schema = "part int, bits binary"
-    marked = keys.select("key").mapInArrow(_mark_keys, schema).repartition(SLOT_PARTS, "part").mapInArrow(_any_part, schema)
+    """The slots of the given keys, as a bit table of fixed size.
+
+    The keys are written out first, so that Spark can delete what it shuffled to find them.
+    """
+    schema, folder = "part int, bits binary", new_work_dir(keys.sparkSession, "near-duplicate-keys")
+    marked = staged_at(keys.select("key"), folder).mapInArrow(_mark_keys, schema).repartition(SLOT_PARTS, "part").mapInArrow(_any_part, schema)
     marks = np.zeros((SLOT_PARTS, KEY_SLOTS // 8 // SLOT_PARTS), dtype=np.uint8)
     for part, bits in marked.collect():
         marks[part] = np.frombuffer(bits, np.uint8)
+    delete_stage(keys.sparkSession, folder)
     return marks.ravel()
 
 
@@ -469,4 +473,5 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
+    hand_over_small_batches(spark)
     return near_duplicate_groups(table_scan(spark, tables_dir, "documents"))
