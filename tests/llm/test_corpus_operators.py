@@ -342,6 +342,19 @@ def test_near_copies_of_one_text_are_joined_set_by_set(spark):
     assert near_duplicates.inverted_lists(sets, marks).count() == 0
 
 
+def test_lists_of_a_large_group_are_passed_on_in_blocks(spark):
+    """Set 100 shares 50 lists with a group of 40 sets: neither rows nor comparisons may grow with both numbers."""
+    bitmap, keys = bytes(near_duplicates.BITMAP_WORDS * 8), np.arange(1, 51, dtype=np.int64)
+    rows = [(m, 9, m, 8 if m == 100 else 7, bitmap, (keys if m == 100 else np.append(keys, [60, 61])).tobytes()) for m in [*range(40), 100]]
+    sets = spark.createDataFrame(rows, "member long, n_shingles long, text_key long, component long, bitmap binary, keys binary").coalesce(1)
+    blocks = near_duplicates.mixed_blocks(sets)
+    assert blocks.count() == 1
+    listed = [row for part in near_duplicates._listed(iter(blocks.toArrow().to_batches())) for row in part.to_pylist()]
+    assert [r["member"] for r in listed] == [*range(40), 100] and {r["component"] for r in listed} == {7, 8}
+    few = near_duplicates.inverted_lists(sets.select("member", "keys"), most=16).collect()
+    assert len(few) == 41 * 16
+
+
 def test_closest_partners_of_each_other_are_compared_once(spark):
     pairs = spark.createDataFrame([(5, 1, 6, 2), (6, 2, 5, 1), (7, 3, 5, 1)], "text_key_a long, component_a long, text_key_b long, component_b long")
     found = {(r.text_key_a, r.component_a, r.text_key_b, r.component_b) for r in near_duplicates.each_once(pairs).collect()}

@@ -37,8 +37,12 @@ SLOT_PARTS = 64
 KEY_SLOTS = 1 << 25
 # Bytes of prefixes or keys whose list entries a task holds at once.
 KEY_BYTES = 1 << 18
+# Bytes of keys among which a task looks for those that sets of a group share.
+GROUP_KEY_BYTES = 1 << 20
 # Parity bits of a set's bitmap.
 BITMAP_WORDS = 16
+# A set as it stands in a block of an inverted list.
+SET = np.dtype([(name, np.int64) for name in ("n_shingles", "member", "text_key", "component")] + [("bitmap", np.uint64, (BITMAP_WORDS,))])
 # Largest set size that the boundary between light and heavy sets can take.
 LARGEST_LIGHT = 256
 # Cost of comparing one member of an inverted list, in written list entries.
@@ -243,8 +247,15 @@ def shared_keys(signatures: DataFrame, boundary: int) -> DataFrame:
     return marked.groupBy("member").agg(F.first("keys").alias("keys"))
 
 
-def _spread(batches: Iterator[pa.RecordBatch], marks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """A row for each key of a set, with the set's other columns; of marked keys only, if there are marks."""
+def _few_keys(key: np.ndarray, row: np.ndarray, most: int) -> np.ndarray:
+    """Places of the ``most`` keys of each row that come first by a hash, so that similar sets keep the same ones."""
+    order = np.lexsort((tx.mix(key), row))
+    row = row[order]
+    return order[np.arange(len(row)) - np.searchsorted(row, row) < most]
+
+
+def _spread(batches: Iterator[pa.RecordBatch], marks: np.ndarray | None, most: int | None) -> Iterator[pa.RecordBatch]:
+    """A row for each key of a set, with the set's other columns; of marked keys or ``most`` keys only, if these are given."""
     for whole in batches:
         for batch in tx.slices(whole, "keys", KEY_BYTES):
             ends, data = tx.string_bytes(batch.column("keys"))
@@ -252,15 +263,92 @@ def _spread(batches: Iterator[pa.RecordBatch], marks: np.ndarray | None) -> Iter
             if marks is not None:
                 chosen = _is_marked(key, marks)
                 key, row = key[chosen], row[chosen]
+            if most is not None:
+                chosen = _few_keys(key, row, most)
+                key, row = key[chosen], row[chosen]
             others = batch.select([name for name in batch.schema.names if name != "keys"]).take(pa.array(row))
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *others.columns], names=["key", *others.schema.names])
 
 
-def inverted_lists(sets: DataFrame, marks: np.ndarray | None = None) -> DataFrame:
+def inverted_lists(sets: DataFrame, marks: np.ndarray | None = None, most: int | None = None) -> DataFrame:
     """The entries of inverted lists: ``key`` and the columns of each set but its ``keys``."""
     others = [f for f in sets.schema.fields if f.name != "keys"]
     schema = T.StructType([T.StructField("key", T.LongType()), *others])
-    return sets.select(*[f.name for f in others], "keys").mapInArrow(lambda batches: _spread(batches, marks), schema)
+    return sets.select(*[f.name for f in others], "keys").mapInArrow(lambda batches: _spread(batches, marks, most), schema)
+
+
+def _list_parts(batches: Iterator[pa.RecordBatch], marks: np.ndarray | None = None) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """The parts of inverted lists whose sets come together: the sets, each list's key and first entry, and the set of each entry."""
+    for whole in batches:
+        for batch in tx.slices(whole, "keys", GROUP_KEY_BYTES):
+            ends, data = tx.string_bytes(batch.column("keys"))
+            key, row = np.frombuffer(data, np.uint64), np.repeat(np.arange(batch.num_rows), np.diff(ends) // 8)
+            if marks is not None:
+                chosen = _is_marked(key, marks)
+                key, row = key[chosen], row[chosen]
+            if len(key):
+                order = np.argsort(key, kind="stable")
+                key, row = key[order], row[order]
+                first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+                yield batch, key[first].view(np.int64), first, row
+
+
+def _list_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lowest and the highest group in each part of a list."""
+    for batch, key, first, row in _list_parts(batches):
+        group = batch.column("component").to_numpy()[row]
+        low, high = np.minimum.reduceat(group, first), np.maximum.reduceat(group, first)
+        keys, groups = np.concatenate([key, key[low != high]]), np.concatenate([low, high[low != high]])
+        yield pa.record_batch({"key": pa.array(keys), "component": pa.array(groups)})
+
+
+def _list_contents(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What tells the parts of lists apart: the lowest set, and a code of all sets if there are more."""
+    for batch, key, first, row in _list_parts(batches, marks):
+        member = batch.column("member").to_numpy()[row]
+        more = np.diff(np.append(first, len(row))) > 1
+        code = np.add.reduceat(tx.mix(member.view(np.uint64)), first).view(np.int64)
+        keys, members = np.concatenate([key, key[more]]), np.concatenate([np.minimum.reduceat(member, first), code[more]])
+        yield pa.record_batch({"key": pa.array(keys), "member": pa.array(members)})
+
+
+def _list_blocks(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The parts of lists with all that a search needs of their sets, a row each."""
+    for batch, key, first, row in _list_parts(batches, marks):
+        sets = np.empty(batch.num_rows, SET)
+        for name in SET.names[:-1]:
+            sets[name] = batch.column(name).to_numpy()
+        sets["bitmap"] = np.frombuffer(tx.string_bytes(batch.column("bitmap"))[1], np.uint64).reshape(-1, BITMAP_WORDS)
+        yield pa.record_batch({"key": pa.array(key), "sets": _binary(sets[row], np.append(first, len(row)) * SET.itemsize)})
+
+
+def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values.tobytes())])
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of sorted blocks, a row each, by ascending size within a list."""
+    for batch in _whole_lists(batches):
+        ends, data = tx.string_bytes(batch.column("sets"))
+        sets, key = np.frombuffer(data, SET), np.repeat(batch.column("key").to_numpy(), np.diff(ends) // SET.itemsize)
+        order = np.lexsort((sets["member"], sets["n_shingles"], key))
+        key, sets = key[order], sets[order]
+        columns = {name: pa.array(np.ascontiguousarray(sets[name])) for name in SET.names[:-1]}
+        yield pa.record_batch({"key": pa.array(key), **columns, "bitmap": _binary(sets["bitmap"], np.arange(len(sets) + 1) * BITMAP_WORDS * 8)})
+
+
+def mixed_blocks(placed: DataFrame) -> DataFrame:
+    """The inverted lists that hold different groups, in blocks: ``key, sets``.
+
+    Takes the sets with their groups, those of a group next to each other.  They share
+    most of their lists, so a task passes on a row for each list and not for each
+    set in it.  Of lists that hold the same sets, one is kept.
+    """
+    groups = placed.select("component", "keys").mapInArrow(_list_groups, "key long, component long")
+    mixed = key_table(mixed_lists(groups))
+    contents = placed.select("member", "keys").mapInArrow(lambda batches: _list_contents(batches, mixed), "key long, member long")
+    marks = mixed & key_table(distinct_lists(contents))
+    return placed.select(*SET.names, "keys").mapInArrow(lambda batches: _list_blocks(batches, marks), "key long, sets binary")
 
 
 def distinct_lists(lists: DataFrame) -> DataFrame:
@@ -437,20 +525,22 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     boundary = light_boundary(signed)
     folder = new_work_dir(documents.sparkSession, "near-duplicate-groups")
     sets = staged_at(members.drop("doc_id").join(shared_keys(signed, boundary), "member"), f"{folder}/sets")
-    marks = key_table(distinct_lists(inverted_lists(sets.select("member", "keys"))))
-    asked = staged_at(asked_lists(inverted_lists(sets.select("member", "n_shingles", "keys"), marks)).where("asks_0 or asks_1"), f"{folder}/asked-lists")
+    few = inverted_lists(sets.select("member", "n_shingles", "keys"), most=2 * LISTS_ASKED)
+    asked = staged_at(asked_lists(few), f"{folder}/asked-lists")
     groups = members.select("member", F.col("member").alias("component"))
     ends = ["text_key_a", "component_a", "text_key_b", "component_b"]
     schema = "differ long, member_a long, text_key_a long, component_a long, member_b long, text_key_b long, component_b long"
     for step, every in enumerate((False, False, True)):
         placed = sets.join(groups, "member")
         if every:
-            # Lists of merged groups are never written out: only those that still hold different groups are.
-            entries = inverted_lists(placed, marks & key_table(mixed_lists(inverted_lists(placed.select("component", "keys"), marks))))
+            # A large group is divided among several tasks.
+            placed = staged_at(placed.repartitionByRange("component", "member").sortWithinPartitions("component", "member"), f"{folder}/placed")
+            lists = mixed_blocks(placed).repartition("key").sortWithinPartitions("key")
+            pairs = lists.mapInArrow(lambda batches: _once(_closest(_listed(batches), True), True), schema)
         else:
             entries = asked.where(f"asks_{step}").select("key", "member").join(placed.drop("keys"), "member")
-        mixed = entries.repartition("key").sortWithinPartitions("key", "n_shingles", "member")
-        pairs = mixed.select("key", "n_shingles", "member", "text_key", "component", "bitmap").mapInArrow(lambda b, e=every: _once(_closest(b, e), e), schema)
+            lists = entries.repartition("key").sortWithinPartitions("key", "n_shingles", "member")
+            pairs = lists.select("key", *SET.names).mapInArrow(lambda batches: _once(_closest(batches, False), False), schema)
         if every:
             pairs = pairs.drop("differ").distinct()
         else:
@@ -462,7 +552,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         groups = staged_at(groups, f"{folder}/groups-{step}")
         for done in (f"pairs-{step}", f"groups-{step - 1}"):
             delete_stage(documents.sparkSession, f"{folder}/{done}")
-    for done in ("asked-lists", "sets"):
+    for done in ("asked-lists", "sets", "placed"):
         delete_stage(documents.sparkSession, f"{folder}/{done}")
     named = members.join(groups, "member")
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
