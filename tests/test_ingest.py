@@ -283,3 +283,22 @@ def test_refresh_looks_up_landed_files_in_few_tasks(spark, tmp_path, monkeypatch
     assert (total.row_count, total.product_count, int(total.total_volume_eur)) == (40, 40, sum(range(40)))
     assert seen and max(seen) <= 2 * spark.sparkContext.defaultParallelism
     assert spark.conf.get(name) == before
+
+
+def test_refresh_lists_the_files_of_a_batch_once_for_their_headers(spark, tmp_path, monkeypatch):
+    def look_up(*args):
+        raise AssertionError("the stream has listed these files")
+
+    monkeypatch.setattr("tidemark.streaming.ingest.file_headers", look_up)
+    _land_many(tmp_path / "landing", 3)
+    (tmp_path / "landing" / "empty.csv").write_text("")
+    (total,) = trades.landed_trades_refresh(spark, str(tmp_path / "landing"), str(tmp_path / "store")).collect()
+    assert (total.row_count, int(total.total_volume_eur)) == (3, 3)
+
+
+def test_storage_that_only_spark_opens_is_ingested_alike(spark, tmp_path, monkeypatch):
+    for module in ("tidemark.streaming.ingest", "tidemark.sources.files"):
+        monkeypatch.setattr(f"{module}.python_opens", lambda path: False)
+    _land_many(tmp_path / "landing", 3)
+    (total,) = trades.landed_trades_refresh(spark, str(tmp_path / "landing"), str(tmp_path / "store")).collect()
+    assert (total.row_count, int(total.total_volume_eur)) == (3, 3)
