@@ -293,9 +293,9 @@ def _list_parts(batches: Iterator[pa.RecordBatch], marks: np.ndarray | None = No
                 yield batch, key[first].view(np.int64), first, row
 
 
-def _list_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_groups(batches: Iterator[pa.RecordBatch], marks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """The lowest and the highest group in each part of a list."""
-    for batch, key, first, row in _list_parts(batches):
+    for batch, key, first, row in _list_parts(batches, marks):
         group = batch.column("component").to_numpy()[row]
         low, high = np.minimum.reduceat(group, first), np.maximum.reduceat(group, first)
         keys, groups = np.concatenate([key, key[low != high]]), np.concatenate([low, high[low != high]])
@@ -337,18 +337,20 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": pa.array(key), **columns, "bitmap": _binary(sets["bitmap"], np.arange(len(sets) + 1) * BITMAP_WORDS * 8)})
 
 
-def mixed_blocks(placed: DataFrame) -> DataFrame:
-    """The inverted lists that hold different groups, in blocks: ``key, sets``.
+def mixed_blocks(placed: DataFrame, marks: np.ndarray | None = None) -> DataFrame:
+    """The inverted lists that hold different groups, in blocks: ``key, sets``; of marked keys only, if there are marks.
 
     Takes the sets with their groups, those of a group next to each other.  They share
     most of their lists, so a task passes on a row for each list and not for each
     set in it.  Of lists that hold the same sets, one is kept.
     """
-    groups = placed.select("component", "keys").mapInArrow(_list_groups, "key long, component long")
+    groups = placed.select("component", "keys").mapInArrow(lambda batches: _list_groups(batches, marks), "key long, component long")
     mixed = key_table(mixed_lists(groups))
+    if marks is not None:
+        mixed &= marks
     contents = placed.select("member", "keys").mapInArrow(lambda batches: _list_contents(batches, mixed), "key long, member long")
-    marks = mixed & key_table(distinct_lists(contents))
-    return placed.select(*SET.names, "keys").mapInArrow(lambda batches: _list_blocks(batches, marks), "key long, sets binary")
+    kept = mixed & key_table(distinct_lists(contents))
+    return placed.select(*SET.names, "keys").mapInArrow(lambda batches: _list_blocks(batches, kept), "key long, sets binary")
 
 
 def distinct_lists(lists: DataFrame) -> DataFrame:
@@ -525,7 +527,8 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
     boundary = light_boundary(signed)
     folder = new_work_dir(documents.sparkSession, "near-duplicate-groups")
     sets = staged_at(members.drop("doc_id").join(shared_keys(signed, boundary), "member"), f"{folder}/sets")
-    few = inverted_lists(sets.select("member", "n_shingles", "keys"), most=2 * LISTS_ASKED)
+    marks = key_table(distinct_lists(inverted_lists(sets.select("member", "keys"))))
+    few = inverted_lists(sets.select("member", "n_shingles", "keys"), marks, most=2 * LISTS_ASKED)
     asked = staged_at(asked_lists(few), f"{folder}/asked-lists")
     groups = members.select("member", F.col("member").alias("component"))
     ends = ["text_key_a", "component_a", "text_key_b", "component_b"]
@@ -535,7 +538,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         if every:
             # A large group is divided among several tasks.
             placed = staged_at(placed.repartitionByRange("component", "member").sortWithinPartitions("component", "member"), f"{folder}/placed")
-            lists = mixed_blocks(placed).repartition("key").sortWithinPartitions("key")
+            lists = mixed_blocks(placed, marks).repartition("key").sortWithinPartitions("key")
             pairs = lists.mapInArrow(lambda batches: _once(_closest(_listed(batches), True), True), schema)
         else:
             entries = asked.where(f"asks_{step}").select("key", "member").join(placed.drop("keys"), "member")
